@@ -35,14 +35,17 @@ TEXT = "text"
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def prepare(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per document key (repeated keys count once), as (doc, text).
+def prepare(docs: DataFrame, key: str, text: str, carry=()) -> DataFrame:
+    """One row per document key (repeated keys count once), as (doc, text, *carry).
 
     The de-duplication is the one shuffle of the mining plan; it hash-partitions
-    the documents by key, and every later step keeps that partitioning.
+    the documents by key, and every later step keeps that partitioning. Columns
+    in `carry` must be equal across the repeated rows of a key.
     """
-    return (docs.select(F.col(key).alias(DOC), F.col(text).alias(TEXT))
-            .groupBy(DOC).agg(F.first(TEXT, ignorenulls=True).alias(TEXT)))
+    cols = [F.col(key).alias(DOC), F.col(text).alias(TEXT), *[F.col(c) for c in carry]]
+    return (docs.select(*cols).groupBy(DOC)
+            .agg(F.first(TEXT, ignorenulls=True).alias(TEXT),
+                 *[F.first(c, ignorenulls=True).alias(c) for c in carry]))
 
 
 def tokens(prepared: DataFrame) -> DataFrame:

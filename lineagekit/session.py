@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,16 +46,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the session's shared checkpoint folder.
 
     Jobs that must materialise a table (exports, stream sinks, graph frontiers)
-    write below this root so that every executor can read it back. A session
-    without `spark.checkpoint.dir` is a configuration error on a cluster.
+    write below this root so that every executor can read it back.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate tables "
-            "need a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    root = require_checkpoint_dir(spark)
     return "/".join([root.rstrip("/"), *parts, uuid.uuid4().hex])
 
 
@@ -69,3 +63,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder `DataFrame.checkpoint()` and written intermediate tables use.
+
+    It is the session's `spark.checkpoint.dir`. A single-machine session
+    (`local` master) without one gets a fresh folder of its own; on a cluster
+    the setting is required, since a machine-local folder is not shared.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that checkpoint or "
+                               "write intermediate tables need a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="lineagekit-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
