@@ -35,15 +35,21 @@ TEXT = "text"
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def prepare(docs: DataFrame, key: str, text: str, carry=()) -> DataFrame:
+def prepare(docs: DataFrame, key: str, text: str, carry=(), partitions: int | None = None) -> DataFrame:
     """One row per document key (repeated keys count once), as (doc, text, *carry).
 
-    The de-duplication is the one shuffle of the mining plan; it hash-partitions
-    the documents by key, and every later step keeps that partitioning. Columns
-    in `carry` must be equal across the repeated rows of a key.
+    The documents are hash-partitioned by key into a fixed number of partitions
+    (default `spark.sql.shuffle.partitions`); this is the one shuffle of the
+    mining plan, and every later window and aggregate keeps that partitioning.
+    The count is fixed on purpose: the text is small next to the token rows it
+    expands into, so letting adaptive execution size partitions by text bytes
+    would leave the window stages with too few tasks. Columns in `carry` must
+    be equal across the repeated rows of a key.
     """
+    spark = docs.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(key).alias(DOC), F.col(text).alias(TEXT), *[F.col(c) for c in carry]]
-    return (docs.select(*cols).groupBy(DOC)
+    return (docs.select(*cols).repartition(n, DOC).groupBy(DOC)
             .agg(F.first(TEXT, ignorenulls=True).alias(TEXT),
                  *[F.first(c, ignorenulls=True).alias(c) for c in carry]))
 
@@ -83,7 +89,7 @@ def code_tokens(prepared: DataFrame) -> DataFrame:
       p1, p1u, p1k  previous token as written, upper-cased, and its kind
       p2, p3        the two tokens before it, upper-cased
       is_last       the last code token of the document
-      n1..n5, n1k..n5k  following tokens and their kinds
+      n1..n4, n1k..n4k  following tokens and their kinds
       lvl           paren level of the scope the token sits in (a `(` or `)`
                     counts as inside the scope it opens or closes)
       top_semi      a `;` outside any parenthesis: a statement boundary
@@ -98,6 +104,9 @@ def code_tokens(prepared: DataFrame) -> DataFrame:
     replaced by its kind so long literals are never copied between rows.
     """
     t = tokens(prepared).filter(F.col("kind") != "comment")
+    # Quoted text is never inspected past its kind; dropping it keeps long
+    # literals out of every later sort.
+    t = t.withColumn("tok", F.when(F.col("kind") == "lit", F.lit("'")).otherwise(F.col("tok")))
     kind, tok = F.col("kind"), F.col("tok")
     short = F.when(kind.isin("word", "qid", "punct"), tok).otherwise(kind)
     t = t.withColumn("up", F.when(kind == "word", F.upper(tok)).otherwise(short))
@@ -110,8 +119,8 @@ def code_tokens(prepared: DataFrame) -> DataFrame:
         F.lag("nb", 1).over(w1).alias("p1"), F.lag("up", 1).over(w1).alias("p1u"),
         F.lag("kind", 1).over(w1).alias("p1k"),
         F.lag("up", 2).over(w1).alias("p2"), F.lag("up", 3).over(w1).alias("p3"),
-        *[F.lead("nb", i).over(w1).alias(f"n{i}") for i in range(1, 6)],
-        *[F.lead("kind", i).over(w1).alias(f"n{i}k") for i in range(1, 6)],
+        *[F.lead("nb", i).over(w1).alias(f"n{i}") for i in range(1, 5)],
+        *[F.lead("kind", i).over(w1).alias(f"n{i}k") for i in range(1, 5)],
         F.lead("pos", 1).over(w1).isNull().alias("is_last"),
     )
     is_clause = F.col("up").isin(*CLAUSE_WORDS) & (kind == "word") & ~(
