@@ -169,18 +169,9 @@ def _with_subquery_depth(t: DataFrame) -> DataFrame:
     return t.withColumn("sq", F.sum(delta).over(w))
 
 
-def table_refs(prepared: DataFrame) -> DataFrame:
-    """Source tables of every statement and subquery of each document.
-
-    A reference is a name after FROM in a scope holding SELECT (not `IS [NOT]
-    DISTINCT FROM`, not `EXTRACT(x FROM y)`), a name after a comma while the
-    scope's clause is FROM, or a name after any JOIN form. A derived table yields
-    the tables inside it; a CTE name counts as a table.
-
-    Columns: doc, ordinal (FROM references first, then JOIN references, each in
-    text order), clause, join_type, schema_name, table_name, alias, depth.
-    """
-    t = code_tokens(prepared)
+def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
+    """Table references with the token position they start at (see `table_refs`)."""
+    t = code_tokens(prepared) if t is None else t
     kind = F.col("kind")
     name_tok = (kind.isin("word", "qid")) & is_name(kind, F.col("up"))
     after_from = (F.col("p1u") == "FROM") & ~(
@@ -204,12 +195,71 @@ def table_refs(prepared: DataFrame) -> DataFrame:
         F.when(qualified, unquote(F.col("n2"))).otherwise(unquote(F.col("tok"))).alias("table_name"),
         F.when(qualified, _alias("n3", "n4")).otherwise(_alias("n1", "n2")).alias("alias"),
         F.col("sq").cast("int").alias("depth"),
+        "sel_pos",
     )
+    return r
+
+
+def table_refs(prepared: DataFrame) -> DataFrame:
+    """Source tables of every statement and subquery of each document.
+
+    A reference is a name after FROM in a scope holding SELECT (not `IS [NOT]
+    DISTINCT FROM`, not `EXTRACT(x FROM y)`), a name after a comma while the
+    scope's clause is FROM, or a name after any JOIN form. A derived table yields
+    the tables inside it; a CTE name counts as a table.
+
+    Columns: doc, ordinal (FROM references first, then JOIN references, each in
+    text order), clause, join_type, schema_name, table_name, alias, depth.
+    """
+    return _numbered(_refs(prepared))
+
+
+def _numbered(r: DataFrame) -> DataFrame:
     w = Window.partitionBy(DOC).orderBy(F.col("clause") == "JOIN", "pos")
     return r.select(DOC, F.row_number().over(w).cast("int").alias("ordinal"), "clause",
                     "join_type", "schema_name", "table_name", "alias", "depth")
 
 
+def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
+    """Source tables with CTE names resolved to the tables their bodies read.
+
+    References that name a CTE of the same document (unqualified, compared
+    ignoring letter case) are dropped; the tables read inside CTE bodies stay,
+    tagged with `via_cte`, the innermost CTE whose body holds them (null when
+    the main statement reads the table directly). CTE bodies are found as the
+    parentheses after `WITH name AS` or `, name AS`; they nest like intervals,
+    so a running count of body opens and closes gives each reference its
+    innermost body, as for select items.
+
+    Columns: doc, ordinal (as in `table_refs`, over the kept rows), clause,
+    join_type, schema_name, table_name, alias, depth, via_cte.
+    """
+    t = code_tokens(prepared)
+    refs = _refs(prepared, t)
+    body_open = ((F.col("tok") == "(") & (F.col("p1u") == "AS")
+                 & F.col("p3").isin("WITH", ",", "RECURSIVE"))
+    opens = t.filter(body_open).select(DOC, "pos", F.col("p2").alias("cte"))
+    closes = (t.filter((F.col("tok") == ")") & F.col("open_pos").isNotNull())
+              .join(opens.select(DOC, F.col("pos").alias("open_pos")), [DOC, "open_pos"], "left_semi"))
+    names = opens.select(DOC, "cte").distinct()
+    ev = (opens.select(DOC, "pos", F.lit(1).alias("d"), "cte", F.lit(None).cast("long").alias("ref"))
+          .unionByName(closes.select(DOC, "pos", F.lit(-1).alias("d"), F.lit(None).cast("string").alias("cte"),
+                                     F.lit(None).cast("long").alias("ref")))
+          .unionByName(refs.select(DOC, "pos", F.lit(0).alias("d"), F.lit(None).cast("string").alias("cte"),
+                                   F.col("pos").cast("long").alias("ref"))))
+    ev = ev.withColumn("depth", F.sum("d").over(
+        Window.partitionBy(DOC).orderBy("pos", F.col("d").desc()).rowsBetween(*_ROWS_SO_FAR)))
+    ev = ev.withColumn("via_cte", F.last("cte", ignorenulls=True).over(
+        Window.partitionBy(DOC, "depth").orderBy("pos", F.col("d").desc()).rowsBetween(*_ROWS_SO_FAR)))
+    via = ev.filter(F.col("ref").isNotNull()).select(DOC, F.col("pos"), F.when(F.col("depth") > 0, F.col("via_cte")).alias("via_cte"))
+    kept = (refs.join(names, (refs[DOC] == names[DOC]) & refs["schema_name"].isNull()
+                      & (F.upper(refs["table_name"]) == names["cte"]), "left_anti"))
+    kept = kept.join(via, [DOC, "pos"], "left")
+    w = Window.partitionBy(DOC).orderBy(F.col("clause") == "JOIN", "pos")
+    return kept.select(DOC, F.row_number().over(w).cast("int").alias("ordinal"), "clause",
+                       "join_type", "schema_name", "table_name", "alias", "depth", "via_cte")
+
+
 def qualified_name(schema_col: str = "schema_name", table_col: str = "table_name") -> F.Column:
     """schema.table, or the table alone when unqualified."""
     return F.when(F.col(schema_col).isNull(), F.col(table_col)).otherwise(
@@ -236,20 +286,19 @@ def subqueries(prepared: DataFrame) -> DataFrame:
                       span(F.col(TEXT), F.col("open_end"), F.col("close_start")).alias("body"))
 
 
-def case_columns(prepared: DataFrame) -> DataFrame:
-    """Select items that contain a CASE: doc, ordinal, name, statement.
+def _owned_points(t: DataFrame, point, payload=()) -> DataFrame:
+    """Give tokens matching `point` the innermost select item around them.
 
     Items run between SELECT, commas of the list's own scope, and the keyword,
-    `)` or top-level `;` that ends the list. A CASE belongs to the innermost
-    select item around it: items nest like intervals, so a running count of
-    item starts and ends gives each CASE its item depth, and the latest item
-    start at that depth is its item.
+    `)` or top-level `;` that ends the list. Items nest like intervals, so a
+    running count of item starts and ends gives each point its item depth, and
+    the latest item start at that depth is its item. Returns one row per owned
+    point: doc, off (the point's offset), `payload` columns and `o`, the item
+    (i_id, sel_pos, i_start, i_end and its last two tokens l1, l1k, l2).
     """
-    t = code_tokens(prepared)
     tok, up = F.col("tok"), F.col("up")
-    is_case = (up == "CASE") & (F.col("kind") == "word")
     boundary = tok.isin(",", "(", ")") | F.col("top_semi") | F.col("is_clause")
-    grp = F.when(is_case, 1).when(boundary, 0).when(F.col("is_last"), 2)
+    grp = F.when(point, 1).when(boundary, 0).when(F.col("is_last"), 2)
     s = t.withColumn("_g", grp).filter(F.col("_g").isNotNull())
     wb = Window.partitionBy(DOC, "lvl", "_g").orderBy("pos")
     s = s.select("*", F.lead("start").over(wb).alias("nb_start"),
@@ -268,42 +317,97 @@ def case_columns(prepared: DataFrame) -> DataFrame:
         F.when(open_end, F.col("_lt.l1")).otherwise(F.col("nb_p1")).alias("l1"),
         F.when(open_end, F.col("_lt.l1k")).otherwise(F.col("nb_p1k")).alias("l1k"),
         F.when(open_end, F.col("_lt.l2")).otherwise(F.col("nb_p2")).alias("l2"),
-        F.col("pos").alias("i_id"))
+        F.col("pos").alias("i_id"),
+        F.when(up == "SELECT", F.col("pos")).otherwise(F.col("sel_pos")).alias("sel_pos"))
     no_item = F.lit(None).cast(_ITEM_TYPE)
+    carried = [F.col(c).cast("string").alias(c) for c in payload]
+    nothing = [F.lit(None).cast("string").alias(c) for c in payload]
     ev = F.when(F.col("_g") == 1, F.array(F.struct(
         F.col("start").alias("off"), F.lit(2).alias("etype"), F.lit(0).alias("d"),
-        no_item.alias("item")))).otherwise(F.array(
+        no_item.alias("item"), *carried))).otherwise(F.array(
             F.struct(F.col("end").alias("off"), F.lit(1).alias("etype"), F.lit(1).alias("d"),
-                     item.alias("item")),
+                     item.alias("item"), *nothing),
             F.struct(F.coalesce(F.col("nb_start"), F.lit(2 ** 31 - 1)).alias("off"),
-                     F.lit(0).alias("etype"), F.lit(-1).alias("d"), no_item.alias("item"))))
+                     F.lit(0).alias("etype"), F.lit(-1).alias("d"), no_item.alias("item"), *nothing)))
     events = (s.filter(starts_item | (F.col("_g") == 1))
               .select(DOC, F.explode(ev).alias("e")).select(DOC, "e.*"))
     we = Window.partitionBy(DOC).orderBy("off", "etype").rowsBetween(*_ROWS_SO_FAR)
     events = events.withColumn("depth", F.sum("d").over(we))
     wd = Window.partitionBy(DOC, "depth").orderBy("off", "etype").rowsBetween(*_ROWS_SO_FAR)
-    events = events.withColumn("owner", F.last("item", ignorenulls=True).over(wd))
-    owned = (events.filter((F.col("etype") == 2) & F.col("owner").isNotNull())
-             .groupBy(DOC, F.col("owner.i_id").alias("i_id"))
-             .agg(F.first("owner").alias("o")))
-    out = owned.join(prepared, DOC)
-    o = F.col("o")
-    i_end = F.coalesce(o["i_end"], F.length(F.col(TEXT)))
-    stmt = collapse(span(F.col(TEXT), o["i_start"], i_end))
-    # Alias: the item's last token, when it is a name after AS, or a bare name
-    # after the end of an expression (a closing parenthesis, END, a literal, a
-    # number or another name).
+    events = events.withColumn("o", F.last("item", ignorenulls=True).over(wd))
+    return (events.filter((F.col("etype") == 2) & F.col("o").isNotNull())
+            .select(DOC, "off", *payload, "o"))
+
+
+def _item_alias(o) -> F.Column:
+    """The item's last token, when it is a name after AS, or a bare name after the
+    end of an expression (a closing parenthesis, END, a literal, a number or a name)."""
     l1, l1k, l2 = o["l1"], o["l1k"], o["l2"]
     tail_is_name = is_name(l1k, F.upper(l1))
     bare = l2.isin(")", "END", "lit", "num") | (
         ~l2.isin(*_NOT_EXPRESSION_END) & l2.rlike(r'^[\p{L}\p{M}_$#@"`]'))
-    alias = F.when(tail_is_name & ((l2 == "AS") | bare), unquote(l1))
+    return F.when(tail_is_name & ((l2 == "AS") | bare), unquote(l1))
+
+
+def case_columns(prepared: DataFrame) -> DataFrame:
+    """Select items that contain a CASE: doc, ordinal, name, statement.
+
+    A CASE belongs to the innermost select item around it (a CASE inside a
+    subquery's select list belongs to that list). `name` is the alias (after
+    AS or a bare trailing name, quotes removed) or null; `statement` is the
+    item text with its alias, trimmed and whitespace-collapsed.
+    """
+    t = code_tokens(prepared)
+    is_case = (F.col("up") == "CASE") & (F.col("kind") == "word")
+    owned = (_owned_points(t, is_case).groupBy(DOC, F.col("o.i_id").alias("i_id"))
+             .agg(F.first("o").alias("o")))
+    out = owned.join(prepared, DOC)
+    o = F.col("o")
+    i_end = F.coalesce(o["i_end"], F.length(F.col(TEXT)))
+    stmt = collapse(span(F.col(TEXT), o["i_start"], i_end))
     w = Window.partitionBy(DOC).orderBy(o["i_start"])
     return out.select(DOC, F.row_number().over(w).cast("int").alias("ordinal"),
-                      alias.alias("name"), stmt.alias("statement"))
+                      _item_alias(o).alias("name"), stmt.alias("statement"))
+
 
+def column_lineage(prepared: DataFrame) -> DataFrame:
+    """Output columns of every select list mapped to the qualified source columns they use.
 
-_ITEM_TYPE = "struct<i_start:int,i_end:int,l1:string,l1k:string,l2:string,i_id:int>"
+    A source column is a `qualifier.column` reference inside a select item; the
+    qualifier is resolved to a table of the same select's FROM clause by its
+    alias, or by its table name when the table has no alias. One row per
+    (item, qualifier, column): doc, sel_pos (the SELECT the list belongs to),
+    ordinal (item position in the list, from 1), output_name (the alias, or the
+    column of a plain `q.col` item), source_schema, source_table (null when the
+    qualifier names no table of that FROM clause), source_column. Unqualified
+    column names are not mapped, since only a schema could resolve them.
+    """
+    t = code_tokens(prepared)
+    qualified = (F.col("kind").isin("word", "qid") & (F.col("n1") == ".")
+                 & F.col("n2k").isin("word", "qid") & ~F.coalesce(F.col("n3") == ".", F.lit(False))
+                 & ~F.coalesce(F.col("p1u") == ".", F.lit(False)))
+    t = t.withColumn("_q", unquote(F.col("tok"))).withColumn("_c", unquote(F.col("n2")))
+    points = _owned_points(t, qualified, payload=("_q", "_c"))
+    o = F.col("o")
+    plain = (o["l2"] == ".") & is_name(o["l1k"], F.upper(o["l1"]))
+    cols = points.select(
+        DOC, o["sel_pos"].alias("sel_pos"), o["i_id"].alias("i_id"), o["i_start"].alias("i_start"),
+        F.coalesce(_item_alias(o), F.when(plain, unquote(o["l1"]))).alias("output_name"),
+        F.upper("_q").alias("qual"), F.col("_c").alias("source_column")).distinct()
+    refs = _refs(prepared, t).select(
+        DOC, "sel_pos", F.upper(F.coalesce("alias", "table_name")).alias("qual"),
+        F.col("schema_name").alias("source_schema"), F.col("table_name").alias("source_table"))
+    refs = refs.dropDuplicates([DOC, "sel_pos", "qual"])
+    w = Window.partitionBy(DOC, "sel_pos").orderBy("i_start")
+    items = cols.select(DOC, "sel_pos", "i_id", "i_start").distinct().withColumn(
+        "ordinal", F.row_number().over(w).cast("int"))
+    return (cols.join(refs, [DOC, "sel_pos", "qual"], "left").join(items, [DOC, "sel_pos", "i_id", "i_start"])
+            .select(DOC, "sel_pos", "ordinal", "output_name", "source_schema", "source_table",
+                    "source_column"))
+
+
+_ITEM_TYPE = ("struct<i_start:int,i_end:int,l1:string,l1k:string,l2:string,i_id:int,"
+              "sel_pos:int>")
 
 # Tokens after which a trailing name is part of the expression, not its alias.
 _NOT_EXPRESSION_END = (

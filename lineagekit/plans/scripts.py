@@ -73,6 +73,16 @@ def subqueries(scripts: DataFrame) -> DataFrame:
     return _as_script(st.subqueries(st.prepare(scripts, "script_id", "sql")))
 
 
+def cte_resolved_refs(scripts: DataFrame) -> DataFrame:
+    """Real source tables of every script, CTE names resolved to their bodies' tables."""
+    return _as_script(st.cte_resolved_refs(st.prepare(scripts, "script_id", "sql")))
+
+
+def column_lineage(scripts: DataFrame) -> DataFrame:
+    """Output columns of every select list of every script and their source columns."""
+    return _as_script(st.column_lineage(st.prepare(scripts, "script_id", "sql")))
+
+
 def comments(scripts: DataFrame) -> DataFrame:
     return _as_script(st.comments(st.prepare(scripts, "script_id", "sql")))
 
@@ -239,6 +249,14 @@ def sql_subqueries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subqueries(script_files(spark, tables_dir))
 
 
+def cte_resolved_table_refs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cte_resolved_refs(script_files(spark, tables_dir))
+
+
+def sql_column_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_lineage(script_files(spark, tables_dir))
+
+
 def sql_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comments(script_files(spark, tables_dir))
 

@@ -180,3 +180,30 @@ def test_case_branches(spark):
         (13, 1, 1, None, "a", "1 FROM t"),
         (15, 1, 1, None, "a", "'x'"),
     ]
+
+
+def test_cte_resolved_refs(spark):
+    sql = ("WITH a AS (SELECT x FROM t1 JOIN t2 ON 1=1), b AS (SELECT y FROM a, s.t3) "
+           "SELECT * FROM b JOIN t4 ON 1=1 JOIN A ON 1=1 LEFT JOIN x.a ON 1=1")
+    df = sp.cte_resolved_refs(scripts_df(spark, {1: sql}))
+    got = sorted((r.ordinal, r.schema_name, r.table_name, r.via_cte, r.clause) for r in df.collect())
+    assert got == [(1, None, "t1", "A", "FROM"), (2, "s", "t3", "B", "FROM"),
+                   (3, None, "t2", "A", "JOIN"), (4, None, "t4", None, "JOIN"),
+                   (5, "x", "a", None, "JOIN")]
+
+
+def test_column_lineage(spark):
+    sql = ("SELECT o.id, SUM(l.qty) AS total, c.name cust, x.y, o.id + 1 FROM sales.orders o "
+           "JOIN lines l ON l.oid = o.id LEFT JOIN customers AS c ON c.id = o.cid; "
+           "SELECT lines.qty FROM lines")
+    df = sp.column_lineage(scripts_df(spark, {1: sql}))
+    got = sorted((r.ordinal, r.output_name, r.source_schema, r.source_table, r.source_column)
+                 for r in df.collect() if r.ordinal is not None)
+    assert got == [
+        (1, "id", "sales", "orders", "id"),
+        (1, "qty", None, "lines", "qty"),
+        (2, "total", None, "lines", "qty"),
+        (3, "cust", None, "customers", "name"),
+        (4, "y", None, None, "y"),
+        (5, None, "sales", "orders", "id"),
+    ]
