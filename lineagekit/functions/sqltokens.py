@@ -28,6 +28,21 @@ TOKEN_PATTERN = (
     r"|.)"                                  # any other single character
 )
 
+# The same tokens without comments: each match is (blanks and comments)(token),
+# so comments never become tokens and match lengths still add up to offsets. A
+# match may end the text with an empty token (trailing blanks or comments, or an
+# unclosed block comment that runs to the end).
+CODE_TOKEN_PATTERN = (
+    r"(?s)((?:\s++|/\*.*?(?:\*/|\z)|--[^\r\n]*+)*+)("
+    r"'[^']*+(?:''[^']*+)*+'?"              # string literal, '' inside, may be unclosed
+    r"|‘[^’]*+’?"            # curly single-quoted literal
+    r"|“[^”]*+”?"            # curly double-quoted literal
+    r"|\"[^\"]*+(?:\"\"[^\"]*+)*+\"?"       # double-quoted name
+    r"|`[^`]*+`?"                           # backticked name
+    r"|[\p{L}\p{M}\p{N}_$#@]++"             # word or number
+    r"|.|\z)"                               # any other single character, or the end
+)
+
 WORD_START = r"^[\p{L}\p{M}_$#@]"
 NUMBER_START = r"^\p{N}"
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lineagekit.functions.sqltokens import (
-    CLAUSE_WORDS, JOIN_TYPES, TOKEN_PATTERN, collapse, is_name, span, token_kind, unquote,
+    CLAUSE_WORDS, CODE_TOKEN_PATTERN, JOIN_TYPES, TOKEN_PATTERN, collapse, is_name, span, token_kind,
+    unquote,
 )
 
 DOC = "doc"
@@ -80,9 +81,54 @@ def comments(prepared: DataFrame) -> DataFrame:
                     F.col("tok").alias("comment"))
 
 
-def code_tokens(prepared: DataFrame) -> DataFrame:
+def _code_base(prepared: DataFrame) -> DataFrame:
+    """Code tokens with offsets, running paren sum and neighbours.
+
+    The two extractions (whole match, token) are zipped and exploded together;
+    one window pass over (doc, pos) then gives offsets (running sum of match
+    lengths), the running paren sum and the neighbouring tokens.
+    """
+    raw = F.regexp_extract_all(F.col(TEXT), F.lit(CODE_TOKEN_PATTERN), F.lit(0))
+    toks = F.regexp_extract_all(F.col(TEXT), F.lit(CODE_TOKEN_PATTERN), F.lit(2))
+    t = (prepared.select(DOC, F.posexplode(F.arrays_zip(raw.alias("raw"), toks.alias("tok")))
+                         .alias("pos", "r"))
+         .select(DOC, "pos", F.length("r.raw").alias("len"), F.col("r.tok").alias("tok")))
+    kind = token_kind(F.col("tok"))
+    t = t.withColumn("kind", F.when(F.col("tok") != "", kind))
+    t = t.withColumn("tlen", F.length("tok"))
+    # Quoted text is never inspected past its kind; dropping it keeps long
+    # literals out of every later sort.
+    t = t.withColumn("tok", F.when(F.col("kind") == "lit", F.lit("'")).otherwise(F.col("tok")))
+    k, tok = F.col("kind"), F.col("tok")
+    nb = F.when(k.isin("word", "qid", "punct"), tok).otherwise(k)
+    t = t.withColumn("nb", nb).withColumn("up", F.when(k == "word", F.upper(tok)).otherwise(nb))
+    w = Window.partitionBy(DOC).orderBy("pos")
+    w1 = w.rowsBetween(*_ROWS_SO_FAR)
+    delta = F.when(tok == "(", 1).when(tok == ")", -1).otherwise(0)
+    t = t.select(
+        "*",
+        F.sum("len").over(w1).cast("int").alias("end"), F.sum(delta).over(w1).alias("cum"),
+        F.lag("nb", 1).over(w).alias("p1"), F.lag("up", 1).over(w).alias("p1u"),
+        F.lag("kind", 1).over(w).alias("p1k"),
+        F.lag("up", 2).over(w).alias("p2"), F.lag("up", 3).over(w).alias("p3"),
+        *[F.lead("nb", i).over(w).alias(f"n{i}") for i in range(1, 5)],
+        *[F.lead("kind", i).over(w).alias(f"n{i}k") for i in range(1, 5)],
+        F.lead("tlen", 1, 0).over(w).alias("_next_len"),
+    )
+    return (t.filter(F.col("tlen") > 0)
+            .withColumn("is_last", F.coalesce(F.col("_next_len"), F.lit(0)) == 0)
+            .withColumn("start", F.col("end") - F.col("tlen")).drop("len", "tlen", "_next_len"))
+
+
+def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
     """Tokens outside comments, with their paren level, scope state and neighbours.
 
+    With `keep`, a condition over the neighbour columns, only structural tokens
+    (parentheses, commas, semicolons, clause keywords, the last token) and the
+    tokens matching `keep` go through the scope window. Scope state depends on
+    structural tokens only, so the result for the kept tokens is the same, and
+    the per-level sort handles a fraction of the rows.
+
     Columns added:
       up            upper-cased word (other tokens as they are)
       nb            the token as a neighbour sees it (quoted text becomes its kind)
@@ -103,32 +149,17 @@ def code_tokens(prepared: DataFrame) -> DataFrame:
     Neighbour columns carry names and punctuation only; quoted text is
     replaced by its kind so long literals are never copied between rows.
     """
-    t = tokens(prepared).filter(F.col("kind") != "comment")
-    # Quoted text is never inspected past its kind; dropping it keeps long
-    # literals out of every later sort.
-    t = t.withColumn("tok", F.when(F.col("kind") == "lit", F.lit("'")).otherwise(F.col("tok")))
+    t = _code_base(prepared)
     kind, tok = F.col("kind"), F.col("tok")
-    short = F.when(kind.isin("word", "qid", "punct"), tok).otherwise(kind)
-    t = t.withColumn("up", F.when(kind == "word", F.upper(tok)).otherwise(short))
-    t = t.withColumn("nb", short)
-    w1 = Window.partitionBy(DOC).orderBy("pos")
-    delta = F.when(tok == "(", 1).when(tok == ")", -1).otherwise(0)
-    t = t.select(
-        "*",
-        F.sum(delta).over(w1.rowsBetween(*_ROWS_SO_FAR)).alias("cum"),
-        F.lag("nb", 1).over(w1).alias("p1"), F.lag("up", 1).over(w1).alias("p1u"),
-        F.lag("kind", 1).over(w1).alias("p1k"),
-        F.lag("up", 2).over(w1).alias("p2"), F.lag("up", 3).over(w1).alias("p3"),
-        *[F.lead("nb", i).over(w1).alias(f"n{i}") for i in range(1, 5)],
-        *[F.lead("kind", i).over(w1).alias(f"n{i}k") for i in range(1, 5)],
-        F.lead("pos", 1).over(w1).isNull().alias("is_last"),
-    )
     is_clause = F.col("up").isin(*CLAUSE_WORDS) & (kind == "word") & ~(
         (F.col("up") == "FROM") & (F.col("p1u") == "DISTINCT") & F.col("p2").isin("IS", "NOT"))
     t = (t.withColumn("lvl", F.when(tok == ")", F.col("cum") + 1).otherwise(F.col("cum")))
          .withColumn("top_semi", (tok == ";") & (F.col("cum") <= 0))
          .withColumn("is_clause", is_clause)
          .withColumn("is_comma", (tok == ",").cast("int")))
+    if keep is not None:
+        structural = tok.isin("(", ")", ",", ";") | F.col("is_clause") | F.col("is_last")
+        t = t.filter(structural | keep)
     w2 = Window.partitionBy(DOC, "lvl").orderBy("pos").rowsBetween(*_ROWS_SO_FAR)
     opener = tok == "("
     reset = opener | F.col("top_semi")
@@ -169,9 +200,14 @@ def _with_subquery_depth(t: DataFrame) -> DataFrame:
     return t.withColumn("sq", F.sum(delta).over(w))
 
 
+def _ref_candidate() -> F.Column:
+    """Tokens that can start a table reference: a name right after FROM, JOIN or a comma."""
+    return F.col("kind").isin("word", "qid") & F.col("p1u").isin("FROM", "JOIN", ",")
+
+
 def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     """Table references with the token position they start at (see `table_refs`)."""
-    t = code_tokens(prepared) if t is None else t
+    t = code_tokens(prepared, keep=_ref_candidate()) if t is None else t
     kind = F.col("kind")
     name_tok = (kind.isin("word", "qid")) & is_name(kind, F.col("up"))
     after_from = (F.col("p1u") == "FROM") & ~(
@@ -234,7 +270,7 @@ def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     Columns: doc, ordinal (as in `table_refs`, over the kept rows), clause,
     join_type, schema_name, table_name, alias, depth, via_cte.
     """
-    t = code_tokens(prepared)
+    t = code_tokens(prepared, keep=_ref_candidate())
     refs = _refs(prepared, t)
     body_open = ((F.col("tok") == "(") & (F.col("p1u") == "AS")
                  & F.col("p3").isin("WITH", ",", "RECURSIVE"))
@@ -273,7 +309,7 @@ def subqueries(prepared: DataFrame) -> DataFrame:
     between the parentheses. IN/EXISTS/scalar subqueries without an alias, CTE
     bodies and unclosed spans give no row.
     """
-    t = code_tokens(prepared)
+    t = code_tokens(prepared, keep=F.lit(False))
     t = _with_subquery_depth(t.filter(F.col("tok").isin("(", ")")))
     closes = t.filter((F.col("tok") == ")") & F.coalesce(F.col("subq_scope"), F.lit(False))
                       & F.col("open_pos").isNotNull())
@@ -357,8 +393,8 @@ def case_columns(prepared: DataFrame) -> DataFrame:
     AS or a bare trailing name, quotes removed) or null; `statement` is the
     item text with its alias, trimmed and whitespace-collapsed.
     """
-    t = code_tokens(prepared)
     is_case = (F.col("up") == "CASE") & (F.col("kind") == "word")
+    t = code_tokens(prepared, keep=is_case)
     owned = (_owned_points(t, is_case).groupBy(DOC, F.col("o.i_id").alias("i_id"))
              .agg(F.first("o").alias("o")))
     out = owned.join(prepared, DOC)
@@ -382,10 +418,10 @@ def column_lineage(prepared: DataFrame) -> DataFrame:
     qualifier names no table of that FROM clause), source_column. Unqualified
     column names are not mapped, since only a schema could resolve them.
     """
-    t = code_tokens(prepared)
     qualified = (F.col("kind").isin("word", "qid") & (F.col("n1") == ".")
                  & F.col("n2k").isin("word", "qid") & ~F.coalesce(F.col("n3") == ".", F.lit(False))
                  & ~F.coalesce(F.col("p1u") == ".", F.lit(False)))
+    t = code_tokens(prepared, keep=qualified | _ref_candidate())
     t = t.withColumn("_q", unquote(F.col("tok"))).withColumn("_c", unquote(F.col("n2")))
     points = _owned_points(t, qualified, payload=("_q", "_c"))
     o = F.col("o")
@@ -426,9 +462,8 @@ def case_branches(prepared: DataFrame) -> DataFrame:
     a nested CASE stays inside its parent's text. A missing END lets the last
     value run to the end of the text.
     """
-    t = tokens(prepared).filter((F.col("kind") == "word"))
-    up = F.upper(F.col("tok"))
-    t = t.withColumn("up", up).filter(F.col("up").isin("CASE", "WHEN", "THEN", "ELSE", "END"))
+    t = _code_base(prepared).filter((F.col("kind") == "word")
+                                    & F.col("up").isin("CASE", "WHEN", "THEN", "ELSE", "END"))
     w = Window.partitionBy(DOC).orderBy("pos")
     w_run = w.rowsBetween(*_ROWS_SO_FAR)
     delta = F.when(F.col("up") == "CASE", 1).when(F.col("up") == "END", -1).otherwise(0)
