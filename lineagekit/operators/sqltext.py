@@ -36,21 +36,29 @@ TEXT = "text"
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def prepare(docs: DataFrame, key: str, text: str, carry=(), partitions: int | None = None) -> DataFrame:
+def prepare(docs: DataFrame, key: str, text: str, carry=(), partitions: int | None = None,
+            unique: bool = False) -> DataFrame:
     """One row per document key (repeated keys count once), as (doc, text, *carry).
 
-    The documents are hash-partitioned by key into a fixed number of partitions
-    (default `spark.sql.shuffle.partitions`); this is the one shuffle of the
-    mining plan, and every later window and aggregate keeps that partitioning.
-    The count is fixed on purpose: the text is small next to the token rows it
-    expands into, so letting adaptive execution size partitions by text bytes
-    would leave the window stages with too few tasks. Columns in `carry` must
-    be equal across the repeated rows of a key.
+    Repeated rows of a key collapse map-side first (`distinct` is a hash
+    aggregate with a partial step), so a key with a huge number of copies sends
+    at most one copy per task into the shuffle. Pass `unique=True` when the
+    input already has one row per key, to skip that step.
+
+    The documents are then hash-partitioned by key into a fixed number of
+    partitions (default `spark.sql.shuffle.partitions`), and every later window
+    and aggregate keeps that partitioning. The count is fixed on purpose: the
+    text is small next to the token rows it expands into, so letting adaptive
+    execution size partitions by text bytes would leave the window stages with
+    too few tasks. Columns in `carry` must be equal across the repeated rows of
+    a key; if they are not, the first non-null value is kept.
     """
     spark = docs.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(key).alias(DOC), F.col(text).alias(TEXT), *[F.col(c) for c in carry]]
-    return (docs.select(*cols).repartition(n, DOC).groupBy(DOC)
+    rows = docs.select(F.col(key).alias(DOC), F.col(text).alias(TEXT), *[F.col(c) for c in carry])
+    if not unique:
+        rows = rows.distinct()
+    return (rows.repartition(n, DOC).groupBy(DOC)
             .agg(F.first(TEXT, ignorenulls=True).alias(TEXT),
                  *[F.first(c, ignorenulls=True).alias(c) for c in carry]))
 

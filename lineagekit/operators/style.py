@@ -82,37 +82,38 @@ def value_range(df: DataFrame, value_col: str) -> DataFrame:
     return df.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
 
 
-def _scaled(value_col: str) -> Column:
+def _scaled(value_col: str, full: DataFrame) -> Column:
+    """(x - lo) / (hi - lo) with lo and hi of `full`, null when x is null or NaN or hi = lo.
+
+    lo and hi are scalar subqueries: Catalyst computes the one-row aggregate once
+    (merging the two into one scan) and uses the values as constants, so the
+    styled table is neither joined nor shuffled.
+    """
+    rng = value_range(full, value_col)
+    lo, hi = rng.select("_lo").scalar(), rng.select("_hi").scalar()
     v = F.nanvl(F.col(f"`{value_col}`").cast("double"), F.lit(None).cast("double"))
-    return F.try_divide(v - F.col("_lo"), F.col("_hi") - F.col("_lo"))
+    return F.try_divide(v - lo, hi - lo)
 
 
 def size_nodes(df: DataFrame, value_col: str | None, full: DataFrame | None = None) -> DataFrame:
     """size = 7 + 20 * (x - lo) / (hi - lo) over the full graph's range.
 
     Null or NaN values and a constant column give the default size 7. Sizing
-    always starts from the default, so applying it twice changes nothing. The
-    range is a one-row aggregate joined by broadcast.
+    always starts from the default, so applying it twice changes nothing.
     """
     if value_col is None or value_col == "None":
         return df.withColumn("size", F.lit(DEFAULT_NODE_SIZE))
-    rng = F.broadcast(value_range(full if full is not None else df, value_col))
-    frac = _scaled(value_col)
-    return (df.crossJoin(rng)
-            .withColumn("size", F.coalesce(F.lit(DEFAULT_NODE_SIZE) + F.lit(SIZE_SPAN) * frac,
-                                           F.lit(DEFAULT_NODE_SIZE)))
-            .drop("_lo", "_hi"))
+    frac = _scaled(value_col, full if full is not None else df)
+    return df.withColumn("size", F.coalesce(F.lit(DEFAULT_NODE_SIZE) + F.lit(SIZE_SPAN) * frac,
+                                            F.lit(DEFAULT_NODE_SIZE)))
 
 
 def size_edges(df: DataFrame, value_col: str | None, full: DataFrame | None = None) -> DataFrame:
     """width = 20 * (x - lo) / (hi - lo), no offset; null or a constant column gives 1."""
     if value_col is None or value_col == "None":
         return df.withColumn("width", F.lit(DEFAULT_EDGE_WIDTH))
-    rng = F.broadcast(value_range(full if full is not None else df, value_col))
-    frac = _scaled(value_col)
-    return (df.crossJoin(rng)
-            .withColumn("width", F.coalesce(F.lit(SIZE_SPAN) * frac, F.lit(DEFAULT_EDGE_WIDTH)))
-            .drop("_lo", "_hi"))
+    frac = _scaled(value_col, full if full is not None else df)
+    return df.withColumn("width", F.coalesce(F.lit(SIZE_SPAN) * frac, F.lit(DEFAULT_EDGE_WIDTH)))
 
 
 def restrict_to_view(styled: DataFrame, view: DataFrame, keys) -> DataFrame:

@@ -32,7 +32,7 @@ def query_runs(log: DataFrame) -> DataFrame:
 
 
 def _prepared(log: DataFrame, carry=()) -> DataFrame:
-    return st.prepare(query_runs(log), "query_id", "sql", carry)
+    return st.prepare(query_runs(log), "query_id", "sql", carry, unique=True)
 
 
 def _as_run(df: DataFrame) -> DataFrame:

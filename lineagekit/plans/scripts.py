@@ -34,8 +34,8 @@ def _as_script(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed(st.DOC, "script_id")
 
 
-def _prepared(scripts: DataFrame, carry=()) -> DataFrame:
-    return st.prepare(scripts, "script_id", "sql", carry)
+def _prepared(scripts: DataFrame, carry=(), unique: bool = False) -> DataFrame:
+    return st.prepare(scripts, "script_id", "sql", carry, unique=unique)
 
 
 # --- per-script extractors -------------------------------------------------
@@ -98,7 +98,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def current_refs(scripts: DataFrame) -> DataFrame:
     """References of current scripts with path, committed_at and the qualified name."""
     current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path", "committed_at"))
+    prepared = _prepared(current, carry=("path", "committed_at"), unique=True)
     refs = st.table_refs(prepared).join(prepared.select(st.DOC, "path", "committed_at"), st.DOC)
     return _as_script(refs).withColumn("name", st.qualified_name())
 
@@ -179,7 +179,7 @@ def script_version_table_changes(scripts: DataFrame) -> DataFrame:
 
 def current_case_branches(scripts: DataFrame) -> DataFrame:
     current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path",))
+    prepared = _prepared(current, carry=("path",), unique=True)
     return (st.case_branches(prepared).join(prepared.select(st.DOC, "path"), st.DOC))
 
 
@@ -192,7 +192,7 @@ def distinct_case_rules(scripts: DataFrame) -> DataFrame:
 def case_column_search(scripts: DataFrame, name: str) -> DataFrame:
     """Definitions of a derived column, by name ignoring letter case, in current scripts."""
     current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path",))
+    prepared = _prepared(current, carry=("path",), unique=True)
     cols = st.case_columns(prepared).filter(F.lower(F.col("name")) == F.lit(name.lower()))
     return (cols.join(prepared.select(st.DOC, "path"), st.DOC)
             .select("path", F.col(st.DOC).alias("script_id"), "ordinal", "name", "statement"))
@@ -201,7 +201,7 @@ def case_column_search(scripts: DataFrame, name: str) -> DataFrame:
 def script_complexity(scripts: DataFrame) -> DataFrame:
     """Review score inputs per current script: references, CASE columns, branches, subqueries."""
     current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path",))
+    prepared = _prepared(current, carry=("path",), unique=True)
     refs = (st.table_refs(prepared).withColumn("name", st.qualified_name())
             .groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_refs"),
                                  F.count_distinct("name").alias("n_distinct_tables"),

@@ -116,7 +116,7 @@ def query_log_refs_stream(spark: SparkSession, log_path: str, out_dir: str, chec
             .dropDuplicates(["query_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prepared = st.prepare(batch, "query_id", "sql", carry=("run_by", "started_at"))
+        prepared = st.prepare(batch, "query_id", "sql", carry=("run_by", "started_at"), unique=True)
         refs = st.table_refs(prepared).join(prepared.select(st.DOC, "run_by", "started_at"), st.DOC)
         (refs.select(F.col(st.DOC).alias("query_id"), "run_by", "started_at", *REF_COLUMNS)
          .write.mode("overwrite").parquet(batch_dir(out_dir, batch_id)))
@@ -204,7 +204,7 @@ def merge_current_refs(previous: DataFrame, batch: DataFrame) -> DataFrame:
     held = previous.filter(F.col("ordinal").isNull()).select("path", F.col("version").alias("_held"))
     winners = (best.join(held, "path", "left")
                .filter(F.col("_held").isNull() | (F.col("version") > F.col("_held"))).drop("_held"))
-    prepared = st.prepare(winners, "script_id", "sql", carry=("path", "version"))
+    prepared = st.prepare(winners, "script_id", "sql", carry=("path", "version"), unique=True)
     refs = (st.table_refs(prepared).join(prepared.select(st.DOC, "path", "version"), st.DOC)
             .select("path", "version", F.col(st.DOC).alias("script_id"), *REF_COLUMNS))
     markers = winners.select("path", "version", "script_id",
@@ -246,7 +246,7 @@ def merge_run_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
                             "logged_at").alias("r"))
               .select("query_id", "r.*"))
     fresh = latest.join(previous.select("query_id"), "query_id", "left_anti")
-    prepared = st.prepare(fresh, "query_id", "sql")
+    prepared = st.prepare(fresh, "query_id", "sql", unique=True)
     names = (st.table_refs(prepared).groupBy(st.DOC)
              .agg(F.collect_set(st.qualified_name()).alias("names")))
     fresh_names = (prepared.select(st.DOC).join(names, st.DOC, "left")

@@ -12,14 +12,25 @@ def plan_text(df):
 
 def test_table_refs_has_one_exchange_and_no_python(spark, sf0001):
     scripts = spark.read.parquet(f"{sf0001}/script_files.parquet")
-    plan = plan_text(st.table_refs(st.prepare(scripts, "script_id", "sql")))
+    plan = plan_text(st.table_refs(st.prepare(scripts, "script_id", "sql", unique=True)))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_copies_collapse_before_the_shuffle_and_tokens_never_move(spark, sf0001):
+    scripts = spark.read.parquet(f"{sf0001}/script_files.parquet")
+    lines = plan_text(st.table_refs(st.prepare(scripts, "script_id", "sql"))).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    generate = min(i for i, line in enumerate(lines) if "Generate" in line)
+    # The tree prints top-down: every shuffle sits below the tokenizing Generate.
+    assert len(exchanges) == 2 and min(exchanges) > generate
+    # A partial aggregate runs under the lowest exchange, in the map tasks.
+    assert any("HashAggregate" in line for line in lines[max(exchanges) + 1:])
+
+
 def test_case_columns_stays_in_one_partitioning(spark, sf0001):
     scripts = spark.read.parquet(f"{sf0001}/script_files.parquet")
-    plan = plan_text(st.case_columns(st.prepare(scripts, "script_id", "sql")))
+    plan = plan_text(st.case_columns(st.prepare(scripts, "script_id", "sql", unique=True)))
     # Every shuffle is the document repartitioning (the text join reads the same one).
     keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
     assert keys and set(keys) == {"doc"}
