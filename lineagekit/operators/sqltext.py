@@ -213,6 +213,22 @@ def _ref_candidate() -> F.Column:
     return F.col("kind").isin("word", "qid") & F.col("p1u").isin("FROM", "JOIN", ",")
 
 
+_CASE_WORDS = ("CASE", "WHEN", "THEN", "ELSE", "END")
+
+
+def shared_tokens(prepared: DataFrame) -> DataFrame:
+    """One token table that serves `table_refs`, `case_columns`, `case_branches`
+    and `subqueries` alike (pass it as their `t`).
+
+    It keeps the structural tokens plus every token any of the four inspects,
+    so a job that needs several extractors over the same documents can tokenize
+    once and materialize this table (for example with `checkpoint()`) instead of
+    cutting the text once per extractor.
+    """
+    keep = _ref_candidate() | ((F.col("kind") == "word") & F.col("up").isin(*_CASE_WORDS))
+    return code_tokens(prepared, keep=keep)
+
+
 def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     """Table references with the token position they start at (see `table_refs`)."""
     t = code_tokens(prepared, keep=_ref_candidate()) if t is None else t
@@ -244,7 +260,7 @@ def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     return r
 
 
-def table_refs(prepared: DataFrame) -> DataFrame:
+def table_refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     """Source tables of every statement and subquery of each document.
 
     A reference is a name after FROM in a scope holding SELECT (not `IS [NOT]
@@ -255,7 +271,7 @@ def table_refs(prepared: DataFrame) -> DataFrame:
     Columns: doc, ordinal (FROM references first, then JOIN references, each in
     text order), clause, join_type, schema_name, table_name, alias, depth.
     """
-    return _numbered(_refs(prepared))
+    return _numbered(_refs(prepared, t))
 
 
 def _numbered(r: DataFrame) -> DataFrame:
@@ -310,14 +326,14 @@ def qualified_name(schema_col: str = "schema_name", table_col: str = "table_name
         F.concat(F.col(schema_col), F.lit("."), F.col(table_col)))
 
 
-def subqueries(prepared: DataFrame) -> DataFrame:
+def subqueries(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     """Aliased parenthesized SELECTs: doc, ordinal, alias, depth, body.
 
     depth is 1 for a subquery inside no other subquery; body is the exact text
     between the parentheses. IN/EXISTS/scalar subqueries without an alias, CTE
     bodies and unclosed spans give no row.
     """
-    t = code_tokens(prepared, keep=F.lit(False))
+    t = code_tokens(prepared, keep=F.lit(False)) if t is None else t
     t = _with_subquery_depth(t.filter(F.col("tok").isin("(", ")")))
     closes = t.filter((F.col("tok") == ")") & F.coalesce(F.col("subq_scope"), F.lit(False))
                       & F.col("open_pos").isNotNull())
@@ -393,7 +409,7 @@ def _item_alias(o) -> F.Column:
     return F.when(tail_is_name & ((l2 == "AS") | bare), unquote(l1))
 
 
-def case_columns(prepared: DataFrame) -> DataFrame:
+def case_columns(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     """Select items that contain a CASE: doc, ordinal, name, statement.
 
     A CASE belongs to the innermost select item around it (a CASE inside a
@@ -402,7 +418,7 @@ def case_columns(prepared: DataFrame) -> DataFrame:
     item text with its alias, trimmed and whitespace-collapsed.
     """
     is_case = (F.col("up") == "CASE") & (F.col("kind") == "word")
-    t = code_tokens(prepared, keep=is_case)
+    t = code_tokens(prepared, keep=is_case) if t is None else t
     owned = (_owned_points(t, is_case).groupBy(DOC, F.col("o.i_id").alias("i_id"))
              .agg(F.first("o").alias("o")))
     out = owned.join(prepared, DOC)
@@ -460,7 +476,7 @@ _NOT_EXPRESSION_END = (
 )
 
 
-def case_branches(prepared: DataFrame) -> DataFrame:
+def case_branches(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     """Branches of every outermost CASE: doc, case_no, branch_no, operand, condition, value.
 
     CASE depth is a running sum of CASE (+1) and END (-1), floored at zero: the
@@ -470,7 +486,7 @@ def case_branches(prepared: DataFrame) -> DataFrame:
     a nested CASE stays inside its parent's text. A missing END lets the last
     value run to the end of the text.
     """
-    t = _code_base(prepared).filter((F.col("kind") == "word")
+    t = (_code_base(prepared) if t is None else t).filter((F.col("kind") == "word")
                                     & F.col("up").isin("CASE", "WHEN", "THEN", "ELSE", "END"))
     w = Window.partitionBy(DOC).orderBy("pos")
     w_run = w.rowsBetween(*_ROWS_SO_FAR)

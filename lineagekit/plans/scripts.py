@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lineagekit.operators import sqltext as st
-from lineagekit.session import work_path
+from lineagekit.session import require_checkpoint_dir, work_path
 from lineagekit.sources.tables import object_nodes, script_files
 
 SCRIPT_COLUMNS = ["script_id", "path", "repo", "version", "sql", "committed_at", "loaded_at"]
@@ -160,21 +160,41 @@ def script_table_edges(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def script_version_table_changes(scripts: DataFrame) -> DataFrame:
-    """Names added or dropped between consecutive versions of each path."""
-    versions = scripts.select("path", "version").distinct()
+    """Names added or dropped between consecutive versions of each path.
+
+    The text is mined once. Every distinct (path, version, name) row is sent
+    twice: to its own version (the name is present there) and to the next
+    version (the name was present before). Marker rows with a null name record
+    which versions exist. One shuffle by (path, version) then brings together
+    everything a version needs; a window over (path, version) says whether the
+    version and its predecessor exist, and an aggregate over the names, which
+    keeps that partitioning, says in which of the two each name occurs.
+    """
     prepared = _prepared(scripts, carry=("path", "version"))
     names = (st.table_refs(prepared).join(prepared.select(st.DOC, "path", "version"), st.DOC)
              .select("path", "version", st.qualified_name().alias("name")).distinct())
-    prev = names.withColumn("version", F.col("version") + 1)
-    has_prev = versions.withColumn("version", F.col("version") + 1)
-    added = (names.join(has_prev, ["path", "version"], "left_semi")
-             .join(prev, ["path", "version", "name"], "left_anti")
-             .withColumn("change", F.lit("added")))
-    dropped = (prev.join(versions, ["path", "version"], "left_semi")
-               .join(names, ["path", "version", "name"], "left_anti")
-               .withColumn("change", F.lit("dropped")))
-    return added.unionByName(dropped).select(
-        "path", F.col("version").cast("int"), "name", "change")
+    null_name = F.lit(None).cast("string")
+    marks = scripts.select("path", "version").distinct().select("path", "version", null_name.alias("name"))
+
+    def both(is_marker: bool) -> F.Column:
+        kind = F.lit(is_marker)
+        return F.explode(F.array(
+            F.struct(F.col("version").alias("v"), kind.alias("marker"), F.lit(True).alias("cur")),
+            F.struct((F.col("version") + 1).alias("v"), kind.alias("marker"), F.lit(False).alias("cur"))))
+
+    rows = (names.select("path", "name", both(False).alias("e"))
+            .unionByName(marks.select("path", "name", both(True).alias("e")))
+            .select("path", F.col("e.v").alias("version"), "name", "e.marker", "e.cur"))
+    w = Window.partitionBy("path", "version")
+    exists = F.max(F.col("marker") & F.col("cur")).over(w)
+    has_prev = F.max(F.col("marker") & ~F.col("cur")).over(w)
+    rows = rows.filter(F.col("version") > 1).withColumn("_ok", exists & has_prev)
+    per_name = (rows.filter(F.col("_ok") & ~F.col("marker"))
+                .groupBy("path", "version", "name")
+                .agg(F.max("cur").alias("in_cur"), F.max(~F.col("cur")).alias("in_prev")))
+    return (per_name.filter(F.col("in_cur") != F.col("in_prev"))
+            .select("path", F.col("version").cast("int"), "name",
+                    F.when(F.col("in_cur"), F.lit("added")).otherwise(F.lit("dropped")).alias("change")))
 
 
 def current_case_branches(scripts: DataFrame) -> DataFrame:
@@ -199,16 +219,24 @@ def case_column_search(scripts: DataFrame, name: str) -> DataFrame:
 
 
 def script_complexity(scripts: DataFrame) -> DataFrame:
-    """Review score inputs per current script: references, CASE columns, branches, subqueries."""
+    """Review score inputs per current script: references, CASE columns, branches, subqueries.
+
+    Four extractors read the same documents, so the current scripts and one
+    token table serving all four are each materialized once with `checkpoint()`
+    (to the shared checkpoint folder; both keep their partitioning by script),
+    instead of reading, de-duplicating and tokenizing the text four times.
+    """
+    require_checkpoint_dir(scripts.sparkSession)
     current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path",), unique=True)
-    refs = (st.table_refs(prepared).withColumn("name", st.qualified_name())
+    prepared = _prepared(current, carry=("path",), unique=True).checkpoint()
+    t = st.shared_tokens(prepared).checkpoint()
+    refs = (st.table_refs(prepared, t).withColumn("name", st.qualified_name())
             .groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_refs"),
                                  F.count_distinct("name").alias("n_distinct_tables"),
                                  F.max("depth").alias("max_depth")))
-    cols = st.case_columns(prepared).groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_case_columns"))
-    branches = st.case_branches(prepared).groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_branches"))
-    subs = st.subqueries(prepared).groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_subqueries"))
+    cols = st.case_columns(prepared, t).groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_case_columns"))
+    branches = st.case_branches(prepared, t).groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_branches"))
+    subs = st.subqueries(prepared, t).groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_subqueries"))
     out = prepared.select(st.DOC, "path")
     for part in (refs, cols, branches, subs):
         out = out.join(part, st.DOC, "left")
