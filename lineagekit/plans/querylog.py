@@ -18,16 +18,26 @@ RUN_COLUMNS = ["run_by", "warehouse", "sql", "status", "started_at", "ended_at",
                "rows_produced", "logged_at"]
 
 
+def record_order() -> F.Column:
+    """The order that picks a run's current record: latest `logged_at` first.
+
+    Records logged at the same instant are told apart by their user, status,
+    start and a hash of their statement, so the choice never depends on how the
+    log was split into files or batches.
+    """
+    return F.struct(F.col("logged_at"), F.col("run_by"), F.col("status"), F.col("started_at"),
+                    F.xxhash64(F.col("sql")).alias("sql_hash"))
+
+
 def query_runs(log: DataFrame) -> DataFrame:
-    """One row per query_id: its record with the latest logged_at.
+    """One row per query_id: its record with the latest logged_at (see `record_order`).
 
     `max_by` is a partial aggregate, so re-deliveries collapse map-side before
-    the shuffle on `query_id`; the result stays hash-partitioned by `query_id`
-    for the mining steps that follow.
+    the shuffle on `query_id`.
     """
     cols = [c for c in RUN_COLUMNS if c in log.columns]
     return (log.groupBy("query_id")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), "logged_at").alias("r"))
+            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), record_order()).alias("r"))
             .select("query_id", "r.*"))
 
 

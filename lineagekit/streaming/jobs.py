@@ -19,12 +19,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lineagekit.operators import sqltext as st
-from lineagekit.plans import scripts as sp
+from lineagekit.plans import querylog, scripts as sp
 from lineagekit.session import work_path
 
 REF_COLUMNS = ["ordinal", "clause", "join_type", "schema_name", "table_name", "alias", "depth"]
+_REF_TYPES = ["int", "string", "string", "string", "string", "string", "int"]
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -102,27 +104,63 @@ def previous_version(spark: SparkSession, root: str, batch_id: int, schema) -> D
 RUN_REF_SCHEMA = ("query_id bigint, run_by string, started_at timestamp, ordinal int, clause string, "
                   "join_type string, schema_name string, table_name string, alias string, depth int")
 
+_ORDER_TYPE = "struct<logged_at:timestamp,run_by:string,status:string,started_at:timestamp,sql_hash:bigint>"
+
+# Stored rows also carry the batch that wrote them and the order key of the
+# record they were mined from; a marker row (null ordinal) per mined run records
+# that key even when the statement names no table.
+_RUN_REF_STORED = RUN_REF_SCHEMA + f", batch bigint, rkey {_ORDER_TYPE}"
+
+_RECORD_COLUMNS = ["query_id", "logged_at", "run_by", "status", "started_at", "sql"]
+
+
+def _batch_winners(batch: DataFrame, previous_keys: DataFrame) -> DataFrame:
+    """Each run's best record in the batch, kept only if it beats the run's stored key."""
+    best = (batch.groupBy("query_id")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in _RECORD_COLUMNS[1:]]),
+                          querylog.record_order()).alias("r"),
+                 F.max(querylog.record_order()).alias("rkey"))
+            .select("query_id", "r.*", "rkey"))
+    held = previous_keys.groupBy("query_id").agg(F.max("rkey").alias("_held"))
+    return (best.join(held, "query_id", "left")
+            .filter(F.col("_held").isNull() | (F.col("rkey") > F.col("_held"))).drop("_held"))
+
 
 def query_log_refs_stream(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str,
                           files_per_batch: int | None = None) -> DataFrame:
-    """Append the table references of each new run; every query_id is mined once.
-
-    All records of a run carry the same statement, user and start time, so the
-    first record to arrive gives the same rows as its latest one.
+    """Append the table references of each run; the result follows each run's latest record.
+
+    A run is mined when it is first seen and again only when a later batch
+    brings a record that beats the one it was mined from (a later `logged_at`;
+    records may arrive late and out of order). Each batch appends its rows
+    under its own batch id, with a marker row per mined run; the runs already
+    mined and their record keys are read back from those markers. The returned
+    table keeps, per run, the rows of the latest batch that mined it.
     """
     schema = spark.read.parquet(log_path).schema
-    runs = (file_stream(spark, log_path, schema, files_per_batch)
-            .select("query_id", "run_by", "started_at", "sql")
-            .dropDuplicates(["query_id"]))
+    records = file_stream(spark, log_path, schema, files_per_batch).select(*_RECORD_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prepared = st.prepare(batch, "query_id", "sql", carry=("run_by", "started_at"), unique=True)
-        refs = st.table_refs(prepared).join(prepared.select(st.DOC, "run_by", "started_at"), st.DOC)
-        (refs.select(F.col(st.DOC).alias("query_id"), "run_by", "started_at", *REF_COLUMNS)
-         .write.mode("overwrite").parquet(batch_dir(out_dir, batch_id)))
-
-    run_to_end(runs, handle, checkpoint)
-    return read_batches(spark, out_dir, RUN_REF_SCHEMA)
+        earlier = read_batches(spark, out_dir, _RUN_REF_STORED).filter(
+            (F.col("batch") < batch_id) & F.col("ordinal").isNull())
+        winners = _batch_winners(batch, earlier.select("query_id", "rkey"))
+        prepared = st.prepare(winners, "query_id", "sql", carry=("run_by", "started_at", "rkey"),
+                              unique=True)
+        carried = prepared.select(st.DOC, "run_by", "started_at", "rkey")
+        refs = st.table_refs(prepared).join(carried, st.DOC)
+        markers = carried.select(st.DOC, "run_by", "started_at", "rkey",
+                                 *[F.lit(None).cast(t).alias(c) for c, t in zip(REF_COLUMNS, _REF_TYPES)])
+        rows = refs.unionByName(markers).select(
+            F.col(st.DOC).alias("query_id"), "run_by", "started_at", *REF_COLUMNS,
+            F.lit(batch_id).cast("bigint").alias("batch"), "rkey")
+        rows.write.mode("overwrite").parquet(batch_dir(out_dir, batch_id))
+
+    run_to_end(records, handle, checkpoint)
+    stored = read_batches(spark, out_dir, _RUN_REF_STORED)
+    latest = F.max("batch").over(Window.partitionBy("query_id"))
+    return (stored.withColumn("_latest", latest)
+            .filter((F.col("batch") == F.col("_latest")) & F.col("ordinal").isNotNull())
+            .select("query_id", "run_by", "started_at", *REF_COLUMNS))
 
 
 # --- append: CASE columns of every script file ---------------------------------
@@ -231,35 +269,25 @@ def current_refs_upsert_stream(spark: SparkSession, scripts_path: str, table_dir
 
 # --- update: per-table usage from the log ----------------------------------------
 
-RUN_STATE_SCHEMA = ("query_id bigint, logged_at timestamp, run_by string, status string, "
+RUN_STATE_SCHEMA = (f"query_id bigint, rkey {_ORDER_TYPE}, run_by string, status string, "
                     "started_at timestamp, names array<string>")
 
 
 def merge_run_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keep each run's latest record (by logged_at) and its referenced names.
+    """Keep each run's latest record (see `querylog.record_order`) and its referenced names.
 
-    A run's statement never changes between its records, so its names are
-    mined only when the run is first seen.
+    A run is mined when its record in this batch beats the stored one, so a
+    late record that changes the statement also changes the run's names.
     """
-    latest = (batch.groupBy("query_id")
-              .agg(F.max_by(F.struct("logged_at", "run_by", "status", "started_at", "sql"),
-                            "logged_at").alias("r"))
-              .select("query_id", "r.*"))
-    fresh = latest.join(previous.select("query_id"), "query_id", "left_anti")
-    prepared = st.prepare(fresh, "query_id", "sql", unique=True)
+    winners = _batch_winners(batch, previous.select("query_id", "rkey"))
+    prepared = st.prepare(winners, "query_id", "sql", unique=True)
     names = (st.table_refs(prepared).groupBy(st.DOC)
              .agg(F.collect_set(st.qualified_name()).alias("names")))
-    fresh_names = (prepared.select(st.DOC).join(names, st.DOC, "left")
-                   .select(F.col(st.DOC).alias("query_id"),
-                           F.coalesce("names", F.array().cast("array<string>")).alias("names")))
-    known_names = previous.select("query_id", "names").unionByName(fresh_names)
-    records = (previous.drop("names")
-               .unionByName(latest.select("query_id", "logged_at", "run_by", "status", "started_at"))
-               .groupBy("query_id")
-               .agg(F.max_by(F.struct("logged_at", "run_by", "status", "started_at"),
-                             "logged_at").alias("r"))
-               .select("query_id", "r.*"))
-    return records.join(known_names, "query_id")
+    fresh = (winners.join(names.withColumnRenamed(st.DOC, "query_id"), "query_id", "left")
+             .select("query_id", "rkey", "run_by", "status", "started_at",
+                     F.coalesce("names", F.array().cast("array<string>")).alias("names")))
+    kept = previous.join(winners.select("query_id"), "query_id", "left_anti")
+    return kept.unionByName(fresh)
 
 
 def usage_from_run_state(state: DataFrame) -> DataFrame:
@@ -286,8 +314,7 @@ def table_usage_stream(spark: SparkSession, log_path: str, table_dir: str, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = previous_version(spark, state_dir, batch_id, RUN_STATE_SCHEMA)
-        merged = merge_run_state(prev, batch.select("query_id", "logged_at", "run_by", "status",
-                                                    "started_at", "sql"))
+        merged = merge_run_state(prev, batch.select(*_RECORD_COLUMNS))
         merged.write.mode("overwrite").parquet(batch_dir(state_dir, batch_id))
         written = spark.read.schema(RUN_STATE_SCHEMA).parquet(batch_dir(state_dir, batch_id))
         usage_from_run_state(written).write.mode("overwrite").parquet(batch_dir(usage_dir, batch_id))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lineagekit.plans import querylog, scripts as sp
@@ -32,8 +33,16 @@ def staged(spark, df, order_col, scratch, parts=3):
     return source, arrive
 
 
-def test_query_log_refs_stream_with_restart(spark, sf0001, scratch):
-    log = spark.read.parquet(f"{sf0001}/query_log.parquet")
+@pytest.fixture(params=["sf0.001", "odd"])
+def tables(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
+def test_query_log_refs_stream_with_restart(spark, tables, scratch):
+    log = spark.read.parquet(f"{tables}/query_log.parquet")
     source, arrive = staged(spark, log, "logged_at", scratch)
     out, chk = f"{scratch}/out", f"{scratch}/chk"
     arrive(0)
@@ -47,8 +56,8 @@ def test_query_log_refs_stream_with_restart(spark, sf0001, scratch):
     assert row_bag(spark_rows(got, cols)) == row_bag(spark_rows(want, cols))
 
 
-def test_script_streams_with_restart(spark, sf0001, scratch):
-    files = spark.read.parquet(f"{sf0001}/script_files.parquet")
+def test_script_streams_with_restart(spark, tables, scratch):
+    files = spark.read.parquet(f"{tables}/script_files.parquet")
     files = files.unionByName(files.limit(3))
     source, arrive = staged(spark, files, "loaded_at", scratch)
     arrive(0)
@@ -75,8 +84,8 @@ def test_script_streams_with_restart(spark, sf0001, scratch):
     assert row_bag(spark_rows(cur, cur_cols)) == row_bag(spark_rows(want_cur, cur_cols))
 
 
-def test_table_usage_stream_matches_batch(spark, sf0001, scratch):
-    log = spark.read.parquet(f"{sf0001}/query_log.parquet")
+def test_table_usage_stream_matches_batch(spark, tables, scratch):
+    log = spark.read.parquet(f"{tables}/query_log.parquet")
     source, arrive = staged(spark, log, "logged_at", scratch)
     arrive(0)
     arrive(1)
