@@ -9,10 +9,12 @@ from lineagekit.plans import graphs
 from lineagekit.plans.reference_sql import REFERENCE_SQL
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, data_dir, scale, name):
     tables = os.path.join(data_dir, scale)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables")
     rel = duck(tables).sql(REFERENCE_SQL[name])
     got = getattr(graphs, f"{name}_job")(spark, tables)
     assert row_bag(spark_rows(got, rel.columns)) == row_bag(rel.fetchall())
