@@ -45,20 +45,19 @@ def prepare(docs: DataFrame, key: str, text: str, carry=(), partitions: int | No
     at most one copy per task into the shuffle. Pass `unique=True` when the
     input already has one row per key, to skip that step.
 
-    The documents are then hash-partitioned by key into a fixed number of
-    partitions (default `spark.sql.shuffle.partitions`), and every later window
-    and aggregate keeps that partitioning. The count is fixed on purpose: the
-    text is small next to the token rows it expands into, so letting adaptive
-    execution size partitions by text bytes would leave the window stages with
-    too few tasks. Columns in `carry` must be equal across the repeated rows of
-    a key; if they are not, the first non-null value is kept.
+    The documents are then hash-partitioned by key; every later window and
+    aggregate keeps that partitioning, so the token rows are never shuffled.
+    By default adaptive execution sizes these partitions from the text bytes
+    (up to `spark.sql.shuffle.partitions` of them, which a large corpus should
+    raise); `partitions` fixes the count instead. Columns in `carry` must be
+    equal across the repeated rows of a key; if they are not, the first
+    non-null value is kept.
     """
-    spark = docs.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias(DOC), F.col(text).alias(TEXT), *[F.col(c) for c in carry])
     if not unique:
         rows = rows.distinct()
-    return (rows.repartition(n, DOC).groupBy(DOC)
+    spread = rows.repartition(partitions, DOC) if partitions else rows.repartition(DOC)
+    return (spread.groupBy(DOC)
             .agg(F.first(TEXT, ignorenulls=True).alias(TEXT),
                  *[F.first(c, ignorenulls=True).alias(c) for c in carry]))
 

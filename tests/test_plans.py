@@ -32,7 +32,7 @@ def test_case_columns_stays_in_one_partitioning(spark, sf0001):
     scripts = spark.read.parquet(f"{sf0001}/script_files.parquet")
     plan = plan_text(st.case_columns(st.prepare(scripts, "script_id", "sql", unique=True)))
     # Every shuffle is the document repartitioning (the text join reads the same one).
-    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, \d+\), REPARTITION_BY_(?:NUM|COL)", plan)
     assert keys and set(keys) == {"doc"}
     assert plan.count("Exchange hashpartitioning") == len(keys)
     assert "Python" not in plan
