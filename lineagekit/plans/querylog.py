@@ -66,6 +66,29 @@ def run_names(log: DataFrame) -> DataFrame:
             .dropDuplicates(["query_id", "name"]))
 
 
+def pool_name(col: str = "warehouse") -> F.Column:
+    """A compute pool name as people mean it: blanks trimmed, letters lower-cased."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def table_hotspots_by_warehouse(log: DataFrame) -> DataFrame:
+    """Per (compute pool, referenced name): runs, failed runs, distinct users and last use.
+
+    Pool names are compared trimmed and lower-cased, so `wh_etl ` and `WH_ETL`
+    count together; runs without a pool form their own null group. Runs count
+    once (their latest record), and a name counts once per run.
+    """
+    refs = run_table_refs(log, carry=("run_by", "status", "started_at", "warehouse"))
+    per_run = (refs.select("query_id", "run_by", "status", "started_at",
+                           pool_name().alias("warehouse"), st.qualified_name().alias("name"))
+               .dropDuplicates(["query_id", "name"]))
+    return per_run.groupBy("warehouse", "name").agg(
+        F.count(F.lit(1)).alias("n_queries"),
+        F.count(F.when(F.col("status") == "FAILED", 1)).alias("n_failed"),
+        F.count_distinct("run_by").alias("n_users"),
+        F.max("started_at").alias("last_used"))
+
+
 def table_usage(log: DataFrame) -> DataFrame:
     """Per referenced name: runs, distinct users, failed runs, first and last use."""
     return run_names(log).groupBy("name").agg(
@@ -153,5 +176,9 @@ def unused_catalog_objects_job(spark: SparkSession, tables_dir: str) -> DataFram
     return unused_catalog_objects(query_log(spark, tables_dir), object_nodes(spark, tables_dir))
 
 
+def table_hotspots_by_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_hotspots_by_warehouse(query_log(spark, tables_dir))
+
+
 def approx_table_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_table_popularity(query_log(spark, tables_dir))

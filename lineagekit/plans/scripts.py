@@ -144,6 +144,22 @@ def undocumented_tables(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("name").agg(F.count(F.lit(1)).alias("n_scripts")))
 
 
+def orphan_scripts(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Current scripts that read tables, none of which the object catalog lists.
+
+    Such scripts read only tables that were dropped, renamed or never
+    registered, and are candidates for cleanup review. Names compare exactly
+    with the catalog ids. Columns: path, script_id, n_refs, n_distinct_tables.
+    """
+    ids = nodes.select(F.col("id").alias("name")).distinct().withColumn("_known", F.lit(True))
+    refs = current_refs(scripts).select("path", "script_id", "name").join(ids, "name", "left")
+    return (refs.groupBy("path", "script_id")
+            .agg(F.count(F.lit(1)).alias("n_refs"),
+                 F.count_distinct("name").alias("n_distinct_tables"),
+                 F.max(F.coalesce(F.col("_known"), F.lit(False))).alias("_any_known"))
+            .filter(~F.col("_any_known")).drop("_any_known"))
+
+
 def script_table_edges(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Table-to-script dependency edges for the graph tools.
 
@@ -317,6 +333,10 @@ def undocumented_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return undocumented_tables(script_files(spark, tables_dir), object_nodes(spark, tables_dir))
 
 
+def orphan_scripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orphan_scripts(script_files(spark, tables_dir), object_nodes(spark, tables_dir))
+
+
 def script_table_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return script_table_edges(script_files(spark, tables_dir), object_nodes(spark, tables_dir))
 

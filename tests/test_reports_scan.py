@@ -11,6 +11,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import sqlscan
 from helpers import row_bag, spark_rows
@@ -75,7 +76,17 @@ def test_log_reports(spark, tables):
     usage = defaultdict(lambda: {"q": set(), "u": set(), "f": set(), "t": []})
     access = defaultdict(lambda: {"q": set(), "s": set(), "t": []})
     refs = []
+    hot = defaultdict(lambda: {"q": set(), "f": set(), "u": set(), "t": []})
     for r in runs:
+        pool = None if r["warehouse"] is None else r["warehouse"].strip(" ").lower()
+        for name in set(_names(r["sql"])):
+            h = hot[(pool, name)]
+            h["q"].add(r["query_id"])
+            h["t"].append(r["started_at"])
+            if r["status"] == "FAILED":
+                h["f"].add(r["query_id"])
+            if r["run_by"] is not None:
+                h["u"].add(r["run_by"])
         found = sqlscan.table_refs(r["sql"])
         refs += [(r["query_id"], i, *ref) for i, ref in enumerate(found, start=1)]
         for name in set(_names(r["sql"])):
@@ -94,6 +105,8 @@ def test_log_reports(spark, tables):
     _check(querylog.query_log_table_refs_job(spark, tables), refs)
     _check(querylog.table_usage_from_log_job(spark, tables),
            [(n, len(u["q"]), len(u["u"]), len(u["f"]), min(u["t"]), max(u["t"])) for n, u in usage.items()])
+    _check(querylog.table_hotspots_by_warehouse_job(spark, tables),
+           [(w, n, len(h["q"]), len(h["f"]), len(h["u"]), max(h["t"])) for (w, n), h in hot.items()])
     _check(querylog.user_table_access_job(spark, tables),
            [(by, n, len(a["q"]), len(a["s"]), max(a["t"])) for (by, n), a in access.items()])
 
@@ -113,6 +126,7 @@ def test_script_reports(spark, tables):
     counts = defaultdict(lambda: {"p": set(), "n": 0, "j": 0, "c": []})
     edges, reading, pairs, rules, found, complexity = (defaultdict(int), [], defaultdict(int),
                                                        defaultdict(lambda: [0, set()]), [], [])
+    orphans = []
     for s in current:
         refs = sqlscan.table_refs(s["sql"])
         names = _names(s["sql"])
@@ -123,6 +137,8 @@ def test_script_reports(spark, tables):
             c["j"] += ref[0] == "JOIN"
             c["c"].append(s["committed_at"])
             edges[(name, s["path"])] += 1
+        if names and not any(n in ids for n in names):
+            orphans.append((s["path"], s["script_id"], len(names), len(set(names))))
         hits = [ref for ref, name in zip(refs, names) if name.lower() == "dw.fact_orders"]
         if hits:
             reading.append((s["path"], s["script_id"], len(hits), sum(r[0] == "JOIN" for r in hits)))
@@ -145,6 +161,7 @@ def test_script_reports(spark, tables):
            [(n, len(c["p"]), c["n"], c["j"], min(c["c"])) for n, c in counts.items()])
     _check(scripts.undocumented_tables_job(spark, tables),
            [(n, len(c["p"])) for n, c in counts.items() if n not in ids])
+    _check(scripts.orphan_scripts_job(spark, tables), orphans)
     _check(scripts.script_table_edges_job(spark, tables),
            [(f, t, w, "high" if w > 50 else "medium", f in ids) for (f, t), w in edges.items()])
     _check(scripts.scripts_reading_table_job(spark, tables), reading)
@@ -153,3 +170,19 @@ def test_script_reports(spark, tables):
            [(c, v, n, len(p)) for (c, v), (n, p) in rules.items()])
     _check(scripts.case_column_search_job(spark, tables), found)
     _check(scripts.script_complexity_job(spark, tables), complexity)
+
+
+def test_orphan_scripts_on_built_rows(spark):
+    # Made-up scripts and catalog: one script reads only unlisted tables, one reads a listed
+    # table, one reads nothing; an older version of the first path read a listed table.
+    rows = [
+        (1, "a.sql", 1, "select * from dw.dim_date"),
+        (2, "a.sql", 2, "select * from old.gone g join old.gone2 on 1=1, old.gone"),
+        (3, "b.sql", 1, "select * from dw.dim_date d join old.gone on 1=1"),
+        (4, "c.sql", 1, "delete from t"),
+    ]
+    files = spark.createDataFrame(rows, "script_id bigint, path string, version int, sql string")
+    files = files.withColumn("committed_at", F.current_timestamp())
+    nodes = spark.createDataFrame([("dw.dim_date",), (None,)], "id string")
+    got = scripts.orphan_scripts(files, nodes)
+    assert row_bag(spark_rows(got, got.columns)) == row_bag([("a.sql", 2, 3, 2)])
