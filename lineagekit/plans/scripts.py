@@ -213,6 +213,24 @@ def script_version_table_changes(scripts: DataFrame) -> DataFrame:
                     F.when(F.col("in_cur"), F.lit("added")).otherwise(F.lit("dropped")).alias("change")))
 
 
+def reference_drift_by_repo(scripts: DataFrame) -> DataFrame:
+    """Per repository and commit week, source tables added and dropped across versions.
+
+    Builds on `script_version_table_changes`: each change is dated by the commit
+    of the version that made it, and weeks start on Monday (UTC). Columns: repo,
+    week (DATE), n_added and n_dropped (changes), n_paths (paths that changed),
+    n_tables (distinct names that changed).
+    """
+    versions = scripts.select("path", "version", "repo", "committed_at").dropDuplicates(["path", "version"])
+    changes = script_version_table_changes(scripts).join(versions, ["path", "version"])
+    return (changes.withColumn("week", F.to_date(F.date_trunc("week", "committed_at")))
+            .groupBy("repo", "week").agg(
+                F.count(F.when(F.col("change") == "added", 1)).alias("n_added"),
+                F.count(F.when(F.col("change") == "dropped", 1)).alias("n_dropped"),
+                F.count_distinct("path").alias("n_paths"),
+                F.count_distinct("name").alias("n_tables")))
+
+
 def current_case_branches(scripts: DataFrame) -> DataFrame:
     current = current_scripts(scripts)
     prepared = _prepared(current, carry=("path",), unique=True)
@@ -345,6 +363,10 @@ def script_version_table_changes_job(spark: SparkSession, tables_dir: str) -> Da
     return script_version_table_changes(script_files(spark, tables_dir))
 
 
+def script_reference_drift_by_repo_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reference_drift_by_repo(script_files(spark, tables_dir))
+
+
 def distinct_case_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_case_rules(script_files(spark, tables_dir))
 

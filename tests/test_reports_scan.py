@@ -7,6 +7,7 @@ counts are taken with dictionaries and sets.
 
 import os
 from collections import defaultdict
+from datetime import timedelta
 
 import duckdb
 import pytest
@@ -186,3 +187,24 @@ def test_orphan_scripts_on_built_rows(spark):
     nodes = spark.createDataFrame([("dw.dim_date",), (None,)], "id string")
     got = scripts.orphan_scripts(files, nodes)
     assert row_bag(spark_rows(got, got.columns)) == row_bag([("a.sql", 2, 3, 2)])
+
+
+def test_reference_drift_by_repo(spark, tables):
+    versions = {}
+    for r in _rows(tables, "script_files"):
+        versions[(r["path"], r["version"])] = r
+    drift = defaultdict(lambda: {"a": 0, "d": 0, "p": set(), "t": set()})
+    for (path, v), r in versions.items():
+        before = versions.get((path, v - 1))
+        if v <= 1 or before is None:
+            continue
+        now, old = set(_names(r["sql"])), set(_names(before["sql"]))
+        day = r["committed_at"].date()
+        week = day - timedelta(days=day.weekday())
+        for name in now ^ old:
+            d = drift[(r["repo"], week)]
+            d["a" if name in now else "d"] += 1
+            d["p"].add(path)
+            d["t"].add(name)
+    _check(scripts.script_reference_drift_by_repo_job(spark, tables),
+           [(repo, week, d["a"], d["d"], len(d["p"]), len(d["t"])) for (repo, week), d in drift.items()])
