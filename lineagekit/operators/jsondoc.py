@@ -40,7 +40,10 @@ def key_lookup(docs: DataFrame, id_col: str, doc_col: str, key: str) -> DataFram
     are null, invalid or not a top-level object give null.
     """
     base = docs.select(F.col(id_col).alias("_id"), F.col(doc_col).alias("_doc"))
-    valid = base.filter(F.json_object_keys("_doc").isNotNull())
+    # Documents, not their token rows, are shuffled: after this every window,
+    # aggregate and join keyed by the id keeps the same partitioning.
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valid = base.filter(F.json_object_keys("_doc").isNotNull()).repartition(n, "_id")
     raw = valid.select("_id", F.posexplode(
         F.regexp_extract_all("_doc", F.lit(JSON_TOKEN_PATTERN), F.lit(0))).alias("pos", "raw"))
     w = Window.partitionBy("_id").orderBy("pos")

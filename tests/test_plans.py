@@ -43,3 +43,25 @@ def test_search_uses_no_nested_loop_join(spark, sf0001):
                       spark.read.parquet(f"{sf0001}/object_deps.parquet"))
     plan = plan_text(search.search(graph, "dim"))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def _ancestors(lines, i):
+    """Lines of the operators above line i in a printed plan tree."""
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+    out, level = [], depth(lines[i])
+    for line in reversed(lines[:i]):
+        if depth(line) < level:
+            out.append(line)
+            level = depth(line)
+    return out
+
+
+def test_json_lookup_shuffles_documents_not_tokens(spark, sf0001):
+    from lineagekit.operators.jsondoc import key_lookup
+    configs = spark.read.parquet(f"{sf0001}/job_configs.parquet")
+    lines = plan_text(key_lookup(configs, "config_id", "doc", "owner")).splitlines()
+    generates = [i for i, line in enumerate(lines) if "Generate" in line]
+    assert generates
+    for i in generates:
+        assert not any("Exchange hashpartitioning" in up for up in _ancestors(lines, i))
