@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from lineagekit.operators import sqltext as st
 from lineagekit.session import require_checkpoint_dir, work_path
+from lineagekit.sources import files
 from lineagekit.sources.tables import object_nodes, script_files
 
 SCRIPT_COLUMNS = ["script_id", "path", "repo", "version", "sql", "committed_at", "loaded_at"]
@@ -87,6 +88,26 @@ def comments(scripts: DataFrame) -> DataFrame:
     return _as_script(st.comments(st.prepare(scripts, "script_id", "sql")))
 
 
+CASE_REPORT_SCHEMA = "script_id bigint, ordinal int, `Name` string, `Case statement` string"
+
+
+def write_case_report(cases: DataFrame, path: str) -> DataFrame:
+    """Write CASE-derived columns as a headered CSV report; return it as read back.
+
+    One line per CASE column under the headers script_id, ordinal, Name and
+    Case statement, with no blank line; RFC 4180 quoting keeps commas, quotes
+    and line breaks inside names and statements, and a column without an alias
+    has an empty Name field (read back as null). The report is a folder of CSV
+    parts written by the executors, so it grows with the corpus.
+    """
+    report = cases.select("script_id", "ordinal", F.col("name").alias("Name"),
+                          F.col("statement").alias("Case statement"))
+    files.write_csv_table(report, path)
+    spark = cases.sparkSession
+    return (spark.read.options(**files.CSV_READ_OPTIONS, multiLine="true")
+            .schema(CASE_REPORT_SCHEMA).csv(path))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a fact table as Parquet and return it as read back."""
     df.write.mode("overwrite").parquet(path)
@@ -329,6 +350,12 @@ def source_table_report_job(spark: SparkSession, tables_dir: str, out_path: str
     return write_table(table_refs(script_files(spark, tables_dir)), out_path)
 
 
+def case_report_write_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the CASE-column report of every script file as CSV and read it back."""
+    out_path = out_path or work_path(spark, "case_report")
+    return write_case_report(case_columns(script_files(spark, tables_dir)), out_path)
+
+
 def business_rule_catalog_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write every branch of every outermost CASE of every script file as a table."""
     out_path = out_path or work_path(spark, "business_rule_catalog")

@@ -207,3 +207,18 @@ def test_column_lineage(spark):
         (4, "y", None, None, "y"),
         (5, None, "sales", "orders", "id"),
     ]
+
+
+def test_case_report_round_trip(spark, sf001, scratch):
+    files = spark.read.parquet(f"{sf001}/script_files.parquet")
+    # Made-up scripts whose aliases hold a comma, quotes and a line break, plus no alias.
+    odd = scripts_df(spark, {
+        900: 'select case when a then 1 end as "x, ""y""", case when b then 2 end from t',
+        901: "select case when c then 'it''s' end \"two\nlines\" from t"})
+    both = files.select("script_id", "sql").unionByName(odd)
+    want = sp.case_columns(both)
+    got = sp.write_case_report(want, f"{scratch}/report")
+    assert got.columns == ["script_id", "ordinal", "Name", "Case statement"]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    names = {r.script_id: r.Name for r in got.filter("script_id in (900, 901) and ordinal = 1").collect()}
+    assert names == {900: 'x, "y"', 901: "two\nlines"}
