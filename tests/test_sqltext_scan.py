@@ -53,3 +53,23 @@ def test_scanner_on_made_up_edge_cases():
     assert sqlscan.comments(text) == ["-- tail from q"]
     assert sqlscan.case_branches("CASE x WHEN 1 THEN 'a' ELSE CASE WHEN y THEN 2 END") == [
         (1, 1, "x", "1", "'a'"), (1, 2, "x", None, "CASE WHEN y THEN 2 END")]
+
+
+def test_pathological_scripts_match_scanner(spark):
+    # Made-up malformed scripts: deep nesting, a long unclosed comment and literal,
+    # thousands of CASEs without END, stray keywords and a long JOIN chain.
+    texts = {
+        1: "select " + "(" * 2000 + "select a from t" + ")" * 2000 + " x from u",
+        2: "select a from t /*" + " from z join y" * 5000,
+        3: "select '" + "it''s " * 5000,
+        4: "select " + ", ".join(f"case when c{i} then {i}" for i in range(2000)) + " from t",
+        5: ")))) from from join join , , ; ; select select (((",
+        6: "select a from t " + "join u on 1=1 " * 2000,
+    }
+    df = spark.createDataFrame(list(texts.items()), "script_id bigint, sql string")
+    for name, (spark_fn, scan_fn, order, cols) in EXTRACTORS.items():
+        got = {}
+        for r in spark_fn(df).select("script_id", *order, *cols).orderBy("script_id", *order).collect():
+            got.setdefault(r[0], []).append(tuple(r[1 + len(order):]))
+        for sid, text in texts.items():
+            assert got.get(sid, []) == [tuple(x) for x in scan_fn(text)], (name, sid)
