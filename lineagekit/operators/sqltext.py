@@ -125,7 +125,8 @@ def _code_base(prepared: DataFrame) -> DataFrame:
         F.sum("len").over(w1).cast("int").alias("end"), F.sum(delta).over(w1).alias("cum"),
         F.lag("nb", 1).over(w).alias("p1"), F.lag("up", 1).over(w).alias("p1u"),
         F.lag("kind", 1).over(w).alias("p1k"),
-        F.lag("up", 2).over(w).alias("p2"), F.lag("up", 3).over(w).alias("p3"),
+        F.lag("up", 2).over(w).alias("p2"), F.lag("nb", 2).over(w).alias("p2w"),
+        F.lag("up", 3).over(w).alias("p3"),
         *[F.lead("nb", i).over(w).alias(f"n{i}") for i in range(1, 5)],
         *[F.lead("kind", i).over(w).alias(f"n{i}k") for i in range(1, 5)],
         F.lead("tlen", 1, 0).over(w).alias("_next_len"),
@@ -148,7 +149,7 @@ def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
       up            upper-cased word (other tokens as they are)
       nb            the token as a neighbour sees it (quoted text becomes its kind)
       p1, p1u, p1k  previous token as written, upper-cased, and its kind
-      p2, p3        the two tokens before it, upper-cased
+      p2, p3        the two tokens before it, upper-cased (p2w: p2 as written)
       is_last       the last code token of the document
       n1..n4, n1k..n4k  following tokens and their kinds
       lvl           paren level of the scope the token sits in (a `(` or `)`
@@ -292,8 +293,9 @@ def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
 
     References that name a CTE of the same document (unqualified, compared
     ignoring letter case) are dropped; the tables read inside CTE bodies stay,
-    tagged with `via_cte`, the innermost CTE whose body holds them (null when
-    the main statement reads the table directly). CTE bodies are found as the
+    tagged with `via_cte`, the name as written of the innermost CTE whose body
+    holds them (null when the main statement reads the table directly). CTE
+    bodies are found as the
     parentheses after `WITH name AS` or `, name AS`; they nest like intervals,
     so a running count of body opens and closes gives each reference its
     innermost body, as for select items.
@@ -305,10 +307,10 @@ def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     refs = _refs(prepared, t)
     body_open = ((F.col("tok") == "(") & (F.col("p1u") == "AS")
                  & F.col("p3").isin("WITH", ",", "RECURSIVE"))
-    opens = t.filter(body_open).select(DOC, "pos", F.col("p2").alias("cte"))
+    opens = t.filter(body_open).select(DOC, "pos", unquote(F.col("p2w")).alias("cte"))
     closes = (t.filter((F.col("tok") == ")") & F.col("open_pos").isNotNull())
               .join(opens.select(DOC, F.col("pos").alias("open_pos")), [DOC, "open_pos"], "left_semi"))
-    names = opens.select(DOC, "cte").distinct()
+    names = opens.select(DOC, F.upper("cte").alias("cte")).distinct()
     ev = (opens.select(DOC, "pos", F.lit(1).alias("d"), "cte", F.lit(None).cast("long").alias("ref"))
           .unionByName(closes.select(DOC, "pos", F.lit(-1).alias("d"), F.lit(None).cast("string").alias("cte"),
                                      F.lit(None).cast("long").alias("ref")))

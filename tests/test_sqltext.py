@@ -187,8 +187,8 @@ def test_cte_resolved_refs(spark):
            "SELECT * FROM b JOIN t4 ON 1=1 JOIN A ON 1=1 LEFT JOIN x.a ON 1=1")
     df = sp.cte_resolved_refs(scripts_df(spark, {1: sql}))
     got = sorted((r.ordinal, r.schema_name, r.table_name, r.via_cte, r.clause) for r in df.collect())
-    assert got == [(1, None, "t1", "A", "FROM"), (2, "s", "t3", "B", "FROM"),
-                   (3, None, "t2", "A", "JOIN"), (4, None, "t4", None, "JOIN"),
+    assert got == [(1, None, "t1", "a", "FROM"), (2, "s", "t3", "b", "FROM"),
+                   (3, None, "t2", "a", "JOIN"), (4, None, "t4", None, "JOIN"),
                    (5, "x", "a", None, "JOIN")]
 
 
