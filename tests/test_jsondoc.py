@@ -6,6 +6,7 @@ import os
 import pytest
 
 from lineagekit.operators.jsondoc import key_lookup
+from lineagekit.plans import configs as config_jobs
 
 
 def walk_lookup(doc, key):
@@ -84,3 +85,20 @@ def test_job_configs(spark, data_dir, scale):
     assert len(got) == len(rows)
     for r in rows:
         assert same(got[r.config_id], walk_lookup(r.doc, "owner")), r.config_id
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_config_owner_by_job(spark, data_dir, scale):
+    tables = os.path.join(data_dir, scale)
+    latest = {}
+    for r in spark.read.parquet(os.path.join(tables, "job_configs.parquet")).collect():
+        if r.job_name is None:
+            continue
+        key = (r.updated_at, r.config_id)
+        if r.job_name not in latest or key > latest[r.job_name][0]:
+            latest[r.job_name] = (key, r)
+    got = {r.job_name: (r.config_id, r.owner) for r in config_jobs.config_owners_job(spark, tables).collect()}
+    assert set(got) == set(latest)
+    for name, (_, r) in latest.items():
+        assert got[name][0] == r.config_id
+        assert same(got[name][1], walk_lookup(r.doc, "owner")), name
