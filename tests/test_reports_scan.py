@@ -208,3 +208,11 @@ def test_reference_drift_by_repo(spark, tables):
             d["t"].add(name)
     _check(scripts.script_reference_drift_by_repo_job(spark, tables),
            [(repo, week, d["a"], d["d"], len(d["p"]), len(d["t"])) for (repo, week), d in drift.items()])
+
+
+def test_approx_popularity_is_within_five_percent(spark, tables):
+    exact = {r.name: r.n_queries for r in querylog.table_usage_from_log_job(spark, tables).collect()}
+    approx = {r.name: r.approx_queries
+              for r in querylog.approx_table_popularity_job(spark, tables).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[n] - exact[n]) <= 0.05 * exact[n] for n in exact)
