@@ -216,3 +216,15 @@ def test_approx_popularity_is_within_five_percent(spark, tables):
               for r in querylog.approx_table_popularity_job(spark, tables).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[n] - exact[n]) <= 0.05 * exact[n] for n in exact)
+
+
+def test_log_extractors(spark, tables):
+    cases, branches, notes = [], [], []
+    for r in _runs(tables):
+        cases += [(r["query_id"], i, *c) for i, c in enumerate(sqlscan.case_columns(r["sql"]), start=1)]
+        branches += [(r["query_id"], *b) for b in sqlscan.case_branches(r["sql"])]
+        notes += [(r["query_id"], r["run_by"], i, c)
+                  for i, c in enumerate(sqlscan.comments(r["sql"]), start=1)]
+    _check(querylog.query_log_case_columns_job(spark, tables), cases)
+    _check(querylog.query_log_case_branches_job(spark, tables), branches)
+    _check(querylog.query_log_comments_job(spark, tables), notes)
