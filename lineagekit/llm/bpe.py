@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from lineagekit.llm.pieces import BLANK, PieceEncoder, in_blocks
 
@@ -130,8 +130,8 @@ def _encoder(path: str) -> tuple[BytePairs, PieceEncoder]:
     return pairs, PieceEncoder(pairs.encode_runs)
 
 
-def _with_column(df: DataFrame, name: str, kind: str) -> StructType:
-    return StructType([f for f in df.schema if f.name != name]).add(name, kind)
+def _with_column(df: DataFrame, name: str, kind: DataType) -> StructType:
+    return StructType([*(f for f in df.schema if f.name != name), StructField(name, kind)])
 
 
 def encode(df: DataFrame, vocabulary_path: str, text: str = "text", to: str = "ids") -> DataFrame:
@@ -152,7 +152,7 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", to: str = "i
                 at += len(block)
                 yield _replaced(part, to, column)
 
-    return df.mapInArrow(run, _with_column(df, to, "array<int>"))
+    return df.mapInArrow(run, _with_column(df, to, ArrayType(IntegerType())))
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
@@ -164,7 +164,7 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", to: str = "dec
             texts = [pairs.decode(np.asarray(x.values if x.is_valid else [], np.int64)) for x in column]
             yield _replaced(batch, to, pa.array(texts, pa.string()))
 
-    return df.mapInArrow(run, _with_column(df, to, "string"))
+    return df.mapInArrow(run, _with_column(df, to, StringType()))
 
 
 def _replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:

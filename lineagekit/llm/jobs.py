@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineagekit.llm import bpe, chats, exact, html, minhash, packing, toxicity, urls
+from lineagekit.llm import bpe, chats, exact, html, minhash, packing, suffixes, toxicity, urls, vectors
 from lineagekit.sources.tables import read_table
 
 # Parts of the web that the team has judged by hand.
@@ -75,3 +75,14 @@ def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier in the corpus are removed."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffixes.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and its group."""
+    return vectors.similar_vectors(read_table(spark, tables_dir, "embeddings"))

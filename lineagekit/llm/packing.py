@@ -62,7 +62,10 @@ def word_encoder(path: str) -> PieceEncoder:
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         whole = [k for k, w in enumerate(words) if any(s in w for s in special)]
-        parts = [PARTS.findall(normalize(w)) for w in words]
+        plain_words = normalize(" ".join(words)).split(" ")
+        if len(plain_words) != len(words):  # other white space inside words
+            plain_words = map(normalize, words)
+        parts = [[w] if w.isalpha() else PARTS.findall(w) for w in plain_words]
         if not whole:
             return part_ids.flat_ids(parts)
         ids = part_ids(parts)
