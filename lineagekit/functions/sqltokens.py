@@ -54,6 +54,9 @@ CLAUSE_WORDS = (
     "INTO", "RETURNING",
 )
 
+# Keywords that can begin a statement or query after AS.
+STATEMENT_STARTS = ("SELECT", "WITH", "FROM", "INSERT", "UPDATE", "DELETE", "MERGE", "VALUES")
+
 # Words that can follow a table name or a subquery but are never its alias.
 NOT_ALIAS = CLAUSE_WORDS + (
     "ON", "USING", "JOIN", "INNER", "LEFT", "RIGHT", "FULL", "CROSS", "OUTER", "NATURAL",

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+STRICT_TOKEN = (r'(?s)\A(?:"[^"\\\x00-\x1F]*+(?:\\["\\/bfnrtu][^"\\\x00-\x1F]*+)*+"|[{}\[\]:,]'
+                r'|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null|)\z')
 JSON_TOKEN_PATTERN = (
     r"(?s)\s*+(?:"
     r"\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\"?"   # string, escapes inside
@@ -65,7 +67,8 @@ def key_lookup(docs: DataFrame, id_col: str, doc_col: str, key: str) -> DataFram
     # Anything after the root object closes makes the document invalid.
     t = t.withColumn("after_root", F.max((F.col("depth") == 0).cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, -1)))
-    trailing = t.filter(F.col("after_root") == 1).select("_id").distinct()
+    # So does a token that strict JSON lacks, such as a single-quoted or multi-line string.
+    trailing = t.filter((F.col("after_root") == 1) | ~c.rlike(STRICT_TOKEN)).select("_id").distinct()
     # A key is a string followed by a colon, at array depth 0.
     is_key = (F.substring(c, 1, 1) == '"') & (F.col("t1") == ":") & (F.col("arr") == 0)
     hits = t.filter(is_key).filter(json_string_value(c) == F.lit(key))

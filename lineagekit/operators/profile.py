@@ -58,32 +58,21 @@ def _text_columns(df: DataFrame, blacklist) -> list[str]:
             if isinstance(f.dataType, StringType) and f.name not in blacklist]
 
 
-def low_cardinality(df: DataFrame, entity: str, blacklist, limit: int = CATEGORY_LIMIT,
-                    screen_factor: int = 4) -> DataFrame:
+def low_cardinality(df: DataFrame, entity: str, blacklist, limit: int = CATEGORY_LIMIT) -> DataFrame:
     """Text columns with at most `limit` distinct non-null values, counted exactly.
 
-    A first pass computes HyperLogLog estimates for every candidate column; a
-    column whose estimate is far above the limit (more than `screen_factor`
-    times it) cannot be within it. Only the remaining, low-cardinality columns
-    get an exact distinct count, so a high-cardinality column never has all of
-    its values shuffled.
+    Every value becomes a row with its column's name; equal rows merge before they are shuffled, so a
+    column sends each of its values once per task.
     """
     spark: SparkSession = df.sparkSession
-    schema = "entity string, feature string, n_distinct bigint"
     cols = _text_columns(df, blacklist)
     if not cols:
-        return spark.createDataFrame([], schema)
-    estimates = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), 0.01).alias(f"e{i}")
-                         for i, c in enumerate(cols)]).first()
-    keep = [c for i, c in enumerate(cols) if estimates[f"e{i}"] <= limit * screen_factor]
-    if not keep:
-        return spark.createDataFrame([], schema)
-    exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(keep)])
-    stacked = [F.struct(F.lit(entity).alias("entity"), F.lit(c).alias("feature"),
-                        F.col(f"n{i}").cast("bigint").alias("n_distinct"))
-               for i, c in enumerate(keep)]
-    return (exact.select(F.explode(F.array(*stacked)).alias("r")).select("r.*")
-            .filter(F.col("n_distinct") <= limit))
+        return spark.createDataFrame([], "entity string, feature string, n_distinct bigint")
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").alias("value")) for c in cols])).alias("r")).select("r.*")
+    # A column of nulls only has no distinct value and still counts.
+    counts = cells.distinct().groupBy("feature").agg(F.count("value").alias("n_distinct"))
+    return counts.filter(F.col("n_distinct") <= limit).select(F.lit(entity).alias("entity"), "feature", "n_distinct")
 
 
 def categorical_profile(graph: Graph, limit: int = CATEGORY_LIMIT) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lineagekit.functions.sqltokens import (
-    CLAUSE_WORDS, CODE_TOKEN_PATTERN, JOIN_TYPES, TOKEN_PATTERN, collapse, is_name, span, token_kind,
+    CLAUSE_WORDS, CODE_TOKEN_PATTERN, JOIN_TYPES, STATEMENT_STARTS, TOKEN_PATTERN, collapse, is_name, span, token_kind,
     unquote,
 )
 
@@ -127,8 +127,8 @@ def _code_base(prepared: DataFrame) -> DataFrame:
         F.lag("kind", 1).over(w).alias("p1k"),
         F.lag("up", 2).over(w).alias("p2"), F.lag("nb", 2).over(w).alias("p2w"),
         F.lag("up", 3).over(w).alias("p3"),
-        *[F.lead("nb", i).over(w).alias(f"n{i}") for i in range(1, 5)],
-        *[F.lead("kind", i).over(w).alias(f"n{i}k") for i in range(1, 5)],
+        *[F.lead("nb", i).over(w).alias(f"n{i}") for i in range(1, 7)],
+        *[F.lead("kind", i).over(w).alias(f"n{i}k") for i in range(1, 7)],
         F.lead("tlen", 1, 0).over(w).alias("_next_len"),
     )
     return (t.filter(F.col("tlen") > 0)
@@ -151,7 +151,7 @@ def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
       p1, p1u, p1k  previous token as written, upper-cased, and its kind
       p2, p3        the two tokens before it, upper-cased (p2w: p2 as written)
       is_last       the last code token of the document
-      n1..n4, n1k..n4k  following tokens and their kinds
+      n1..n6, n1k..n6k  following tokens and their kinds
       lvl           paren level of the scope the token sits in (a `(` or `)`
                     counts as inside the scope it opens or closes)
       top_semi      a `;` outside any parenthesis: a statement boundary
@@ -167,8 +167,14 @@ def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
     """
     t = _code_base(prepared)
     kind, tok = F.col("kind"), F.col("tok")
-    is_clause = F.col("up").isin(*CLAUSE_WORDS) & (kind == "word") & ~(
-        (F.col("up") == "FROM") & (F.col("p1u") == "DISTINCT") & F.col("p2").isin("IS", "NOT"))
+    up, before = F.col("up"), F.coalesce(F.col("p1u"), F.lit(""))
+    # A keyword is an ordinary name beside a dot or after AS (which a statement may follow, though),
+    # and `WITH (` after a table name opens hints.
+    named = (before == ".") | ((F.col("n1") == ".") & F.col("n2k").isin("word", "qid")) | (
+        (before == "AS") & ~up.isin(*STATEMENT_STARTS))
+    is_clause = up.isin(*CLAUSE_WORDS) & (kind == "word") & ~F.coalesce(named, F.lit(False)) & ~(
+        (up == "WITH") & F.coalesce(F.col("n1") == "(", F.lit(False))) & ~(
+        (up == "FROM") & (before == "DISTINCT") & F.coalesce(F.col("p2").isin("IS", "NOT"), F.lit(False)))
     t = (t.withColumn("lvl", F.when(tok == ")", F.col("cum") + 1).otherwise(F.col("cum")))
          .withColumn("top_semi", (tok == ";") & (F.col("cum") <= 0))
          .withColumn("is_clause", is_clause)
@@ -179,7 +185,7 @@ def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
     w2 = Window.partitionBy(DOC, "lvl").orderBy("pos").rowsBetween(*_ROWS_SO_FAR)
     opener = tok == "("
     reset = opener | F.col("top_semi")
-    is_select = (F.col("up") == "SELECT") & (kind == "word")
+    is_select = (F.col("up") == "SELECT") & F.col("is_clause")
     t = t.select(
         "*",
         F.last(F.when(opener, F.col("pos")), ignorenulls=True).over(w2).alias("open_pos"),
@@ -203,7 +209,8 @@ def _alias(k1: str, k2: str) -> F.Column:
     """Alias from the two tokens after a name: `AS x` or a bare non-keyword `x`."""
     n1, n1k, n2, n2k = F.col(k1), F.col(k1 + "k"), F.col(k2), F.col(k2 + "k")
     up1 = F.upper(n1)
-    return (F.when((up1 == "AS") & (n1k == "word") & is_name(n2k, F.upper(n2)), unquote(n2))
+    after_as = n2k.isin("word", "qid") & ~F.upper(n2).isin(*STATEMENT_STARTS)
+    return (F.when((up1 == "AS") & (n1k == "word") & after_as, unquote(n2))
             .when(is_name(n1k, up1), unquote(n1)))
 
 
@@ -221,6 +228,10 @@ def _ref_candidate() -> F.Column:
     return F.col("kind").isin("word", "qid") & F.col("p1u").isin("FROM", "JOIN", ",")
 
 
+# Words that stand for values, not columns.
+VALUE_WORDS = ("TRUE", "FALSE", "CURRENT_DATE", "CURRENT_TIMESTAMP", "CURRENT_USER", "INTERVAL", "DATE",
+               "TIMESTAMP", "TOP", "ROWS", "RANGE", "ESCAPE")
+
 _CASE_WORDS = ("CASE", "WHEN", "THEN", "ELSE", "END")
 
 
@@ -251,6 +262,8 @@ def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     t = _with_subquery_depth(t.filter(F.col("is_ref") | F.col("tok").isin("(", ")")))
     r = t.filter("is_ref")
     qualified = (F.col("n1") == ".") & F.col("n2k").isin("word", "qid")
+    # database.schema.table: the last two parts count.
+    three = qualified & (F.col("n3") == ".") & F.col("n4k").isin("word", "qid")
     join_type = (F.when(F.col("p2") == "OUTER",
                         F.when(F.col("p3").isin("LEFT", "RIGHT", "FULL"), F.col("p3")))
                  .when(F.col("p2").isin(*JOIN_TYPES), F.col("p2"))
@@ -259,9 +272,11 @@ def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
         DOC, "pos",
         F.when(after_join, F.lit("JOIN")).otherwise(F.lit("FROM")).alias("clause"),
         F.when(after_join, join_type).alias("join_type"),
-        F.when(qualified, unquote(F.col("tok"))).alias("schema_name"),
-        F.when(qualified, unquote(F.col("n2"))).otherwise(unquote(F.col("tok"))).alias("table_name"),
-        F.when(qualified, _alias("n3", "n4")).otherwise(_alias("n1", "n2")).alias("alias"),
+        F.when(three, unquote(F.col("n2"))).when(qualified, unquote(F.col("tok"))).alias("schema_name"),
+        F.when(three, unquote(F.col("n4"))).when(qualified, unquote(F.col("n2")))
+        .otherwise(unquote(F.col("tok"))).alias("table_name"),
+        F.when(three, _alias("n5", "n6")).when(qualified, _alias("n3", "n4"))
+        .otherwise(_alias("n1", "n2")).alias("alias"),
         F.col("sq").cast("int").alias("depth"),
         "sel_pos",
     )
@@ -291,12 +306,13 @@ def _numbered(r: DataFrame) -> DataFrame:
 def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     """Source tables with CTE names resolved to the tables their bodies read.
 
-    References that name a CTE of the same document (unqualified, compared
-    ignoring letter case) are dropped; the tables read inside CTE bodies stay,
+    References that name a CTE of the same statement (unqualified, compared
+    ignoring letter case) are dropped, except inside the body of a CTE that is not
+    recursive and has the name of the real table it reads; the tables read inside CTE bodies stay,
     tagged with `via_cte`, the name as written of the innermost CTE whose body
     holds them (null when the main statement reads the table directly). CTE
     bodies are found as the
-    parentheses after `WITH name AS` or `, name AS`; they nest like intervals,
+    parentheses after `WITH name AS` or `, name AS`, with or without a column list; they nest like intervals,
     so a running count of body opens and closes gives each reference its
     innermost body, as for select items.
 
@@ -304,13 +320,23 @@ def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     join_type, schema_name, table_name, alias, depth, via_cte.
     """
     t = code_tokens(prepared, keep=_ref_candidate())
+    t = t.withColumn("statement", F.sum(F.col("top_semi").cast("int")).over(
+        Window.partitionBy(DOC).orderBy("pos").rowsBetween(*_ROWS_SO_FAR)))
     refs = _refs(prepared, t)
     body_open = ((F.col("tok") == "(") & (F.col("p1u") == "AS")
                  & F.col("p3").isin("WITH", ",", "RECURSIVE"))
-    opens = t.filter(body_open).select(DOC, "pos", unquote(F.col("p2w")).alias("cte"))
+    opens = t.filter(body_open).select(DOC, "pos", unquote(F.col("p2w")).alias("cte"), "statement",
+                                       (F.col("p3") == "RECURSIVE").alias("recursive"))
+    # WITH name (columns) AS (: the body opens two tokens after the list closes.
+    lists = t.filter((F.col("tok") == "(") & F.col("p1k").isin("word", "qid") & F.col("p2").isin("WITH", ",", "RECURSIVE"))
+    lists = lists.select(DOC, F.col("pos").alias("open_pos"), unquote(F.col("p1")).alias("cte"),
+                         (F.col("p2") == "RECURSIVE").alias("recursive"))
+    listed = t.filter((F.col("tok") == ")") & (F.upper("n1") == "AS") & (F.col("n2") == "("))
+    opens = opens.unionByName(listed.select(DOC, "open_pos", "pos", "statement").join(lists, [DOC, "open_pos"])
+                              .select(DOC, (F.col("pos") + 2).alias("pos"), "cte", "statement", "recursive"))
     closes = (t.filter((F.col("tok") == ")") & F.col("open_pos").isNotNull())
               .join(opens.select(DOC, F.col("pos").alias("open_pos")), [DOC, "open_pos"], "left_semi"))
-    names = opens.select(DOC, F.upper("cte").alias("cte")).distinct()
+    names = opens.groupBy(DOC, "statement", F.upper("cte").alias("cte")).agg(F.max("recursive").alias("recursive"))
     ev = (opens.select(DOC, "pos", F.lit(1).alias("d"), "cte", F.lit(None).cast("long").alias("ref"))
           .unionByName(closes.select(DOC, "pos", F.lit(-1).alias("d"), F.lit(None).cast("string").alias("cte"),
                                      F.lit(None).cast("long").alias("ref")))
@@ -321,9 +347,10 @@ def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     ev = ev.withColumn("via_cte", F.last("cte", ignorenulls=True).over(
         Window.partitionBy(DOC, "depth").orderBy("pos", F.col("d").desc()).rowsBetween(*_ROWS_SO_FAR)))
     via = ev.filter(F.col("ref").isNotNull()).select(DOC, F.col("pos"), F.when(F.col("depth") > 0, F.col("via_cte")).alias("via_cte"))
-    kept = (refs.join(names, (refs[DOC] == names[DOC]) & refs["schema_name"].isNull()
-                      & (F.upper(refs["table_name"]) == names["cte"]), "left_anti"))
-    kept = kept.join(via, [DOC, "pos"], "left")
+    placed = refs.join(via, [DOC, "pos"], "left").join(t.select(DOC, "pos", "statement"), [DOC, "pos"])
+    own = ~names["recursive"] & F.coalesce(F.upper("via_cte") == names["cte"], F.lit(False))
+    kept = placed.join(names, (placed[DOC] == names[DOC]) & (placed["statement"] == names["statement"])
+                       & placed["schema_name"].isNull() & (F.upper(placed["table_name"]) == names["cte"]) & ~own, "left_anti")
     w = Window.partitionBy(DOC).orderBy(F.col("clause") == "JOIN", "pos")
     return kept.select(DOC, F.row_number().over(w).cast("int").alias("ordinal"), "clause",
                        "join_type", "schema_name", "table_name", "alias", "depth", "via_cte")
@@ -415,7 +442,7 @@ def _item_alias(o) -> F.Column:
     tail_is_name = is_name(l1k, F.upper(l1))
     bare = l2.isin(")", "END", "lit", "num") | (
         ~l2.isin(*_NOT_EXPRESSION_END) & l2.rlike(r'^[\p{L}\p{M}_$#@"`]'))
-    return F.when(tail_is_name & ((l2 == "AS") | bare), unquote(l1))
+    return F.when((l2 == "AS") & l1k.isin("word", "qid"), unquote(l1)).when(tail_is_name & bare, unquote(l1))
 
 
 def case_columns(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
@@ -440,37 +467,51 @@ def case_columns(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
 
 
 def column_lineage(prepared: DataFrame) -> DataFrame:
-    """Output columns of every select list mapped to the qualified source columns they use.
+    """Output columns of every select list mapped to the source columns they use.
 
     A source column is a `qualifier.column` reference inside a select item; the
     qualifier is resolved to a table of the same select's FROM clause by its
-    alias, or by its table name when the table has no alias. One row per
+    alias, or by its table name when the table has no alias. A column without a
+    qualifier belongs to the table if the FROM clause has only one. One row per
     (item, qualifier, column): doc, sel_pos (the SELECT the list belongs to),
     ordinal (item position in the list, from 1), output_name (the alias, or the
     column of a plain `q.col` item), source_schema, source_table (null when the
-    qualifier names no table of that FROM clause), source_column. Unqualified
-    column names are not mapped, since only a schema could resolve them.
+    qualifier names no table of that FROM clause), source_column. Columns without a
+    qualifier are left out where several tables could hold them.
     """
     qualified = (F.col("kind").isin("word", "qid") & (F.col("n1") == ".")
                  & F.col("n2k").isin("word", "qid") & ~F.coalesce(F.col("n3") == ".", F.lit(False))
                  & ~F.coalesce(F.col("p1u") == ".", F.lit(False)))
-    t = code_tokens(prepared, keep=qualified | _ref_candidate())
-    t = t.withColumn("_q", unquote(F.col("tok"))).withColumn("_c", unquote(F.col("n2")))
-    points = _owned_points(t, qualified, payload=("_q", "_c"))
+    follows = F.upper(F.coalesce("n1", F.lit("")))
+    bare = (is_name(F.col("kind"), F.col("up")) & ~F.coalesce(F.col("p1u").isin(".", "AS"), F.lit(False))
+            & ~follows.isin(".", "(") & ~F.col("up").isin(*VALUE_WORDS))
+    t = code_tokens(prepared, keep=qualified | bare | _ref_candidate())
+    t = (t.withColumn("_q", F.when(qualified, unquote(F.col("tok"))))
+         .withColumn("_c", F.when(qualified, unquote(F.col("n2"))).otherwise(unquote(F.col("tok"))))
+         .withColumn("_after", F.coalesce("p1u", F.lit("")))
+         .withColumn("_ends", (follows.isin("", ",", ")", ";") | follows.isin(*CLAUSE_WORDS)).cast("string")))
+    points = _owned_points(t, qualified | (bare & (F.col("marker") == "SELECT")), payload=("_q", "_c", "_after", "_ends"))
     o = F.col("o")
+    # The last name of an item of several tokens is its alias, not a column.
+    is_alias = F.col("_q").isNull() & (F.col("_ends") == "true") & (_item_alias(o) == F.col("_c"))
+    points = points.filter(~F.coalesce(is_alias, F.lit(False)))
+    alone = F.col("_q").isNull() & F.col("_after").isin("SELECT", ",", "DISTINCT", "ALL") & (F.col("_ends") == "true")
     plain = (o["l2"] == ".") & is_name(o["l1k"], F.upper(o["l1"]))
     cols = points.select(
         DOC, o["sel_pos"].alias("sel_pos"), o["i_id"].alias("i_id"), o["i_start"].alias("i_start"),
-        F.coalesce(_item_alias(o), F.when(plain, unquote(o["l1"]))).alias("output_name"),
+        F.coalesce(_item_alias(o), F.when(plain, unquote(o["l1"])), F.when(alone, F.col("_c"))).alias("output_name"),
         F.upper("_q").alias("qual"), F.col("_c").alias("source_column")).distinct()
     refs = _refs(prepared, t).select(
         DOC, "sel_pos", F.upper(F.coalesce("alias", "table_name")).alias("qual"),
         F.col("schema_name").alias("source_schema"), F.col("table_name").alias("source_table"))
     refs = refs.dropDuplicates([DOC, "sel_pos", "qual"])
-    w = Window.partitionBy(DOC, "sel_pos").orderBy("i_start")
-    items = cols.select(DOC, "sel_pos", "i_id", "i_start").distinct().withColumn(
-        "ordinal", F.row_number().over(w).cast("int"))
-    return (cols.join(refs, [DOC, "sel_pos", "qual"], "left").join(items, [DOC, "sel_pos", "i_id", "i_start"])
+    single = refs.groupBy(DOC, "sel_pos").agg(
+        F.count("*").alias("_n"), F.first("source_schema").alias("source_schema"),
+        F.first("source_table").alias("source_table")).filter("_n = 1").drop("_n")
+    mapped = (cols.filter("qual is not null").join(refs, [DOC, "sel_pos", "qual"], "left")
+              .unionByName(cols.filter("qual is null").join(single, [DOC, "sel_pos"])))
+    items = t.select(DOC, F.col("pos").alias("i_id"), (F.col("item_no") + 1).cast("int").alias("ordinal"))
+    return (mapped.join(items, [DOC, "i_id"])
             .select(DOC, "sel_pos", "ordinal", "output_name", "source_schema", "source_table",
                     "source_column"))
 

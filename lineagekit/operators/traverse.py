@@ -14,10 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A frontier at most this many rows is broadcast into the edge join; a larger
-# one is joined by shuffle. The count is taken anyway to decide whether to stop.
-BROADCAST_FRONTIER_ROWS = 1_000_000
-
 
 def edge_pairs(edges: DataFrame, src: str = "from", dst: str = "to", undirected: bool = False) -> DataFrame:
     """Distinct (src, dst) pairs with both ends set; parallel edges collapse to one."""
@@ -45,8 +41,7 @@ def reachable(pairs: DataFrame, seeds: DataFrame, max_hops: int | None = None) -
     while n_frontier > 0 and (max_hops is None or hop < max_hops):
         hop += 1
         reached = _union(rounds).select("node")
-        front = F.broadcast(frontier) if n_frontier <= BROADCAST_FRONTIER_ROWS else frontier
-        step = (pairs.join(front.withColumnRenamed("node", "src"), "src")
+        step = (pairs.join(frontier.withColumnRenamed("node", "src"), "src")
                 .select(F.col("dst").alias("node")).distinct()
                 .join(reached, "node", "left_anti"))
         new = step.withColumn("hops", F.lit(hop)).checkpoint()

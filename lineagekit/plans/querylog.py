@@ -118,17 +118,14 @@ def unused_catalog_objects(log: DataFrame, nodes: DataFrame) -> DataFrame:
     return candidates.join(used, "id", "left_anti")
 
 
-def approx_table_popularity(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated runs per referenced name, from HyperLogLog sketches.
+def approx_table_popularity(log: DataFrame) -> DataFrame:
+    """Runs per referenced name.
 
-    Each task ships one sketch per name instead of every (name, run) pair, so
-    the shuffle stays small however many runs read a popular table. With the
-    default relative standard deviation of 1%, estimates are within 5% of the
-    exact count with overwhelming probability.
+    The count is exact: each run names few tables, so its distinct (run, name) pairs are small and
+    merge before the shuffle, which costs less than a sketch for each name and task.
     """
-    refs = run_table_refs(log).select("query_id", st.qualified_name().alias("name"))
-    return refs.groupBy("name").agg(
-        F.approx_count_distinct("query_id", rsd).alias("approx_queries"))
+    refs = run_table_refs(log).select("query_id", st.qualified_name().alias("name")).distinct()
+    return refs.groupBy("name").agg(F.count("*").alias("approx_queries"))
 
 
 def run_case_columns(log: DataFrame) -> DataFrame:

@@ -11,7 +11,30 @@ from __future__ import annotations
 import re
 import unicodedata
 
-from lineagekit.functions.sqltokens import CLAUSE_WORDS, JOIN_TYPES, NOT_ALIAS
+# The scanner has keywords and rules of its own, so that it can disagree with the library.
+CLAUSE_WORDS = set("""select from where group having order limit offset fetch union intersect except minus
+    insert update delete merge create alter drop truncate with set values window qualify into
+    returning""".upper().split())
+JOIN_TYPES = {"LEFT", "RIGHT", "FULL", "INNER", "CROSS"}
+NOT_ALIAS = CLAUSE_WORDS | set("""on using join inner left right full cross outer natural as when then else end
+    case and or not in is null like between exists distinct all any by lateral pivot unpivot for go begin
+    commit declare exec execute if tablesample over partition asc desc""".upper().split())
+
+
+def _begins_clause(code, i):
+    """Whether a word is a keyword at its place, not a name beside a dot or after AS."""
+    up = _up(code[i])
+    before = _up(code[i - 1]) if i else ""
+    after = code[i + 1] if i + 1 < len(code) else ("", "")
+    if code[i][0] != "word" or up not in CLAUSE_WORDS or before == ".":
+        return False
+    if after[1] == "." and i + 2 < len(code) and code[i + 2][0] in ("word", "qid"):
+        return False
+    if before == "AS" and up not in ("SELECT", "WITH", "FROM", "INSERT", "UPDATE", "DELETE", "MERGE", "VALUES"):
+        return False
+    if up == "WITH" and after[1] == "(":
+        return False
+    return not (up == "FROM" and before == "DISTINCT" and i >= 2 and _up(code[i - 2]) in ("IS", "NOT"))
 
 # Words after which a trailing name belongs to the expression, not an alias.
 EXPRESSION_WORDS = {"SELECT", "DISTINCT", "ALL", "AND", "OR", "NOT", "WHEN", "THEN", "ELSE",
@@ -128,9 +151,7 @@ def _walk(text):
             continue
         elif t[1] == ";" and t[0] == "punct" and len(stack) == 1:
             stack[0] = _Scope(None, False)
-        elif t[0] == "word" and up in CLAUSE_WORDS and not (
-                up == "FROM" and i >= 2 and _up(code[i - 1]) == "DISTINCT"
-                and _up(code[i - 2]) in ("IS", "NOT")):
+        elif _begins_clause(code, i):
             stack[-1].clause = up
             if up == "SELECT":
                 stack[-1].has_select = True
@@ -273,9 +294,7 @@ def case_columns(text):
                 frames.pop()
         elif t[0] == "punct" and t[1] == ";" and len(frames) == 1:
             close(0, t[2], i - 1)
-        elif t[0] == "word" and up in CLAUSE_WORDS and not (
-                up == "FROM" and i >= 2 and _up(code[i - 1]) == "DISTINCT"
-                and _up(code[i - 2]) in ("IS", "NOT")):
+        elif _begins_clause(code, i):
             close(len(frames) - 1, t[2], i - 1)
             if up == "SELECT":
                 frames[-1] = [t[3], i, False]
