@@ -164,10 +164,10 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Repeated spans within shards; batches are sorted by shard, document and start.
 
     A segment equal to an earlier one is repeated whole; the different ones of several shards share a
-    suffix array. Where a name is spread over shards, strings not found yet are returned with hashes.
+    suffix array, unless a shard has only one, without repeats of its own. Where a name is spread over shards, strings not found yet are returned with hashes.
     """
     cuts, size = [], 0
-    seen, shard = set(), None
+    group, seen, shard, alike = [], set(), None, True
 
     def search() -> Iterator[pa.RecordBatch]:
         if not cuts:
@@ -189,10 +189,13 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         again = []
         names, parts, ids, firsts = (batch.column(k).to_pylist() for k in range(4))
-        crowded = batch.column(5).to_pylist()
-        for name, part, doc, start, text, more in zip(names, parts, ids, firsts, batch.column(4).to_pylist(), crowded):
+        texts, crowded, within = (batch.column(k).to_pylist() for k in (4, 5, 6))
+        for name, part, doc, start, text, more, inner in zip(names, parts, ids, firsts, texts, crowded, within):
             if (name, part) != shard:
-                shard, seen = (name, part), set()
+                if len(group) > 1 or not alike:
+                    cuts += group
+                    size += sum(len(g[3]) for g in group)
+                shard, group, seen, alike = (name, part), [], set(), True
                 if size > ARRAY:
                     yield from search()
                     cuts, size = [], 0
@@ -200,10 +203,12 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 again.append((doc, start, start + len(text)))
                 continue
             seen.add(text)
-            cuts.append((doc, start, more > 1, text))
-            size += len(text)
+            group.append((doc, start, more > 1, text))
+            alike &= more == 1 and not inner
         if again:
             yield _found(*np.array(again, np.int64).T)
+    if len(group) > 1 or not alike:
+        cuts += group
     yield from search()
 
 
@@ -249,11 +254,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         name, "doc_id bigint, name bigint, start bigint, strings bigint, again boolean"), "segments")
     shared = cut.groupBy("name").agg(F.count("*").alias("segments"), F.max("again").alias("again"))
     shared = shared.filter("segments > 1 or again").select("name", F.ceil(F.col("segments") / CROWDED).alias("shards"))
-    needed = cut.join(shared, "name").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "strings", "shards")).alias("cuts"))
+    needed = cut.join(shared, "name").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "strings", "shards", cut["again"])).alias("cuts"))
     part = F.substring(F.col("bytes"), F.col("cut.start").cast("int") + 1, F.col("cut.strings").cast("int") + PASSAGE - 1)
     texts = docs.select("doc_id", F.encode(F.col("text"), "UTF-8").alias("bytes")).join(needed, "doc_id")
     texts = texts.select("doc_id", "bytes", F.explode("cuts").alias("cut")).select(
-        "cut.name", F.pmod(F.xxhash64("doc_id"), F.col("cut.shards")).alias("shard"), "doc_id", "cut.start", part.alias("text"), "cut.shards")
+        "cut.name", F.pmod(F.xxhash64("doc_id"), F.col("cut.shards")).alias("shard"), "doc_id", "cut.start", part.alias("text"), "cut.shards", "cut.again")
     shards = texts.repartition("name", "shard").sortWithinPartitions("name", "shard", "doc_id", "start")
     found = stored(shards.mapInArrow(search_shards, FOUND), "repeats")
     across = found.filter("hash is not null").repartition("hash").sortWithinPartitions("hash", "hash2", "doc_id", "start")
