@@ -18,6 +18,7 @@ REGISTERS = 128  # one 16-bit register for each of so many buckets of shingles
 MANTISSA = 10    # bits kept after the leading one of a bucket's smallest hash
 BAND = 4         # registers in a band: 64 bits
 BLOCK = 1000     # most documents compared with each other at once
+JOINED = 2.0     # stands for the similarity of documents known to be in one group; above all estimates
 # For each bucket the order in which an empty one borrows from others.
 LENDERS = np.argsort(mixed(np.arange(REGISTERS * REGISTERS, dtype=np.uint64) + np.uint64(7)).reshape(REGISTERS, REGISTERS), axis=1)
 
@@ -72,12 +73,13 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, n_shingles bigint, digest bigint, digest2 bigint, bands array<bigint>")
 
 
-def likely_links(registers: np.ndarray, sizes: np.ndarray, least: float) -> list[tuple[int, int]]:
+def likely_links(registers: np.ndarray, sizes: np.ndarray, known: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Links that span each group of documents whose estimated similarity may reach `least`.
 
     Estimates correct for registers that agree by chance, and their error margin is three standard
-    deviations. Two spanning forests of the highest estimates are returned, the second without the
-    links of the first, so that a link that fails on full sets rarely parts a group.
+    deviations. Documents with the same `known` group are joined already and need no link. Two spanning
+    forests of the highest estimates are returned, the second without the links of the first, so that a
+    link that fails on full sets rarely parts a group.
     """
     n, chance = len(registers), 2.0 ** -MANTISSA / 3
     similar = np.empty((n, n), np.float32)
@@ -88,40 +90,48 @@ def likely_links(registers: np.ndarray, sizes: np.ndarray, least: float) -> list
     bound = sizes.astype(np.float64)
     possible = (similar >= least - 3 * np.sqrt(least * (1 - least) / shared)) & (
         np.minimum(bound[:, None], bound) >= least * np.maximum(bound[:, None], bound))
-    np.fill_diagonal(possible, False)
     similar[~possible] = -1
+    similar[known[:, None] == known] = JOINED
+    np.fill_diagonal(similar, -1)
     links = []
     for _ in range(2):
-        left = possible.any(axis=1)
+        left = (similar >= 0).any(axis=1)
         best, parent = np.full(n, -1.0), np.full(n, -1)
         while left.any():
             # The outside document closest to the tree so far joins it; if none is close, a new tree starts.
             k = int(np.argmax(np.where(left, best, -2)))
             left[k] = False
-            if best[k] >= 0:
+            if 0 <= best[k] < JOINED:
                 links.append((int(parent[k]), k))
             closer = similar[k] > best
             best[closer], parent[closer] = similar[k][closer], k
         for a, b in links:
             similar[a, b] = similar[b, a] = -1
-        possible &= similar >= 0
     return links
 
 
-def candidate_links(bands: DataFrame, least: float) -> DataFrame:
+def candidate_links(bands: DataFrame, least: float, widest: bool = False) -> DataFrame:
     """Pairs a, b worth confirming, from documents that share a whole band.
 
+    `bands` has doc_id, known (the group a document is known to be in), n_shingles and bands. Bands whose
+    documents are all in one known group have nothing to add and are left out. With `widest`, each
+    document is compared in one band only, the one that most others share.
+
     Bands shared by more than BLOCK documents are divided by two further registers, in several ways, and
     then into blocks, so that no task gathers a large group. A document is in many bands and so meets
     others of its group in other blocks.
     """
-    rows = bands.select("doc_id", "n_shingles", "bands", F.posexplode("bands").alias("band", "value"))
-    keys = rows.select(F.xxhash64("band", "value").alias("key"), "doc_id")
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "bands")
-    met = stored(keys.join(shared, "key"), "met")
+    rows = bands.select("doc_id", "known", F.posexplode("bands").alias("band", "value"))
+    keys = rows.select(F.xxhash64("band", "value").alias("key"), "doc_id", "known")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("members"), F.min("known").alias("low"), F.max("known").alias("high"))
+                    .filter("low <> high").select("key", "members"), "bands")
+    met = keys.select("key", "doc_id").join(shared, "key")
+    if widest:
+        met = met.groupBy("doc_id").agg(F.max(F.struct("members", "key")).alias("most")).select("doc_id", "most.*")
+    met = stored(met, "met")
     # Two registers beside the band's own, for each of eight ways.
-    ways = F.explode(F.when(F.col("members") > BLOCK, F.sequence(F.lit(0), F.lit(7))).otherwise(F.array(F.lit(-1))))
-    full = met.join(bands.select("doc_id", "n_shingles", "bands"), "doc_id").select("*", ways.alias("way"))
+    ways = F.explode(F.when(F.col("members") > BLOCK, F.sequence(F.lit(0), F.lit(0 if widest else 7))).otherwise(F.array(F.lit(-1))))
+    full = met.join(bands, "doc_id").select("*", ways.alias("way"))
     other = F.get("bands", F.pmod(F.xxhash64("key", "way"), F.lit(REGISTERS // BAND)).cast("int"))
     full = full.withColumn("key", F.when(F.col("way") < 0, F.col("key")).otherwise(
         F.xxhash64("key", "way", other.bitwiseAND(F.lit(0xFFFFFFFF)))))
@@ -141,13 +151,14 @@ def candidate_links(bands: DataFrame, least: float) -> DataFrame:
             if len(done) > 200_000:
                 done.clear()
             registers = group.column("bands").combine_chunks().flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS)
-            links = likely_links(registers[order], group.column("n_shingles").to_numpy()[order], least)
+            sizes, known = (group.column(n).to_numpy()[order] for n in ("n_shingles", "known"))
+            links = likely_links(registers[order], sizes, known, least)
             if links:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     parts = full.repartition("key", "block").sortWithinPartitions("key", "block")
-    return parts.select("key", "block", "doc_id", "n_shingles", "bands").mapInArrow(compare, "a bigint, b bigint").select(
+    return parts.select("key", "block", "doc_id", "known", "n_shingles", "bands").mapInArrow(compare, "a bigint, b bigint").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -205,8 +216,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.75) -> DataFrame:
     sets = found.filter("n_shingles > 0").groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("first"))
     copies = stored(found.filter("n_shingles > 0").join(sets, ["n_shingles", "digest", "digest2"]).select("doc_id", "first"), "copies")
     different = found.join(copies.filter("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    links = stored(candidate_links(different, least), "candidates")
-    roots = component_roots(confirmed(links, docs, least))
+    # Most documents of a large group are joined in one band; the others then only link what is still apart.
+    different = different.select("doc_id", F.col("doc_id").alias("known"), "n_shingles", "bands")
+    likely = stored(candidate_links(different, least, widest=True), "candidates")
+    links = stored(confirmed(likely, docs, least), "confirmed")
+    joined = component_roots(links).withColumnRenamed("node", "doc_id")
+    placed = different.join(joined, "doc_id", "left").select("doc_id", F.coalesce("root", "known").alias("known"), "n_shingles", "bands")
+    likely = stored(candidate_links(stored(placed, "grouped"), least), "candidates")
+    roots = component_roots(links.union(confirmed(likely, docs, least)))
     groups = copies.join(roots, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("root", "first").alias("component_id"))
     return found.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
