@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lineagekit.llm.pieces import in_blocks
+from lineagekit.llm.store import stored
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = len(LETTERS) + 2  # 0: no letter; 1-26: a-z; 27: any other letter
@@ -44,7 +45,7 @@ class ToxicityModel:
     marks: dict[str, float]
     slope: float = 1.0
     offset: float = 0.0
-    known: dict[str, float] = field(default_factory=dict, repr=False)
+    known: dict[str, dict[str, float]] = field(default_factory=dict, repr=False)
 
     def restore(self, written: str, best: int = 12) -> list[str]:
         """The likeliest spellings of a disguised word, by Viterbi search over its lattice."""
@@ -72,29 +73,41 @@ class ToxicityModel:
 
     def weight(self, word: str) -> float:
         """The strongest mark among the starts of a word."""
-        if word not in self.known:
-            if len(self.known) > 500_000:
-                self.known.clear()
-            self.known[word] = max([self.marks.get(m, 0.0) for m in marks_of(word)], default=0.0)
-        return self.known[word]
+        return max([self.marks.get(m, 0.0) for m in marks_of(word)], default=0.0)
 
-    def disguised(self, text: str) -> set[str]:
-        runs = {m.group().strip(".,;:!?*#%&\"'") for m in MIXED.finditer(text)}
-        runs |= {m.group() for m in SPACED.finditer(text)}
-        return {r for r in runs if len(r) > 2}
+    def restored(self, run: str) -> dict[str, float]:
+        """A disguised run with the weight of its likeliest spellings."""
+        return {"\0" + run: max([self.weight(w) for w in self.restore(run)], default=0.0)}
+
+    def judged(self, token: str) -> dict[str, float]:
+        """The words and disguised runs of a token that carry marks, with their weights."""
+        found = {word: self.weight(word) for word in WORD.findall(token)}
+        for match in MIXED.finditer(token):
+            run = match.group().strip(".,;:!?*#%&\"'")
+            if len(run) > 2:
+                found |= self.restored(run)
+        return {key: weight for key, weight in found.items() if weight}
 
     def evidence(self, text: str) -> float:
-        """Marks found in a lower-case text, restored spellings included: their sum, dampened."""
-        look = self.known.get
-        found = [w for word in set(WORD.findall(text)) if (w := x if (x := look(word)) is not None else self.weight(word))]
-        for run in self.disguised(text):
-            key = "\0" + run
+        """Marks found in a lower-case text, restored spellings included: their sum, dampened.
+
+        Each different token is judged once for many texts.
+        """
+        if len(self.known) > 500_000:
+            self.known.clear()
+        found: dict[str, float] = {}
+        for token in set(text.split()):
+            marked = self.known.get(token)
+            if marked is None:
+                marked = self.known[token] = self.judged(token)
+            if marked:
+                found |= marked
+        for match in SPACED.finditer(text):
+            key = "\0" + match.group()
             if key not in self.known:
-                self.known[key] = max([self.weight(w) for w in self.restore(run)], default=0.0)
-            if self.known[key]:
-                found.append(self.known[key])
-        found.sort(reverse=True)
-        return sum(w / (k + 1) for k, w in enumerate(found))
+                self.known[key] = self.restored(match.group())
+            found |= self.known[key]
+        return sum(w / (k + 1) for k, w in enumerate(sorted(found.values(), reverse=True)))
 
     def score(self, text: str) -> float:
         x = self.slope * self.evidence(text.lower()) + self.offset
@@ -144,6 +157,7 @@ def fit(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_marks:
     total = labelled.count()
     if total > sample:
         texts = texts.filter(F.pmod("hash", F.lit(total)) < sample)
+    texts = stored(texts, "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by = {0: Counter({"": 0}), 1: Counter({"": 0})}
@@ -154,8 +168,8 @@ def fit(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_marks:
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(
             pa.array([by[k][n] for n in names], pa.int64()) for k in (1, 0))], names=["mark", "toxic", "clean"])
 
-    counts = texts.mapInArrow(count, "mark string, toxic bigint, clean bigint").groupBy("mark").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = stored(texts.mapInArrow(count, "mark string, toxic bigint, clean bigint").groupBy("mark").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "marks")
     sums = counts.filter("mark = ''").first()
     with_label, without = (sums["toxic"], sums["clean"]) if sums else (0, 0)
     # Log odds, less two standard errors, so that rare marks need clearer evidence.
