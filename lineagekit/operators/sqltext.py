@@ -70,30 +70,13 @@ def prepare(docs: DataFrame, key: str, text: str, carry=(), partitions: int | No
                  *[F.first(c, ignorenulls=True).alias(c) for c in carry]))
 
 
-def tokens(prepared: DataFrame) -> DataFrame:
-    """All tokens of every document: doc, pos, tok, kind, start, end.
-
-    Offsets are 0-based character positions; `end` is exclusive. Null text gives
-    no tokens.
-    """
-    raw = prepared.select(
-        DOC, F.posexplode(F.regexp_extract_all(F.col(TEXT), F.lit(TOKEN_PATTERN), F.lit(0)))
-        .alias("pos", "raw"))
-    w = Window.partitionBy(DOC).orderBy("pos").rowsBetween(*_ROWS_SO_FAR)
-    tok = F.regexp_replace(F.col("raw"), r"^\s+", "")
-    return (raw.withColumn("end", F.sum(F.length("raw")).over(w).cast("int"))
-            .withColumn("tok", tok)
-            .withColumn("start", F.col("end") - F.length("tok"))
-            .withColumn("kind", token_kind(F.col("tok")))
-            .drop("raw"))
-
-
 def comments(prepared: DataFrame) -> DataFrame:
     """Every line and block comment outside quoted text: doc, ordinal, comment."""
-    t = tokens(prepared).filter(F.col("kind") == "comment")
-    w = Window.partitionBy(DOC).orderBy("pos")
-    return t.select(DOC, F.row_number().over(w).cast("int").alias("ordinal"),
-                    F.col("tok").alias("comment"))
+    found = F.transform(F.regexp_extract_all(F.col(TEXT), F.lit(TOKEN_PATTERN), F.lit(0)),
+                        lambda raw: F.regexp_replace(raw, r"^\s+", ""))
+    found = F.filter(found, lambda tok: token_kind(tok) == "comment")
+    return (prepared.select(DOC, F.posexplode(found).alias("pos", "comment"))
+            .select(DOC, (F.col("pos") + 1).alias("ordinal"), "comment"))
 
 
 def _code_base(prepared: DataFrame) -> DataFrame:
@@ -555,24 +538,20 @@ def case_branches(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     k = k.select(DOC, "case_no", "pos", "up", "start", "end",
                  F.lead("up", 1).over(wk).alias("k1"), F.lead("start", 1).over(wk).alias("k1s"),
                  F.lead("end", 1).over(wk).alias("k1e"), F.lead("start", 2).over(wk).alias("k2s"))
-    k = k.join(prepared, DOC)
+    # The operand lies between CASE and its first WHEN; its place is carried, and the text joins last.
+    place = F.when((F.col("up") == "CASE") & (F.col("k1") == "WHEN"), F.struct(F.col("end").alias("a"), F.col("k1s").alias("b")))
+    k = k.withColumn("_operand", F.first(place).over(wk.rowsBetween(*_ROWS_SO_FAR)))
+    b = k.filter(F.col("up").isin("WHEN", "ELSE")).withColumn("branch_no", F.row_number().over(wk)).join(prepared, DOC)
     text = F.col(TEXT)
     text_len = F.length(text)
-    operand_text = collapse(span(text, F.col("end"), F.coalesce(F.col("k1s"), text_len)))
-    k = k.withColumn("_operand", F.when((F.col("up") == "CASE") & (F.col("k1") == "WHEN")
-                                        & (operand_text != ""), operand_text))
-    k = k.withColumn("operand", F.first("_operand").over(
-        wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    operand = collapse(span(text, F.col("_operand.a"), F.col("_operand.b")))
     is_when = F.col("up") == "WHEN"
-    cond = collapse(span(text, F.col("end"), F.coalesce(F.col("k1s"), text_len)))
+    first_part = collapse(span(text, F.col("end"), F.coalesce(F.col("k1s"), text_len)))
     then_value = collapse(span(text, F.col("k1e"), F.coalesce(F.col("k2s"), text_len)))
-    else_value = collapse(span(text, F.col("end"), F.coalesce(F.col("k1s"), text_len)))
-    b = k.filter(F.col("up").isin("WHEN", "ELSE"))
-    wb = Window.partitionBy(DOC, "case_no").orderBy("pos")
     return b.select(
         DOC, F.col("case_no").cast("int").alias("case_no"),
-        F.row_number().over(wb).cast("int").alias("branch_no"),
-        "operand",
-        F.when(is_when, cond).alias("condition"),
-        F.when(is_when, F.when(F.col("k1") == "THEN", then_value)).otherwise(else_value).alias("value"),
+        F.col("branch_no").cast("int").alias("branch_no"),
+        F.when(operand != "", operand).alias("operand"),
+        F.when(is_when, first_part).alias("condition"),
+        F.when(is_when, F.when(F.col("k1") == "THEN", then_value)).otherwise(first_part).alias("value"),
     )
