@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ REGISTERS = 128  # one 16-bit register for each of so many buckets of shingles
 MANTISSA = 10    # bits kept after the leading one of a bucket's smallest hash
 BAND = 4         # registers in a band: 64 bits
 BLOCK = 1000     # most documents compared with each other at once
+CHARS = 500_000  # characters, about, whose shingles are computed at once
 JOINED = 2.0     # stands for the similarity of documents known to be in one group; above all estimates
 # For each bucket the order in which an empty one borrows from others.
 LENDERS = np.argsort(mixed(np.arange(REGISTERS * REGISTERS, dtype=np.uint64) + np.uint64(7)).reshape(REGISTERS, REGISTERS), axis=1)
@@ -57,7 +59,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for block in in_blocks([t or "" for t in batch.column(1).to_pylist()], 2_000_000):
+            for block in in_blocks([t or "" for t in batch.column(1).to_pylist()], CHARS):
                 sets = shingle_sets(block)
                 digests = [[int(f(s)) for s in sets] for f in (
                     lambda s: s.sum(dtype=np.uint64).astype(np.int64),
@@ -144,7 +146,7 @@ def candidate_links(bands: DataFrame, least: float, widest: bool = False) -> Dat
         for group in grouped(batches, ["key", "block"]):
             ids = group.column("doc_id").to_numpy()
             order = np.argsort(ids, kind="stable")
-            ids, mark = ids[order], ids[order].tobytes()
+            ids, mark = ids[order], blake2b(ids[order].tobytes(), digest_size=16).digest()
             if len(ids) < 2 or mark in done:
                 continue
             done.add(mark)
@@ -187,7 +189,7 @@ def confirmed(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for block in in_blocks([t or "" for t in batch.column(1).to_pylist()], 2_000_000):
+            for block in in_blocks([t or "" for t in batch.column(1).to_pylist()], CHARS):
                 sets = shingle_sets(block)
                 ends = np.cumsum([0, *map(len, sets)])
                 yield pa.RecordBatch.from_arrays(
