@@ -145,24 +145,25 @@ def scripts_reading_table(scripts: DataFrame, table: str) -> DataFrame:
 def table_cooccurrence(scripts: DataFrame) -> DataFrame:
     """Pairs of distinct names read by the same current script, with script counts.
 
-    Each script's distinct names are paired with array functions inside the
-    row (no self-join); the pair counts are then aggregated map-side.
+    Each of a script's distinct names is paired with those after it (no
+    self-join). Pairs are made row by row, never as one array, and their counts
+    are aggregated map-side.
     """
     names = (current_refs(scripts).groupBy("path")
              .agg(F.array_sort(F.collect_set("name")).alias("names")))
-    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
-        F.slice("names", i + 2, F.greatest(F.size("names") - i - 1, F.lit(0))),
-        lambda b: F.struct(a.alias("name_a"), b.alias("name_b")))))
-    return (names.select(F.explode(pairs).alias("p")).select("p.*")
+    later = F.slice("names", F.col("i") + 2, F.size("names"))
+    return (names.select("names", F.posexplode("names").alias("i", "name_a"))
+            .select("name_a", F.explode(later).alias("name_b"))
             .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("n_scripts")))
 
 
 def undocumented_tables(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Names read by current scripts that equal no catalog id."""
     ids = nodes.select(F.col("id").alias("name")).distinct()
-    used = current_refs(scripts).select("name", "path").distinct()
-    return (used.join(ids, "name", "left_anti")
+    # Counted before the join, so a popular name joins as one row.
+    used = (current_refs(scripts).select("name", "path").distinct()
             .groupBy("name").agg(F.count(F.lit(1)).alias("n_scripts")))
+    return used.join(ids, "name", "left_anti")
 
 
 def orphan_scripts(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
