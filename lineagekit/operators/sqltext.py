@@ -40,32 +40,22 @@ def prepare(docs: DataFrame, key: str, text: str, carry=(), partitions: int | No
             unique: bool = False) -> DataFrame:
     """One row per document key (repeated keys count once), as (doc, text, *carry).
 
-    Repeated rows of a key collapse map-side first (`distinct` is a hash
-    aggregate with a partial step), so a key with a huge number of copies sends
-    at most one copy per task into the shuffle. Pass `unique=True` when the
-    input already has one row per key, to skip that step.
-
-    The documents are then hash-partitioned by key into a fixed number of
-    partitions, `partitions` or by default `spark.sql.shuffle.partitions`
-    (which a large corpus should raise, to about its text bytes / 64 MB);
-    every later window and aggregate keeps that partitioning, so the token
-    rows are never shuffled. The count is fixed on purpose: work follows the
-    number of tokens, not the text bytes that adaptive execution would size
-    partitions by, so coalescing by bytes leaves the window stages with too
-    few, uneven tasks (scripts holding long literals are big but cheap).
-    `partitions=0` lets adaptive execution size them anyway. Columns in
-    `carry` must be equal across the repeated rows of a key; if they are
-    not, the first non-null value is kept.
+    Repeated rows of a key collapse map-side before the shuffle, so a key with a
+    huge number of copies sends one copy per task; the text is shuffled once.
+    Pass `unique=True` when the input already has one row per key: the documents
+    are then only hash-partitioned by key, into `partitions` partitions, by
+    default `spark.sql.shuffle.partitions` (which a large corpus should raise,
+    to about its text bytes / 64 MB).
+
+    Every later window and aggregate keeps the partitioning by key, so token
+    rows are never shuffled. Columns in `carry` must be equal across the
+    repeated rows of a key; if they are not, the first non-null value is kept.
     """
     rows = docs.select(F.col(key).alias(DOC), F.col(text).alias(TEXT), *[F.col(c) for c in carry])
-    if not unique:
-        rows = rows.distinct()
-    if partitions == 0:
-        spread = rows.repartition(DOC)
-    else:
+    if unique:
         n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = rows.repartition(n, DOC)
-    return (spread.groupBy(DOC)
+        rows = rows.repartition(n, DOC)
+    return (rows.groupBy(DOC)
             .agg(F.first(TEXT, ignorenulls=True).alias(TEXT),
                  *[F.first(c, ignorenulls=True).alias(c) for c in carry]))
 

@@ -35,8 +35,28 @@ def _as_script(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed(st.DOC, "script_id")
 
 
-def _prepared(scripts: DataFrame, carry=(), unique: bool = False) -> DataFrame:
-    return st.prepare(scripts, "script_id", "sql", carry, unique=unique)
+def _prepared(scripts: DataFrame, carry=()) -> DataFrame:
+    return st.prepare(scripts, "script_id", "sql", carry)
+
+
+def _current_prepared(scripts: DataFrame, carry=()) -> DataFrame:
+    """The prepared text of current scripts.
+
+    They are picked from the small columns, so the text is shuffled once, by script.
+    """
+    newest = scripts.groupBy("path").agg(F.max_by("script_id", "version").alias(st.DOC)).select(st.DOC)
+    return _prepared(scripts, carry).join(newest, st.DOC, "left_semi")
+
+
+def _with_known(rows: DataFrame, nodes: DataFrame, name: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """`rows` with known: whether the catalog lists `name`.
+
+    The rows of a popular name are spread over `parts` tasks by the column `spread_by`.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part")
+    ids = nodes.select(F.col("id").alias(name)).distinct().select(name, F.lit(True).alias("_listed"), part)
+    return (rows.withColumn("_part", F.pmod(F.hash(spread_by), F.lit(parts))).join(ids, [name, "_part"], "left")
+            .withColumn("known", F.coalesce("_listed", F.lit(False))).drop("_part", "_listed"))
 
 
 # --- per-script extractors -------------------------------------------------
@@ -118,8 +138,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def current_refs(scripts: DataFrame) -> DataFrame:
     """References of current scripts with path, committed_at and the qualified name."""
-    current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path", "committed_at"), unique=True)
+    prepared = _current_prepared(scripts, carry=("path", "committed_at"))
     refs = st.table_refs(prepared).join(prepared.select(st.DOC, "path", "committed_at"), st.DOC)
     return _as_script(refs).withColumn("name", st.qualified_name())
 
@@ -173,12 +192,11 @@ def orphan_scripts(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
     registered, and are candidates for cleanup review. Names compare exactly
     with the catalog ids. Columns: path, script_id, n_refs, n_distinct_tables.
     """
-    ids = nodes.select(F.col("id").alias("name")).distinct().withColumn("_known", F.lit(True))
-    refs = current_refs(scripts).select("path", "script_id", "name").join(ids, "name", "left")
+    refs = _with_known(current_refs(scripts).select("path", "script_id", "name"), nodes, "name", "path")
     return (refs.groupBy("path", "script_id")
             .agg(F.count(F.lit(1)).alias("n_refs"),
                  F.count_distinct("name").alias("n_distinct_tables"),
-                 F.max(F.coalesce(F.col("_known"), F.lit(False))).alias("_any_known"))
+                 F.max("known").alias("_any_known"))
             .filter(~F.col("_any_known")).drop("_any_known"))
 
 
@@ -190,11 +208,9 @@ def script_table_edges(scripts: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     edges = (current_refs(scripts).groupBy(F.col("name").alias("from"), F.col("path").alias("to"))
              .agg(F.count(F.lit(1)).alias("weight")))
-    ids = nodes.select(F.col("id").alias("from")).distinct().withColumn("known", F.lit(True))
-    return (edges.join(ids, "from", "left")
+    return (_with_known(edges, nodes, "from", "to")
             .select("from", "to", "weight",
-                    F.when(F.col("weight") > 50, "high").otherwise("medium").alias("strength"),
-                    F.coalesce(F.col("known"), F.lit(False)).alias("known")))
+                    F.when(F.col("weight") > 50, "high").otherwise("medium").alias("strength"), "known"))
 
 
 def script_version_table_changes(scripts: DataFrame) -> DataFrame:
@@ -254,8 +270,7 @@ def reference_drift_by_repo(scripts: DataFrame) -> DataFrame:
 
 
 def current_case_branches(scripts: DataFrame) -> DataFrame:
-    current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path",), unique=True)
+    prepared = _current_prepared(scripts, carry=("path",))
     return (st.case_branches(prepared).join(prepared.select(st.DOC, "path"), st.DOC))
 
 
@@ -267,8 +282,7 @@ def distinct_case_rules(scripts: DataFrame) -> DataFrame:
 
 def case_column_search(scripts: DataFrame, name: str) -> DataFrame:
     """Definitions of a derived column, by name ignoring letter case, in current scripts."""
-    current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path",), unique=True)
+    prepared = _current_prepared(scripts, carry=("path",))
     cols = st.case_columns(prepared).filter(F.lower(F.col("name")) == F.lit(name.lower()))
     return (cols.join(prepared.select(st.DOC, "path"), st.DOC)
             .select("path", F.col(st.DOC).alias("script_id"), "ordinal", "name", "statement"))
@@ -283,8 +297,7 @@ def script_complexity(scripts: DataFrame) -> DataFrame:
     instead of reading, de-duplicating and tokenizing the text four times.
     """
     require_checkpoint_dir(scripts.sparkSession)
-    current = current_scripts(scripts)
-    prepared = _prepared(current, carry=("path",), unique=True).checkpoint()
+    prepared = _current_prepared(scripts, carry=("path",)).checkpoint()
     t = st.shared_tokens(prepared).checkpoint()
     refs = (st.table_refs(prepared, t).withColumn("name", st.qualified_name())
             .groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_refs"),

@@ -8,12 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this library is written against: UTC timestamps, adaptive
-# query execution (runtime coalescing and skew-join splitting), and ANSI mode left on.
+# Settings every job in this library is written against: UTC timestamps, adaptive query
+# execution with skew-join splitting, and ANSI mode left on. Partitions are not coalesced by
+# their bytes: the cost of mining a script follows its tokens, and coalescing leaves few, uneven tasks.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -4,6 +4,7 @@ import re
 
 from lineagekit.operators import search, sqltext as st
 from lineagekit.operators.graph import normalize
+from lineagekit.plans import scripts
 
 
 def plan_text(df):
@@ -23,9 +24,19 @@ def test_copies_collapse_before_the_shuffle_and_tokens_never_move(spark, sf0001)
     exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
     generate = min(i for i, line in enumerate(lines) if "Generate" in line)
     # The tree prints top-down: every shuffle sits below the tokenizing Generate.
-    assert len(exchanges) == 2 and min(exchanges) > generate
-    # A partial aggregate runs under the lowest exchange, in the map tasks.
-    assert any("HashAggregate" in line for line in lines[max(exchanges) + 1:])
+    assert len(exchanges) == 1 and exchanges[0] > generate
+    # A partial aggregate runs under the exchange, in the map tasks.
+    assert any("Aggregate" in line for line in lines[exchanges[0] + 1:])
+
+
+def test_current_reports_shuffle_the_text_once(spark, sf0001):
+    files = spark.read.parquet(f"{sf0001}/script_files.parquet")
+    lines = plan_text(scripts.table_reference_counts(files)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "Scan parquet" in line and re.search(r"\bsql#", line)]
+    assert scans
+    for i in scans:
+        assert sum("Exchange hashpartitioning(doc" in up or "Exchange hashpartitioning(script_id" in up
+                   for up in _ancestors(lines, i)) == 1
 
 
 def test_case_columns_stays_in_one_partitioning(spark, sf0001):
