@@ -9,7 +9,7 @@ import pytest
 from lineagekit.llm import bpe, exact, minhash, packing, suffixes, toxicity
 
 LONG = " ".join(f"word{k * 7919 % 1000}" for k in range(400))
-TEXTS = [LONG, LONG, LONG.replace("word7 ", "other "), None, "", " \n\t", "one two", "One  two", "a" * 3000,
+TEXTS = [LONG, LONG, LONG.replace("word919 ", "other "), None, "", " \n\t", "one two", "One  two", "a" * 3000,
          "intro " + LONG[500:900] + " end", "naïve ☃ text <|endoftext|> it's 12ab", LONG.upper()]
 
 
