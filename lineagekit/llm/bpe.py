@@ -20,6 +20,7 @@ RUNS = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 # The published split pattern of byte-level BPE, for one run.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+")
 NEVER = np.iinfo(np.int64).max
+CHARS = 1_000_000  # characters, about, encoded at once: merge rounds take some 60 bytes for each
 
 
 def byte_letters() -> dict[str, int]:
@@ -144,7 +145,7 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", to: str = "i
         pairs, ids_of = _encoder(vocabulary_path)
         for batch in batches:
             at = 0
-            for block in in_blocks([t or "" for t in batch.column(text).to_pylist()]):
+            for block in in_blocks([t or "" for t in batch.column(text).to_pylist()], CHARS):
                 ids = ids_of([pairs.runs(t) for t in block])
                 ends = np.cumsum([0, *map(len, ids)])
                 column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
