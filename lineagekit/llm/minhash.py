@@ -75,13 +75,10 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, n_shingles bigint, digest bigint, digest2 bigint, bands array<bigint>")
 
 
-def likely_links(registers: np.ndarray, sizes: np.ndarray, known: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links that span each group of documents whose estimated similarity may reach `least`.
+def estimates(registers: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """The estimated similarity of each two documents, or -1 where it cannot reach `least`.
 
-    Estimates correct for registers that agree by chance, and their error margin is three standard
-    deviations. Documents with the same `known` group are joined already and need no link. Two spanning
-    forests of the highest estimates are returned, the second without the links of the first, so that a
-    link that fails on full sets rarely parts a group.
+    Estimates correct for registers that agree by chance, and their error margin is three standard deviations.
     """
     n, chance = len(registers), 2.0 ** -MANTISSA / 3
     similar = np.empty((n, n), np.float32)
@@ -93,6 +90,17 @@ def likely_links(registers: np.ndarray, sizes: np.ndarray, known: np.ndarray, le
     possible = (similar >= least - 3 * np.sqrt(least * (1 - least) / shared)) & (
         np.minimum(bound[:, None], bound) >= least * np.maximum(bound[:, None], bound))
     similar[~possible] = -1
+    return similar
+
+
+def likely_links(registers: np.ndarray, sizes: np.ndarray, known: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that span each group of documents whose estimated similarity may reach `least`.
+
+    Documents with the same `known` group are joined already and need no link. Two spanning forests of
+    the highest estimates are returned, the second without the links of the first, so that a link that
+    fails on full sets rarely parts a group.
+    """
+    n, similar = len(registers), estimates(registers, sizes, least)
     similar[known[:, None] == known] = JOINED
     np.fill_diagonal(similar, -1)
     links = []
@@ -184,8 +192,8 @@ def grouped(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Tab
         yield rest
 
 
-def confirmed(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The links whose documents' full shingle sets are similar enough."""
+def stored_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """doc_id and shingles of the documents that `needed` names."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -197,15 +205,91 @@ def confirmed(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                         pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))], names=["doc_id", "shingles"])
                 at += len(block)
 
-    needed = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(
+    return stored(docs.select("doc_id", "text").join(needed.distinct(), "doc_id", "left_semi").mapInArrow(
         run, "doc_id bigint, shingles array<bigint>"), "shingles")
+
+
+def confirmed(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The links whose documents' full shingle sets are similar enough."""
+    sets = stored_sets(docs, links.select(F.explode(F.array("a", "b")).alias("doc_id")))
     first, second = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"of_{n}")) for n in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
     return links.join(first, "a").join(second, "b").filter(common >= least * union).select("a", "b")
 
 
+def cells(bands: DataFrame) -> DataFrame:
+    """Where documents that share a band but no known group meet: key, cell, band, block, doc_id, known.
+
+    A band with more than BLOCK documents is dealt into blocks of half as many, and each two blocks meet
+    in a cell of their own. Those of the band's largest known group have blocks that only meet the others', so the
+    rows grow with the documents that are still apart and not with the group.
+    """
+    keys = bands.select("doc_id", "known", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("key"), "band", "doc_id", "known")
+    groups = keys.groupBy("key", "known").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("members"), F.max(F.struct("n", "known")).alias("top"))
+    groups = stored(groups.filter("members > top.n").select(
+        "key", "members", F.col("top.known").alias("largest"),
+        F.ceil((F.col("members") - F.col("top.n")) * 2 / BLOCK).alias("others"), F.ceil(F.col("top.n") * 2 / BLOCK).alias("of_largest")), "bands")
+    whole, spread = F.col("members") <= BLOCK, F.xxhash64("doc_id", "key")
+    inside = F.col("known") == F.col("largest")
+    block = F.when(whole, F.lit(0)).when(inside, F.col("others") + F.pmod(spread, "of_largest")).otherwise(F.pmod(spread, "others"))
+    meets = F.when(whole, F.array(F.lit(0).cast("bigint"))).otherwise(
+        F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1 + F.when(inside, F.lit(0)).otherwise(F.col("of_largest"))))
+    met = keys.join(groups, "key").withColumn("block", block.cast("bigint")).withColumn("other", F.explode(meets))
+    return met.select("key", (F.least("block", "other") * (F.col("others") + F.col("of_largest")) + F.greatest("block", "other")).alias("cell"),
+                      "band", "block", "doc_id", "known")
+
+
+def remaining_links(bands: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links a, b that join known groups: every likely pair of two groups is tested on full shingle sets.
+
+    A pair is tested once, in the first band it shares, unless links found beside it join its groups already.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, ["key", "cell"]):
+            ids, known, sizes, block = (group.column(n).to_numpy() for n in ("doc_id", "known", "n_shingles", "block"))
+            values = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            pairs = (estimates(values.view(np.uint16), sizes, least) >= 0) & (known[:, None] != known) & (ids[:, None] < ids)
+            if block.min() < block.max():
+                pairs &= block[:, None] != block
+            for k in range(group.column("band")[0].as_py()):
+                pairs &= values[:, k, None] != values[:, k]
+            used = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+            if len(used):
+                ends = np.append(0, np.cumsum(pairs[used].sum(axis=1)))
+                yield pa.RecordBatch.from_arrays(
+                    [group.column(n).combine_chunks().take(pa.array(used)) for n in ("key", "cell", "doc_id", "known")]
+                    + [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[np.nonzero(pairs[used])[1]]))],
+                    names=["key", "cell", "doc_id", "known", "partners"])
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, ["key", "cell"]):
+            ids, known = group.column("doc_id").to_pylist(), group.column("known").to_pylist()
+            sets = dict(zip(ids, (s.values.to_numpy() for s in group.column("shingles"))))
+            of, joined, links = dict(zip(ids, known)), {k: k for k in known}, []
+            for a, partners in zip(ids, group.column("partners").to_pylist()):
+                for b in partners:
+                    if joined[of[a]] == joined[of[b]]:
+                        continue
+                    both = len(sets[a]) + len(sets[b])
+                    common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if common >= least * (both - common):
+                        old, new = joined[of[b]], joined[of[a]]
+                        joined = {k: new if root == old else root for k, root in joined.items()}
+                        links.append((a, b))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
+
+    met = cells(bands).join(bands.select("doc_id", "n_shingles", "bands"), "doc_id")
+    likely = stored(met.repartition("key", "cell").sortWithinPartitions("key", "cell").select(
+        "key", "cell", "band", "block", "doc_id", "known", "n_shingles", "bands").mapInArrow(
+        choose, "key bigint, cell bigint, doc_id bigint, known bigint, partners array<bigint>"), "likely")
+    full = likely.join(stored_sets(docs, likely.select("doc_id")), "doc_id").repartition("key", "cell").sortWithinPartitions("key", "cell")
+    return full.select("key", "cell", "doc_id", "known", "partners", "shingles").mapInArrow(test, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.75) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of five-word shingles of `least` or more.
 
@@ -218,14 +302,18 @@ def near_duplicates(docs: DataFrame, least: float = 0.75) -> DataFrame:
     sets = found.filter("n_shingles > 0").groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("first"))
     copies = stored(found.filter("n_shingles > 0").join(sets, ["n_shingles", "digest", "digest2"]).select("doc_id", "first"), "copies")
     different = found.join(copies.filter("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    # Most documents of a large group are joined in one band; the others then only link what is still apart.
-    different = different.select("doc_id", F.col("doc_id").alias("known"), "n_shingles", "bands")
-    likely = stored(candidate_links(different, least, widest=True), "candidates")
-    links = stored(confirmed(likely, docs, least), "confirmed")
-    joined = component_roots(links).withColumnRenamed("node", "doc_id")
-    placed = different.join(joined, "doc_id", "left").select("doc_id", F.coalesce("root", "known").alias("known"), "n_shingles", "bands")
-    likely = stored(candidate_links(stored(placed, "grouped"), least), "candidates")
-    roots = component_roots(links.union(confirmed(likely, docs, least)))
+    # Most documents of a large group are joined in one band, and most others in further bands. What is
+    # then still apart is compared pair by pair.
+    placed = different.select("doc_id", F.col("doc_id").alias("known"), "n_shingles", "bands")
+    links = None
+    for widest in (True, False):
+        likely = stored(candidate_links(placed, least, widest), "candidates")
+        found_links = stored(confirmed(likely, docs, least), "confirmed")
+        links = links.union(found_links) if links is not None else found_links
+        roots = stored(component_roots(links), "roots")
+        placed = stored(different.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", F.coalesce("root", "doc_id").alias("known"), "n_shingles", "bands"), "grouped")
+    roots = component_roots(links.union(stored(remaining_links(placed, docs, least), "confirmed")))
     groups = copies.join(roots, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("root", "first").alias("component_id"))
     return found.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -68,6 +68,18 @@ def test_near_copies_match_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(sets[k]), root[k]) for k in range(len(root))}
 
 
+@pytest.mark.parametrize("block", [1000, 20])
+def test_near_copies_among_many_texts_that_are_just_too_different(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    # Texts of one template have a similarity of 0.73; each of the last forty has 0.77 with one of the first.
+    start = [f"form{k}" for k in range(274)]
+    tails = [[f"own{n}x{k}" for k in range(50)] for n in range(200)]
+    tails += [tails[n][:8] + [f"late{n}x{k}" for k in range(42)] for n in range(40)]
+    docs = spark.createDataFrame([(n, " ".join(start + tail)) for n, tail in enumerate(tails)], "doc_id bigint, text string")
+    rows = minhash.near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in rows if not r.kept} == {200 + n: n for n in range(40)}
+
+
 @pytest.mark.parametrize("crowded", [2000, 1])
 def test_repeats_match_a_search_for_every_string(docs, monkeypatch, crowded):
     monkeypatch.setattr(suffixes, "CROWDED", crowded)
