@@ -29,6 +29,8 @@ RAW = ("script", "style", "textarea", "title", "iframe", "noscript")
 # An opening tag ends these open elements.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+# What can stand in head; any other element or text closes it.
+HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 WITHIN = {"ul", "ol", "dl", "table", "select"}  # such an end does not reach beyond these
 MAIN = {"article", "main"}
 OUTSIDE = {"nav", "aside", "header", "footer", "menu"}
@@ -56,9 +58,18 @@ def read_page(html: str) -> Page:
     """The element tree of a page; unclosed, crossed and cut tags are repaired as browsers do."""
     page, open_, at, block = Page(), [0], 0, 0
     hidden = 0
+
+    def close(k: int) -> None:
+        """End the open elements from place k on."""
+        nonlocal hidden
+        hidden -= sum(page.tags[e] in HIDDEN for e in open_[k:])
+        del open_[k:]
+
     while at < len(html):
         found = TAG.search(html, at)
         text = html[at:found.start() if found else len(html)]
+        if text.strip() and page.tags[open_[-1]] == "head":
+            close(len(open_) - 1)
         if text and not hidden:
             page.texts.append((open_[-1], block, unescape(text)))
         if not found:
@@ -71,12 +82,13 @@ def read_page(html: str) -> Page:
         if found[1]:
             for k in range(len(open_) - 1, 0, -1):
                 if page.tags[open_[k]] == tag:
-                    hidden -= sum(page.tags[e] in HIDDEN for e in open_[k:])
-                    del open_[k:]
+                    close(k)
                     break
-                if tag not in BLOCKS and page.tags[open_[k]] in BLOCKS:
+                if tag not in BLOCKS | HIDDEN and page.tags[open_[k]] in BLOCKS:
                     break
             continue
+        if tag not in HEAD and page.tags[open_[-1]] == "head":
+            close(len(open_) - 1)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -88,9 +100,9 @@ def read_page(html: str) -> Page:
         ends = ENDS.get(tag, {"p"} if tag in BLOCKS else set())
         for k in range(len(open_) - 1, 0, -1):
             if page.tags[open_[k]] in ends:
-                del open_[k:]
+                close(k)
                 break
-            if page.tags[open_[k]] in WITHIN or (ends == {"p"} and page.tags[open_[k]] in BLOCKS):
+            if page.tags[open_[k]] in WITHIN | HIDDEN or (ends == {"p"} and page.tags[open_[k]] in BLOCKS):
                 break
         names = [w.lower() for m in NAMES.finditer(found[3]) for w in WORD.findall(m[1] or m[2] or m[3] or "")]
         page.parents.append(open_[-1])

@@ -18,6 +18,15 @@ def test_article_without_the_parts_around_it(spark):
     assert [r.n_chars for r in rows] == [len(r.text) for r in rows]
 
 
+def test_text_after_omitted_end_tags():
+    pages = {"<p>one<select><option>A<option>B</select> two<p> three": "one two three",
+             "<head><title>t</title><meta name=x><body><p>one": "one", "<head><title>t</title><p>one": "one",
+             "<head><title>t</title>\n one": "one", "<head><style>x</style><template><p>no</template></head>one": "one",
+             "<p>one <button>no<div>no</div></button>two": "one two"}
+    for page, text in pages.items():
+        assert "".join(t for _, _, t in html.read_page(page).texts).strip() == text, page
+
+
 def test_rules_decide_first_and_templates_the_rest(spark):
     given = ["https://A.org/x?q", "http://sub.b.org/", "ftp://c.org", "nothing", None, "https://bad.net/ads/1", "http://x.com/ads/7"]
     given += [f"https://s{k}.bad.net/ads/{k}" for k in range(20)] + [f"https://s{k}.org/news/{k}" for k in range(20)]
