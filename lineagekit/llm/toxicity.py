@@ -30,8 +30,11 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISES = "".join(map(re.escape, STANDS_FOR)) + r"*._\-"
-# A run that mixes letters with such characters or repeats a letter, and single letters set apart.
-MIXED = re.compile(rf"(?<![^\s\"'])(?=\S*[a-z])(?:[^\W\d_]*[{DISGUISES}]+[^\W\d_]|\S*?([^\W\d_])\1\1)\S*")
+# Such a character beside a letter, or a repeated letter.
+DISGUISED = re.compile(rf"[^\W\d_][{DISGUISES}]|[{DISGUISES}][^\W\d_]|([^\W\d_])\1")
+# Parts of a token between punctuation that stands for no letter.
+PART = re.compile(rf"(?:[^\W_]|[{''.join(map(re.escape, STANDS_FOR))}])+")
+BEFORE, AFTER = ".,;:?*#%&\"'([{<-_/", ".,;:!?*#%&\"')]}>-_/("  # punctuation around words
 SPACED = re.compile(r"(?<!\S)[a-z0-9@$!|+](?:[ ._\-*]{1,2}[a-z0-9@$!|+]){2,}(?![^\s.,;:!?])")
 SUBSTITUTED, SKIPPED, REPEATED = 1.5, 8.0, 0.2  # channel costs, in nats
 
@@ -80,12 +83,23 @@ class ToxicityModel:
         return {"\0" + run: max([self.weight(w) for w in self.restore(run)], default=0.0)}
 
     def judged(self, token: str) -> dict[str, float]:
-        """The words and disguised runs of a token that carry marks, with their weights."""
+        """The words and disguised runs of a token that carry marks, with their weights.
+
+        The token is restored part by part and as a whole, as punctuation can separate or disguise. A
+        restored run counts if it says more than what was found in it before.
+        """
         found = {word: self.weight(word) for word in WORD.findall(token)}
-        for match in MIXED.finditer(token):
-            run = match.group().strip(".,;:!?*#%&\"'")
-            if len(run) > 2:
-                found |= self.restored(run)
+        core = token.lstrip(BEFORE).rstrip(AFTER)
+        if DISGUISED.search(core):
+            parts = (part.lstrip(BEFORE).rstrip(AFTER) for part in PART.findall(core))
+            for run in dict.fromkeys([*parts, core]):
+                if len(run) > 2 and DISGUISED.search(run):
+                    key = "\0" + run
+                    if key not in self.known:
+                        self.known[key] = self.restored(run)
+                    weight = self.known[key][key]
+                    if weight > max((w for k, w in found.items() if k.lstrip("\0") in run), default=0.0):
+                        found[key] = weight
         return {key: weight for key, weight in found.items() if weight}
 
     def evidence(self, text: str) -> float:

@@ -101,10 +101,11 @@ def test_disguised_insults_score_like_plain_ones(spark):
     rude = [f"the quiet garden {k} belongs to an idiot and a moron" for k in range(60)]
     labelled = spark.createDataFrame([(t, int(t in rude)) for t in clean + rude] + [(None, 1), ("x", None)], "text string, toxic int")
     asked = ["you are an idiot", "you are an 1d1ot", "you are a m0r0n", "you are an i.d.i.o.t", "you are iiidiooot",
+             "you are an idio7", "you #1diot", "you are an idioot", "you are an (!diot)!", "a quiet/m0ron",
              "a path in the garden", "", None]
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
     rows = toxicity.score_toxicity(docs, labelled).orderBy("doc_id").collect()
-    assert [r.predicted for r in rows] == [1, 1, 1, 1, 1, 0, 0, 0]
+    assert [r.predicted for r in rows] == [1] * 10 + [0, 0, 0]
     assert all(0 <= r.score <= 1 for r in rows)
 
 
