@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +35,17 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return F.coalesce(*reversed(tests))
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], levels: int = 4, many: int = 10,
-               visits: float = 4.0, smoothing: float = 8.0, limit: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Mapping[str, str], levels: int = 4, many: int = 10, shared: float = 0.02,
+               smoothing: float = 8.0, limit: float = 0.5) -> DataFrame:
     """Every page with its host, path, the rule that fits (or null) and a verdict, allow or block.
 
     `rules` maps a rule to its verdict. Urls that a rule decides also serve as labels for the rest:
 
-    * Urls are counted by host and leading path segments, and a tree is grown level by level. Where
-      a node has `many` or more different next segments with few urls each (`visits` on average),
-      the segment is variable and becomes `*`. Other segments whose blocked share does not differ
+    * Different paths are counted by host and leading segments, and a tree is grown level by level, `levels`
+      deep. Where a node has `many` or more different next segments over all hosts, and two
+      paths of a host have the same one with a chance under `shared`, the segment is variable and becomes
+      `*` on every host. Neither copies nor the size of a host or table change that chance. Other
+      segments whose blocked share does not differ
       significantly from that of all segments beside them merge into one branch, `~`.
     * A template is blocked if its smoothed blocked share exceeds `limit`. It is smoothed towards
       the share of the same template over all hosts, and that one towards the share of all labels.
@@ -57,27 +60,37 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], levels: int = 4, many
     verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(v)) for rule, v in rules.items()],
                          F.lit(None).cast("string")) if rules else F.lit(None).cast("string")
     parts = parts.withColumn("given", verdict)
-    tree = stored(parts.groupBy("host", "segments").agg(
-        F.count("*").alias("n"), F.count("given").alias("labelled"),
-        F.count_if(F.col("given") == "block").alias("blocked")), "url-tree").withColumn("node", F.lit(""))
-    sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
-    for level in range(levels):
-        tree = tree.withColumn("next", F.get("segments", F.lit(level)))
-        children = tree.filter("next is not null").groupBy("host", "node", "next").agg(*sums)
+    rest = stored(parts.select("host", "segments", "path", "given").distinct().groupBy("host", "segments").agg(
+        F.count("given").alias("labelled"), F.count_if(F.col("given") == "block").alias("blocked")), "url-tree")
+    rest, ended, level = rest.withColumn("node", F.lit("")), [], 0
+    while True:
+        ended.append(rest.filter(F.size("segments") <= level))
+        rest = rest.filter(F.size("segments") > level).withColumn("next", F.get("segments", F.lit(level)))
+        if rest.isEmpty():
+            break
+        children = rest.groupBy("host", "node", "next").agg(
+            F.count("*").cast("double").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        pairs = lambda n: n * (n - 1)
         parents = children.groupBy("host", "node").agg(
-            F.count("*").alias("branches"), F.sum("n").alias("all_n"),
+            F.sum("n").alias("all_n"), F.sum(pairs(F.col("n"))).alias("same"),
             (F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("share"))
+        within = parents.groupBy("node").agg(F.try_divide(F.sum("same"), F.sum(pairs(F.col("all_n")))).alias("within"))
+        # Where no host has two paths, those of different hosts are compared.
+        across = children.groupBy("node", "next").agg(F.sum("n").alias("n")).groupBy("node").agg(
+            F.count("*").alias("branches"), F.try_divide(F.sum(pairs(F.col("n"))), pairs(F.sum("n"))).alias("across"))
+        spread = within.join(across, "node").select(
+            "node", ((F.col("branches") >= many) & (F.coalesce("within", "across") < shared)).alias("variable"))
         # A branch differs if its share lies 1.96 standard errors or more from the common share.
         error = F.sqrt(F.greatest(F.col("share") * (1 - F.col("share")), F.lit(0.01))
                        / F.greatest("labelled", F.lit(1)))
         alike = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("share")) < 1.96 * error
-        variable = (F.col("branches") >= many) & (F.col("all_n") < visits * F.col("branches"))
-        branch = F.when(variable, "*").when((F.col("labelled") > 0) & alike, "~").otherwise(F.col("next"))
-        named = children.join(parents, ["host", "node"]).select("host", "node", "next", branch.alias("branch"))
-        tree = tree.join(named, ["host", "node", "next"], "left").select(
-            "host", "segments", "n", "labelled", "blocked",
-            F.when(F.col("branch").isNull(), F.col("node")).otherwise(F.concat("node", F.lit("/"), "branch")).alias("node"))
-    tree = stored(tree, "url-templates")
+        branch = F.when(F.col("variable"), "*").when((F.col("labelled") > 0) & alike, "~").otherwise(F.col("next"))
+        named = children.join(parents, ["host", "node"]).join(spread.filter("variable"), "node", "left").select(
+            "host", "node", "next", branch.alias("branch"))
+        rest = stored(rest.join(named, ["host", "node", "next"]).select(
+            "host", "segments", "labelled", "blocked", F.concat("node", F.lit("/"), "branch").alias("node")), "url-level")
+        level += 1
+    tree = stored(reduce(DataFrame.union, ended), "url-templates")
     total = tree.agg(((F.sum("blocked") + 0.5) / (F.sum("labelled") + 1)).alias("base"))
     base = F.lit(total.first()[0] or 0.0)
     smooth = lambda towards: (F.sum("blocked") + smoothing * towards) / (F.sum("labelled") + smoothing)

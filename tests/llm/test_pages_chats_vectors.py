@@ -39,6 +39,12 @@ def test_rules_decide_first_and_templates_the_rest(spark):
     assert len(rows) == len(given)
 
 
+def test_copies_and_small_hosts_do_not_change_templates(spark):
+    given = [f"http://large.com/en/{k}" for k in range(30)] + ["http://small.com/en/77"] + ["http://large.com/en/1"] * 200
+    df = spark.createDataFrame(list(enumerate(given)), "page_id bigint, url string")
+    assert {r.template for r in urls.judge_urls(df, {}).collect()} == {"/en/*"}
+
+
 def test_snapshots_of_a_growing_conversation_collapse(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None)]
     logged = {1: turns[:1], 2: turns[:2], 3: turns, 4: turns, 5: [("user", "bye")]}
