@@ -35,14 +35,14 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return F.coalesce(*reversed(tests))
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], levels: int = 4, many: int = 10, shared: float = 0.02,
+def judge_urls(pages: DataFrame, rules: Mapping[str, str], many: int = 10, shared: float = 0.02,
                smoothing: float = 8.0, limit: float = 0.5) -> DataFrame:
     """Every page with its host, path, the rule that fits (or null) and a verdict, allow or block.
 
     `rules` maps a rule to its verdict. Urls that a rule decides also serve as labels for the rest:
 
-    * Different paths are counted by host and leading segments, and a tree is grown level by level, `levels`
-      deep. Where a node has `many` or more different next segments over all hosts, and two
+    * Different paths are counted by host and leading segments, and a tree is grown level by level to
+      the last segment. Where a node has `many` or more different next segments over all hosts, and two
       paths of a host have the same one with a chance under `shared`, the segment is variable and becomes
       `*` on every host. Neither copies nor the size of a host or table change that chance. Other
       segments whose blocked share does not differ
@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], levels: int = 4, many
     `pages` has page_id and url. A null url, or one without `://`, has an empty host and path. Without
     any labels everything is allowed. Repeated rows are judged alike and all returned.
     """
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, levels)
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     parts = (pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
              .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
              .withColumn("segments", segments))

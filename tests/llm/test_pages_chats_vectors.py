@@ -45,6 +45,15 @@ def test_copies_and_small_hosts_do_not_change_templates(spark):
     assert {r.template for r in urls.judge_urls(df, {}).collect()} == {"/en/*"}
 
 
+def test_labels_differ_below_the_fourth_segment(spark):
+    given = [f"http://a.com/w/x/y/z/{part}/{k}" for part in ("good", "bad") for k in range(40)]
+    df = spark.createDataFrame(list(enumerate(given)), "page_id bigint, url string")
+    # Some pages of each part have a label.
+    rules = {f"a.com/w/x/y/z/{part}/{k}": verdict for part, verdict in (("good", "allow"), ("bad", "block")) for k in (1, 2, 3)}
+    rows = urls.judge_urls(df, rules).filter("rule is null").collect()
+    assert {(r.path.split("/")[5], r.verdict) for r in rows} == {("good", "allow"), ("bad", "block")}
+
+
 def test_snapshots_of_a_growing_conversation_collapse(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None)]
     logged = {1: turns[:1], 2: turns[:2], 3: turns, 4: turns, 5: [("user", "bye")]}
