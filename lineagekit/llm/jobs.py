@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineagekit.llm import bpe, chats, divergence, exact, html, minhash, packing, suffixes, toxicity, urls, vectors
+from lineagekit.llm import bpe, chats, divergence, exact, html, minhash, packing, suffixes, toxicity, urls, vectors, whitening
 from lineagekit.sources.tables import read_table
 
 # Parts of the web that the team has judged by hand.
@@ -91,3 +91,8 @@ def similar_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far apart the sources of each language are, and which words set each of them apart."""
     return divergence.source_divergence(read_table(spark, tables_dir, "documents").select("lang", "source", "text"))
+
+
+def whitened_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 main directions of all embeddings, at unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
