@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineagekit.llm import bpe, chats, divergence, exact, html, minhash, packing, suffixes, toxicity, urls, vectors, whitening
+from lineagekit.llm import bpe, chats, divergence, exact, html, minhash, mixing, packing, suffixes, toxicity, urls, vectors, whitening
 from lineagekit.sources.tables import read_table
 
 # Parts of the web that the team has judged by hand.
@@ -96,3 +96,10 @@ def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along the 16 main directions of all embeddings, at unit variance."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 3, 1 and 2 in turn."""
+    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    taken = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
