@@ -46,7 +46,7 @@ CODE_TOKEN_PATTERN = (
 WORD_START = r"^[\p{L}\p{M}_$#@]"
 NUMBER_START = r"^\p{N}"
 
-# Keywords that end a select list or a FROM clause in the scope where they appear.
+# Keywords that can end a select list or a FROM clause in the scope where they appear; see `starts_clause`.
 CLAUSE_WORDS = (
     "SELECT", "FROM", "WHERE", "GROUP", "HAVING", "ORDER", "LIMIT", "OFFSET", "FETCH",
     "UNION", "INTERSECT", "EXCEPT", "MINUS", "INSERT", "UPDATE", "DELETE", "MERGE",
@@ -102,3 +102,60 @@ def span(text: Column, start: Column, end: Column) -> Column:
 def is_name(kind: Column, up: Column) -> Column:
     """A word that is not a reserved word, or a quoted name."""
     return ((kind == "word") & ~up.isin(*NOT_ALIAS)) | (kind == "qid")
+
+
+SEP = "\x01"  # parts the tokens of a context; see `_context`
+_ANY = f"[^{SEP}]*+{SEP}"
+_NAME = f"[\\p{{L}}_$#@\"`][^{SEP}]*+{SEP}"
+
+
+def _words(words: str) -> str:
+    return f"(?:{'|'.join(words.split())}){SEP}"
+
+
+# Tokens that must be followed by a value or a name, so that no clause can start there.
+_OPERAND_FOLLOWS = (f"(?:(?:SELECT|DISTINCT|ALL|AND|OR|NOT|WHEN|THEN|ELSE|CASE|BY|LIKE|BETWEEN|IN|IS)|[-,(\\[=<>+/%|&^!~:]){SEP}")
+
+# Over a keyword's context: the two tokens before it, the word, and the three after it. What stands around
+# a word decides whether it starts a clause, or is a name or part of a longer phrase.
+CLAUSE_CONTEXT = "(?i)^" + "".join([
+    f"(?!{_ANY}\\.{SEP})", f"(?!{_ANY * 3}\\.{SEP}{_NAME})",               # beside a dot it is a name
+    f"(?!{_ANY}AS{SEP}(?!{_words(' '.join(STATEMENT_STARTS))}))",            # also after AS, which a statement may follow, though
+    f"(?!(?:IS|NOT){SEP}DISTINCT{SEP}FROM{SEP})",
+    _ANY, "(?:", "|".join([
+        f"{_ANY}(?:{_words('SELECT FROM WHERE HAVING')}|{_ANY}{SEP})",      # always, and any keyword at the text's end
+        f"{_ANY}{_words('GROUP ORDER')}BY{SEP}",
+        f"{_ANY}WITH{SEP}(?:RECURSIVE{SEP}|{_NAME}(?:\\(|AS{SEP}(?:\\(|MATERIALIZED|NOT){SEP}))",
+        f"(?:\\({SEP}|(?!{_OPERAND_FOLLOWS}){_ANY})VALUES{SEP}\\({SEP}",
+        f"(?!{_OPERAND_FOLLOWS}){_ANY}(?:" + "|".join([
+            f"{_words('UNION INTERSECT EXCEPT MINUS')}(?:{_words('SELECT ALL DISTINCT VALUES WITH FROM TABLE')}"
+            f"|\\({SEP}(?:SELECT|WITH|VALUES|\\(){SEP})",
+            f"{_words('LIMIT OFFSET')}(?![,)]|{_words('AS FROM')}|{SEP})",
+            f"FETCH{SEP}{_words('FIRST NEXT')}",
+            f"WINDOW{SEP}{_NAME}AS{SEP}\\({SEP}",
+            f"DELETE{SEP}(?!AS{SEP}){_NAME}",
+            f"{_words('QUALIFY RETURNING')}[*(]",
+            f"{_words('INSERT UPDATE MERGE CREATE ALTER DROP TRUNCATE SET INTO QUALIFY RETURNING')}(?!{_words('AS FROM')}){_NAME}",
+        ]) + ")",
+    ]), ")"])
+
+# A name, with or without an alias, up to a JOIN.
+JOIN_CONTEXT = f"(?i)^(?:(?!{_words('JOIN INNER LEFT RIGHT FULL CROSS NATURAL')})(?:{_NAME}|\\.{SEP}))*+{_words('JOIN INNER LEFT RIGHT FULL CROSS NATURAL')}"
+
+
+def _context(*columns: str) -> Column:
+    return F.concat(*[F.concat(F.coalesce(c, F.lit("")), F.lit(SEP)) for c in columns])
+
+
+def starts_clause() -> Column:
+    """Whether a token is a keyword that starts a clause or a statement at its place.
+
+    Most of these words can also be names or part of a longer phrase (`WITHIN GROUP (...)`, `timestamp
+    WITH time zone`, a column called offset), so the tokens around the word decide.
+    """
+    return F.col("up").isin(*CLAUSE_WORDS) & (F.col("kind") == "word") & _context("p2", "p1u", "up", "n1", "n2", "n3").rlike(CLAUSE_CONTEXT)
+
+
+def join_follows(first: int) -> Column:
+    """Whether a name, with or without an alias, runs from the following token `first` to a JOIN."""
+    return _context(*[f"n{i}" for i in range(first, 7)]).rlike(JOIN_CONTEXT)

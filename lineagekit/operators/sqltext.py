@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lineagekit.functions.sqltokens import (
-    CLAUSE_WORDS, CODE_TOKEN_PATTERN, JOIN_TYPES, STATEMENT_STARTS, TOKEN_PATTERN, collapse, is_name, span, token_kind,
-    unquote,
+    CLAUSE_WORDS, CODE_TOKEN_PATTERN, JOIN_TYPES, STATEMENT_STARTS, TOKEN_PATTERN, collapse, is_name, join_follows, span,
+    starts_clause, token_kind, unquote,
 )
 
 DOC = "doc"
@@ -139,18 +139,10 @@ def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
     replaced by its kind so long literals are never copied between rows.
     """
     t = _code_base(prepared)
-    kind, tok = F.col("kind"), F.col("tok")
-    up, before = F.col("up"), F.coalesce(F.col("p1u"), F.lit(""))
-    # A keyword is an ordinary name beside a dot or after AS (which a statement may follow, though),
-    # and `WITH (` after a table name opens hints.
-    named = (before == ".") | ((F.col("n1") == ".") & F.col("n2k").isin("word", "qid")) | (
-        (before == "AS") & ~up.isin(*STATEMENT_STARTS))
-    is_clause = up.isin(*CLAUSE_WORDS) & (kind == "word") & ~F.coalesce(named, F.lit(False)) & ~(
-        (up == "WITH") & F.coalesce(F.col("n1") == "(", F.lit(False))) & ~(
-        (up == "FROM") & (before == "DISTINCT") & F.coalesce(F.col("p2").isin("IS", "NOT"), F.lit(False)))
+    tok = F.col("tok")
     t = (t.withColumn("lvl", F.when(tok == ")", F.col("cum") + 1).otherwise(F.col("cum")))
          .withColumn("top_semi", (tok == ";") & (F.col("cum") <= 0))
-         .withColumn("is_clause", is_clause)
+         .withColumn("is_clause", starts_clause())
          .withColumn("is_comma", (tok == ",").cast("int")))
     if keep is not None:
         structural = tok.isin("(", ")", ",", ";") | F.col("is_clause") | F.col("is_last")
@@ -158,6 +150,8 @@ def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
     w2 = Window.partitionBy(DOC, "lvl").orderBy("pos").rowsBetween(*_ROWS_SO_FAR)
     opener = tok == "("
     reset = opener | F.col("top_semi")
+    # Joined tables in parentheses are a FROM clause of their own.
+    joined = opener & (F.col("n1k").isin("word", "qid")) & join_follows(2)
     is_select = (F.col("up") == "SELECT") & F.col("is_clause")
     t = t.select(
         "*",
@@ -165,9 +159,9 @@ def code_tokens(prepared: DataFrame, keep=None) -> DataFrame:
         F.last(F.when(opener, F.col("end")), ignorenulls=True).over(w2).alias("open_end"),
         F.last(F.when(opener, F.upper(F.col("n1")) == "SELECT"), ignorenulls=True)
         .over(w2).alias("subq_scope"),
-        F.last(F.when(opener, F.lit("(")).when(F.col("top_semi"), F.lit(";"))
+        F.last(F.when(joined, F.lit("FROM")).when(opener, F.lit("(")).when(F.col("top_semi"), F.lit(";"))
                .when(F.col("is_clause"), F.col("up")), ignorenulls=True).over(w2).alias("marker"),
-        F.last(F.when(reset, F.lit(False)).when(is_select, F.lit(True)), ignorenulls=True)
+        F.last(F.when(joined, F.lit(True)).when(reset, F.lit(False)).when(is_select, F.lit(True)), ignorenulls=True)
         .over(w2).alias("has_select"),
         F.last(F.when(is_select, F.col("pos")), ignorenulls=True).over(w2).alias("sel_pos"),
         F.sum("is_comma").over(w2).alias("_cc"),
@@ -197,14 +191,22 @@ def _with_subquery_depth(t: DataFrame) -> DataFrame:
 
 
 def _ref_candidate() -> F.Column:
-    """Tokens that can start a table reference: a name right after FROM, JOIN or a comma."""
-    return F.col("kind").isin("word", "qid") & F.col("p1u").isin("FROM", "JOIN", ",")
+    """Tokens that can start a table reference: a name right after FROM, JOIN, a comma or `(` before a JOIN."""
+    return F.col("kind").isin("word", "qid") & (F.col("p1u").isin("FROM", "JOIN", ",") | (F.col("p1u") == "(") & join_follows(1))
 
 
 # Words that stand for values, not columns.
 VALUE_WORDS = ("TRUE", "FALSE", "CURRENT_DATE", "CURRENT_TIMESTAMP", "CURRENT_USER", "INTERVAL", "DATE",
                "TIMESTAMP", "TOP", "ROWS", "RANGE", "ESCAPE")
 
+
+
+def _is_case_word(*words: str) -> F.Column:
+    """A keyword of a CASE; beside a dot or after AS it is a name."""
+    named = F.col("p1u").isin(".", "AS") | ((F.col("n1") == ".") & F.col("n2k").isin("word", "qid"))
+    return (F.col("kind") == "word") & F.col("up").isin(*words) & ~F.coalesce(named, F.lit(False))
+
+
 _CASE_WORDS = ("CASE", "WHEN", "THEN", "ELSE", "END")
 
 
@@ -217,7 +219,7 @@ def shared_tokens(prepared: DataFrame) -> DataFrame:
     once and materialize this table (for example with `checkpoint()`) instead of
     cutting the text once per extractor.
     """
-    keep = _ref_candidate() | ((F.col("kind") == "word") & F.col("up").isin(*_CASE_WORDS))
+    keep = _ref_candidate() | _is_case_word(*_CASE_WORDS)
     return code_tokens(prepared, keep=keep)
 
 
@@ -229,18 +231,21 @@ def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     after_from = (F.col("p1u") == "FROM") & ~(
         (F.col("p2") == "DISTINCT") & F.col("p3").isin("IS", "NOT")) & F.col("has_select")
     after_comma = (F.col("p1u") == ",") & (F.col("marker") == "FROM") & F.col("has_select")
-    after_join = F.col("p1u") == "JOIN"
-    is_ref = name_tok & (after_from | after_comma | after_join)
+    in_parens = (F.col("p1u") == "(") & join_follows(1)
+    after_join = (F.col("p1u") == "JOIN") | in_parens & F.coalesce(F.col("p2") == "JOIN", F.lit(False))
+    is_ref = name_tok & (after_from | after_comma | after_join | in_parens)
     t = t.withColumn("is_ref", is_ref)
     t = _with_subquery_depth(t.filter(F.col("is_ref") | F.col("tok").isin("(", ")")))
+    # For a name in parentheses: the third token before the `(`.
+    t = t.withColumn("p4", F.lag("p3").over(Window.partitionBy(DOC).orderBy("pos")))
     r = t.filter("is_ref")
     qualified = (F.col("n1") == ".") & F.col("n2k").isin("word", "qid")
     # database.schema.table: the last two parts count.
     three = qualified & (F.col("n3") == ".") & F.col("n4k").isin("word", "qid")
-    join_type = (F.when(F.col("p2") == "OUTER",
-                        F.when(F.col("p3").isin("LEFT", "RIGHT", "FULL"), F.col("p3")))
-                 .when(F.col("p2").isin(*JOIN_TYPES), F.col("p2"))
-                 .otherwise(F.lit("INNER")))
+    # The words before JOIN, which may stand before a parenthesis.
+    b1, b2 = (F.when(F.col("p1u") == "(", F.col(inner)).otherwise(F.col(outer)) for outer, inner in (("p2", "p3"), ("p3", "p4")))
+    join_type = (F.when(b1 == "OUTER", F.when(b2.isin("LEFT", "RIGHT", "FULL"), b2))
+                 .when(b1.isin(*JOIN_TYPES), b1).otherwise(F.lit("INNER")))
     r = r.select(
         DOC, "pos",
         F.when(after_join, F.lit("JOIN")).otherwise(F.lit("FROM")).alias("clause"),
@@ -276,6 +281,32 @@ def _numbered(r: DataFrame) -> DataFrame:
                     "join_type", "schema_name", "table_name", "alias", "depth")
 
 
+def _body_after(first: int) -> F.Column:
+    """Tokens from here to the `(` after AS [[NOT] MATERIALIZED], where AS is the following token `first`."""
+    after = [F.coalesce(F.upper(f"n{first + i}"), F.lit("")) for i in range(4)]
+    return F.when(after[0] == "AS", F.when(after[1] == "(", first + 1)
+                  .when((after[1] == "MATERIALIZED") & (after[2] == "("), first + 2)
+                  .when((after[1] == "NOT") & (after[2] == "MATERIALIZED") & (after[3] == "("), first + 3))
+
+
+def _cte_name() -> F.Column:
+    """A name that WITH defines without a list of columns."""
+    return F.col("kind").isin("word", "qid") & F.col("p1u").isin("WITH", "RECURSIVE", ",") & _body_after(1).isNotNull()
+
+
+def _cte_bodies(t: DataFrame) -> DataFrame:
+    """Where the body of each WITH name opens: doc, pos, cte (as written), statement, recursive."""
+    opens = t.filter(_cte_name()).select(DOC, (F.col("pos") + _body_after(1)).alias("pos"), unquote(F.col("tok")).alias("cte"),
+                                         "statement", (F.col("p1u") == "RECURSIVE").alias("recursive"))
+    # WITH name (columns) AS (: the list is found by its parentheses.
+    lists = t.filter((F.col("tok") == "(") & F.col("p1k").isin("word", "qid") & F.col("p2").isin("WITH", ",", "RECURSIVE"))
+    lists = lists.select(DOC, F.col("pos").alias("open_pos"), unquote(F.col("p1")).alias("cte"),
+                         (F.col("p2") == "RECURSIVE").alias("recursive"))
+    listed = t.filter((F.col("tok") == ")") & _body_after(1).isNotNull())
+    return opens.unionByName(listed.select(DOC, "open_pos", (F.col("pos") + _body_after(1)).alias("pos"), "statement")
+                             .join(lists, [DOC, "open_pos"]).drop("open_pos"))
+
+
 def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     """Source tables with CTE names resolved to the tables their bodies read.
 
@@ -284,29 +315,17 @@ def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     recursive and has the name of the real table it reads; the tables read inside CTE bodies stay,
     tagged with `via_cte`, the name as written of the innermost CTE whose body
     holds them (null when the main statement reads the table directly). CTE
-    bodies are found as the
-    parentheses after `WITH name AS` or `, name AS`, with or without a column list; they nest like intervals,
-    so a running count of body opens and closes gives each reference its
+    bodies nest like intervals, so a running count of body opens and closes gives each reference its
     innermost body, as for select items.
 
     Columns: doc, ordinal (as in `table_refs`, over the kept rows), clause,
     join_type, schema_name, table_name, alias, depth, via_cte.
     """
-    t = code_tokens(prepared, keep=_ref_candidate())
+    t = code_tokens(prepared, keep=_ref_candidate() | _cte_name())
     t = t.withColumn("statement", F.sum(F.col("top_semi").cast("int")).over(
         Window.partitionBy(DOC).orderBy("pos").rowsBetween(*_ROWS_SO_FAR)))
     refs = _refs(prepared, t)
-    body_open = ((F.col("tok") == "(") & (F.col("p1u") == "AS")
-                 & F.col("p3").isin("WITH", ",", "RECURSIVE"))
-    opens = t.filter(body_open).select(DOC, "pos", unquote(F.col("p2w")).alias("cte"), "statement",
-                                       (F.col("p3") == "RECURSIVE").alias("recursive"))
-    # WITH name (columns) AS (: the body opens two tokens after the list closes.
-    lists = t.filter((F.col("tok") == "(") & F.col("p1k").isin("word", "qid") & F.col("p2").isin("WITH", ",", "RECURSIVE"))
-    lists = lists.select(DOC, F.col("pos").alias("open_pos"), unquote(F.col("p1")).alias("cte"),
-                         (F.col("p2") == "RECURSIVE").alias("recursive"))
-    listed = t.filter((F.col("tok") == ")") & (F.upper("n1") == "AS") & (F.col("n2") == "("))
-    opens = opens.unionByName(listed.select(DOC, "open_pos", "pos", "statement").join(lists, [DOC, "open_pos"])
-                              .select(DOC, (F.col("pos") + 2).alias("pos"), "cte", "statement", "recursive"))
+    opens = _cte_bodies(t)
     closes = (t.filter((F.col("tok") == ")") & F.col("open_pos").isNotNull())
               .join(opens.select(DOC, F.col("pos").alias("open_pos")), [DOC, "open_pos"], "left_semi"))
     names = opens.groupBy(DOC, "statement", F.upper("cte").alias("cte")).agg(F.max("recursive").alias("recursive"))
@@ -426,7 +445,7 @@ def case_columns(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     AS or a bare trailing name, quotes removed) or null; `statement` is the
     item text with its alias, trimmed and whitespace-collapsed.
     """
-    is_case = (F.col("up") == "CASE") & (F.col("kind") == "word")
+    is_case = _is_case_word("CASE")
     t = code_tokens(prepared, keep=is_case) if t is None else t
     owned = (_owned_points(t, is_case).groupBy(DOC, F.col("o.i_id").alias("i_id"))
              .agg(F.first("o").alias("o")))
@@ -509,8 +528,7 @@ def case_branches(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     a nested CASE stays inside its parent's text. A missing END lets the last
     value run to the end of the text.
     """
-    t = (_code_base(prepared) if t is None else t).filter((F.col("kind") == "word")
-                                    & F.col("up").isin("CASE", "WHEN", "THEN", "ELSE", "END"))
+    t = (_code_base(prepared) if t is None else t).filter(_is_case_word(*_CASE_WORDS))
     w = Window.partitionBy(DOC).orderBy("pos")
     w_run = w.rowsBetween(*_ROWS_SO_FAR)
     delta = F.when(F.col("up") == "CASE", 1).when(F.col("up") == "END", -1).otherwise(0)
