@@ -161,7 +161,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         draw, f"doc_id bigint, size bigint, source_size bigint, target double, spans array<{SPAN}>")
 
 
-def laid_out(sized: DataFrame, rows: int, together: int = 100_000) -> DataFrame:
+def laid_out(sized: DataFrame, rows: int, together: int = 5_000) -> DataFrame:
     """`sized` with start: the words of the same source before each document.
 
     Documents are summed up in buckets of about `together`, and then the buckets.
