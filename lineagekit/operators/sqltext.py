@@ -181,7 +181,7 @@ def _alias(k1: str, k2: str) -> F.Column:
             .when(is_name(n1k, up1), unquote(n1)))
 
 
-def _with_subquery_depth(t: DataFrame) -> DataFrame:
+def with_subquery_depth(t: DataFrame) -> DataFrame:
     """Subquery depth: open parentheses whose first word is SELECT, at each token."""
     w = Window.partitionBy(DOC).orderBy("pos").rowsBetween(*_ROWS_SO_FAR)
     opens = (F.col("tok") == "(") & (F.upper(F.col("n1")) == "SELECT")
@@ -190,7 +190,7 @@ def _with_subquery_depth(t: DataFrame) -> DataFrame:
     return t.withColumn("sq", F.sum(delta).over(w))
 
 
-def _ref_candidate() -> F.Column:
+def ref_candidate() -> F.Column:
     """Tokens that can start a table reference: a name right after FROM, JOIN, a comma or `(` before a JOIN."""
     return F.col("kind").isin("word", "qid") & (F.col("p1u").isin("FROM", "JOIN", ",") | (F.col("p1u") == "(") & join_follows(1))
 
@@ -219,29 +219,43 @@ def shared_tokens(prepared: DataFrame) -> DataFrame:
     once and materialize this table (for example with `checkpoint()`) instead of
     cutting the text once per extractor.
     """
-    keep = _ref_candidate() | _is_case_word(*_CASE_WORDS)
+    keep = ref_candidate() | _is_case_word(*_CASE_WORDS)
     return code_tokens(prepared, keep=keep)
 
 
-def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
-    """Table references with the token position they start at (see `table_refs`)."""
-    t = code_tokens(prepared, keep=_ref_candidate()) if t is None else t
+def name_parts() -> tuple[F.Column, F.Column, F.Column]:
+    """Schema, table and alias of the name that starts at a token; of database.schema.table the last two count."""
+    two = (F.col("n1") == ".") & F.col("n2k").isin("word", "qid")
+    three = two & (F.col("n3") == ".") & F.col("n4k").isin("word", "qid")
+    return (F.when(three, unquote(F.col("n2"))).when(two, unquote(F.col("tok"))),
+            F.when(three, unquote(F.col("n4"))).when(two, unquote(F.col("n2"))).otherwise(unquote(F.col("tok"))),
+            F.when(three, _alias("n5", "n6")).when(two, _alias("n3", "n4")).otherwise(_alias("n1", "n2")))
+
+
+def _after_join() -> F.Column:
+    return (F.col("p1u") == "JOIN") | (F.col("p1u") == "(") & join_follows(1) & F.coalesce(F.col("p2") == "JOIN", F.lit(False))
+
+
+def is_reference() -> F.Column:
+    """Whether a table reference starts at a token; see `table_refs`."""
     kind = F.col("kind")
-    name_tok = (kind.isin("word", "qid")) & is_name(kind, F.col("up"))
     after_from = (F.col("p1u") == "FROM") & ~(
         (F.col("p2") == "DISTINCT") & F.col("p3").isin("IS", "NOT")) & F.col("has_select")
     after_comma = (F.col("p1u") == ",") & (F.col("marker") == "FROM") & F.col("has_select")
     in_parens = (F.col("p1u") == "(") & join_follows(1)
-    after_join = (F.col("p1u") == "JOIN") | in_parens & F.coalesce(F.col("p2") == "JOIN", F.lit(False))
-    is_ref = name_tok & (after_from | after_comma | after_join | in_parens)
-    t = t.withColumn("is_ref", is_ref)
-    t = _with_subquery_depth(t.filter(F.col("is_ref") | F.col("tok").isin("(", ")")))
+    return kind.isin("word", "qid") & is_name(kind, F.col("up")) & (after_from | after_comma | _after_join() | in_parens)
+
+
+def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
+    """Table references with the token position they start at (see `table_refs`)."""
+    t = code_tokens(prepared, keep=ref_candidate()) if t is None else t
+    t = t.withColumn("is_ref", is_reference())
+    t = with_subquery_depth(t.filter(F.col("is_ref") | F.col("tok").isin("(", ")")))
     # For a name in parentheses: the third token before the `(`.
     t = t.withColumn("p4", F.lag("p3").over(Window.partitionBy(DOC).orderBy("pos")))
     r = t.filter("is_ref")
-    qualified = (F.col("n1") == ".") & F.col("n2k").isin("word", "qid")
-    # database.schema.table: the last two parts count.
-    three = qualified & (F.col("n3") == ".") & F.col("n4k").isin("word", "qid")
+    schema, table, alias = name_parts()
+    after_join = _after_join()
     # The words before JOIN, which may stand before a parenthesis.
     b1, b2 = (F.when(F.col("p1u") == "(", F.col(inner)).otherwise(F.col(outer)) for outer, inner in (("p2", "p3"), ("p3", "p4")))
     join_type = (F.when(b1 == "OUTER", F.when(b2.isin("LEFT", "RIGHT", "FULL"), b2))
@@ -250,11 +264,7 @@ def _refs(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
         DOC, "pos",
         F.when(after_join, F.lit("JOIN")).otherwise(F.lit("FROM")).alias("clause"),
         F.when(after_join, join_type).alias("join_type"),
-        F.when(three, unquote(F.col("n2"))).when(qualified, unquote(F.col("tok"))).alias("schema_name"),
-        F.when(three, unquote(F.col("n4"))).when(qualified, unquote(F.col("n2")))
-        .otherwise(unquote(F.col("tok"))).alias("table_name"),
-        F.when(three, _alias("n5", "n6")).when(qualified, _alias("n3", "n4"))
-        .otherwise(_alias("n1", "n2")).alias("alias"),
+        schema.alias("schema_name"), table.alias("table_name"), alias.alias("alias"),
         F.col("sq").cast("int").alias("depth"),
         "sel_pos",
     )
@@ -281,7 +291,32 @@ def _numbered(r: DataFrame) -> DataFrame:
                     "join_type", "schema_name", "table_name", "alias", "depth")
 
 
-def _body_after(first: int) -> F.Column:
+_SET_OPERATORS = ("UNION", "ALL", "DISTINCT", "INTERSECT", "EXCEPT", "MINUS")
+
+
+def with_statements(t: DataFrame) -> DataFrame:
+    """Tokens with `statement`, the number of their statement in the document.
+
+    A statement ends at its semicolon or, without one, before an INSERT, CREATE, UPDATE, WITH or SELECT outside
+    parentheses that cannot continue it: a SELECT continues an INSERT or WITH, and follows AS or a set operator.
+    """
+    top = F.col("cum") <= 0
+    word = F.when(F.col("is_clause") & top, F.col("up"))
+    opening = word.isin("INSERT", "CREATE", "UPDATE", "WITH", "SELECT")
+    earlier = Window.partitionBy(DOC, top).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("_last", F.last(F.when(F.col("top_semi"), F.lit(";")).when(opening | (word == "VALUES"), word), ignorenulls=True).over(earlier))
+    before, last = F.coalesce("p1u", F.lit("")), F.coalesce("_last", F.lit(";"))
+    continues = (
+        F.when(word == "SELECT", last.isin("INSERT", "WITH") | before.isin("AS", *_SET_OPERATORS))
+        .when(word == "WITH", (last == "INSERT") | before.isin("AS", *_SET_OPERATORS))
+        .when(word == "UPDATE", (last == "WITH") | before.isin("FOR", "THEN", "KEY", "DO"))
+        .when(word == "INSERT", (last == "WITH") | (before == "THEN")).otherwise(False))
+    starts = F.col("top_semi") | F.coalesce(opening, F.lit(False)) & (last != ";") & ~continues
+    so_far = Window.partitionBy(DOC).orderBy("pos").rowsBetween(*_ROWS_SO_FAR)
+    return t.withColumn("statement", F.sum(starts.cast("int")).over(so_far)).drop("_last")
+
+
+def body_after(first: int) -> F.Column:
     """Tokens from here to the `(` after AS [[NOT] MATERIALIZED], where AS is the following token `first`."""
     after = [F.coalesce(F.upper(f"n{first + i}"), F.lit("")) for i in range(4)]
     return F.when(after[0] == "AS", F.when(after[1] == "(", first + 1)
@@ -289,21 +324,21 @@ def _body_after(first: int) -> F.Column:
                   .when((after[1] == "NOT") & (after[2] == "MATERIALIZED") & (after[3] == "("), first + 3))
 
 
-def _cte_name() -> F.Column:
+def cte_name() -> F.Column:
     """A name that WITH defines without a list of columns."""
-    return F.col("kind").isin("word", "qid") & F.col("p1u").isin("WITH", "RECURSIVE", ",") & _body_after(1).isNotNull()
+    return F.col("kind").isin("word", "qid") & F.col("p1u").isin("WITH", "RECURSIVE", ",") & body_after(1).isNotNull()
 
 
 def _cte_bodies(t: DataFrame) -> DataFrame:
     """Where the body of each WITH name opens: doc, pos, cte (as written), statement, recursive."""
-    opens = t.filter(_cte_name()).select(DOC, (F.col("pos") + _body_after(1)).alias("pos"), unquote(F.col("tok")).alias("cte"),
+    opens = t.filter(cte_name()).select(DOC, (F.col("pos") + body_after(1)).alias("pos"), unquote(F.col("tok")).alias("cte"),
                                          "statement", (F.col("p1u") == "RECURSIVE").alias("recursive"))
     # WITH name (columns) AS (: the list is found by its parentheses.
     lists = t.filter((F.col("tok") == "(") & F.col("p1k").isin("word", "qid") & F.col("p2").isin("WITH", ",", "RECURSIVE"))
     lists = lists.select(DOC, F.col("pos").alias("open_pos"), unquote(F.col("p1")).alias("cte"),
                          (F.col("p2") == "RECURSIVE").alias("recursive"))
-    listed = t.filter((F.col("tok") == ")") & _body_after(1).isNotNull())
-    return opens.unionByName(listed.select(DOC, "open_pos", (F.col("pos") + _body_after(1)).alias("pos"), "statement")
+    listed = t.filter((F.col("tok") == ")") & body_after(1).isNotNull())
+    return opens.unionByName(listed.select(DOC, "open_pos", (F.col("pos") + body_after(1)).alias("pos"), "statement")
                              .join(lists, [DOC, "open_pos"]).drop("open_pos"))
 
 
@@ -321,9 +356,8 @@ def cte_resolved_refs(prepared: DataFrame) -> DataFrame:
     Columns: doc, ordinal (as in `table_refs`, over the kept rows), clause,
     join_type, schema_name, table_name, alias, depth, via_cte.
     """
-    t = code_tokens(prepared, keep=_ref_candidate() | _cte_name())
-    t = t.withColumn("statement", F.sum(F.col("top_semi").cast("int")).over(
-        Window.partitionBy(DOC).orderBy("pos").rowsBetween(*_ROWS_SO_FAR)))
+    t = code_tokens(prepared, keep=ref_candidate() | cte_name())
+    t = with_statements(t)
     refs = _refs(prepared, t)
     opens = _cte_bodies(t)
     closes = (t.filter((F.col("tok") == ")") & F.col("open_pos").isNotNull())
@@ -362,7 +396,7 @@ def subqueries(prepared: DataFrame, t: DataFrame | None = None) -> DataFrame:
     bodies and unclosed spans give no row.
     """
     t = code_tokens(prepared, keep=F.lit(False)) if t is None else t
-    t = _with_subquery_depth(t.filter(F.col("tok").isin("(", ")")))
+    t = with_subquery_depth(t.filter(F.col("tok").isin("(", ")")))
     closes = t.filter((F.col("tok") == ")") & F.coalesce(F.col("subq_scope"), F.lit(False))
                       & F.col("open_pos").isNotNull())
     closes = closes.withColumn("alias", _alias("n1", "n2")).filter(F.col("alias").isNotNull())
@@ -477,7 +511,7 @@ def column_lineage(prepared: DataFrame) -> DataFrame:
     follows = F.upper(F.coalesce("n1", F.lit("")))
     bare = (is_name(F.col("kind"), F.col("up")) & ~F.coalesce(F.col("p1u").isin(".", "AS"), F.lit(False))
             & ~follows.isin(".", "(") & ~F.col("up").isin(*VALUE_WORDS))
-    t = code_tokens(prepared, keep=qualified | bare | _ref_candidate())
+    t = code_tokens(prepared, keep=qualified | bare | ref_candidate())
     t = (t.withColumn("_q", F.when(qualified, unquote(F.col("tok"))))
          .withColumn("_c", F.when(qualified, unquote(F.col("n2"))).otherwise(unquote(F.col("tok"))))
          .withColumn("_after", F.coalesce("p1u", F.lit("")))
