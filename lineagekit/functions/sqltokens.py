@@ -159,3 +159,30 @@ def starts_clause() -> Column:
 def join_follows(first: int) -> Column:
     """Whether a name, with or without an alias, runs from the following token `first` to a JOIN."""
     return _context(*[f"n{i}" for i in range(first, 7)]).rlike(JOIN_CONTEXT)
+
+
+# A statement in parts, each (blanks and comments)(text in quotes, a quoted name, other text).
+_TEMPLATE_PARTS = (
+    r"(?sU)((?:\s++|/\*.*?(?:\*/|\z)|--[^\r\n]*+)*+)("
+    r"'[^']*+(?:''[^']*+)*+'?|‘[^’]*+(?:’’[^’]*+)*+’?|“[^”]*+(?:””[^”]*+)*+”?"
+    r"|\"[^\"]*+(?:\"\"[^\"]*+)*+\"?|`[^`]*+`?"
+    r"|[^\s'\"`‘“/-]++|.|\z)"
+)
+_NUMBER = r"(?<![\p{L}\p{N}_])[0-9]+(?:\.[0-9]+)?(?![\p{L}\p{N}_])"
+
+
+def statement_template(sql: Column) -> Column:
+    """A statement without what differs between its runs.
+
+    Text in quotes and numbers become ?, comments and white space one blank, and letters lower case; quoted
+    names stay as they are. Blanks around it and semicolons at its end are removed.
+    """
+    parts = F.arrays_zip(*[F.regexp_extract_all(sql, F.lit(_TEMPLATE_PARTS), F.lit(i)).alias(name) for i, name in ((1, "gap"), (2, "text"))])
+
+    def shown(part: Column) -> Column:
+        first = F.substring(part["text"], 1, 1)
+        text = (F.when(first.isin("'", "‘", "“"), F.lit("?")).when(first.isin('"', "`"), part["text"])
+                .otherwise(F.lower(F.regexp_replace(part["text"], _NUMBER, "?"))))
+        return F.concat(F.when(part["gap"] == "", "").otherwise(" "), text)
+
+    return F.regexp_replace(F.array_join(F.transform(parts, shown), ""), r"^ +|[ ;]+$", "")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-STRICT_TOKEN = (r'(?s)\A(?:"[^"\\\x00-\x1F]*+(?:\\["\\/bfnrtu][^"\\\x00-\x1F]*+)*+"|[{}\[\]:,]'
+STRICT_TOKEN = (r'(?s)\A(?:"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})[^"\\\x00-\x1F]*+)*+"|[{}\[\]:,]'
                 r'|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null|)\z')
 JSON_TOKEN_PATTERN = (
     r"(?s)\s*+(?:"
@@ -93,3 +93,20 @@ def key_lookup(docs: DataFrame, id_col: str, doc_col: str, key: str) -> DataFram
     found = found.select("_id", value.alias("value"))
     return (base.select("_id").join(found, "_id", "left")
             .select(F.col("_id").alias(id_col), "value"))
+
+
+def string_values(docs: DataFrame, doc_col: str) -> DataFrame:
+    """`docs` with one row for each string value of the document, at any depth, as column `value`.
+
+    Keys and JSON text held in a string do not count; under a repeated key every value does. Null and invalid
+    documents give no rows.
+    """
+    tokens = F.transform(F.regexp_extract_all(doc_col, F.lit(JSON_TOKEN_PATTERN), F.lit(0)), lambda t: F.regexp_replace(t, r"^\s+", ""))
+    rows = docs.withColumn("_tokens", tokens)
+    # One value in brackets is an array of one, unless the text closes the bracket itself.
+    depth = F.aggregate("_tokens", F.lit(0), lambda d, t: F.when(d < 0, d).otherwise(
+        d + F.when(t.isin("{", "["), 1).when(t.isin("}", "]"), -1).otherwise(0)))
+    whole = F.json_array_length(F.concat(F.lit("["), doc_col, F.lit("]"))) == 1
+    valid = rows.filter(whole & (depth == 0) & F.forall("_tokens", lambda t: t.rlike(STRICT_TOKEN)))
+    values = F.filter("_tokens", lambda t, i: t.startswith('"') & ~F.coalesce(F.get("_tokens", i + 1) == ":", F.lit(False)))
+    return (valid.withColumn("value", F.explode(values)).withColumn("value", json_string_value(F.col("value"))).drop("_tokens"))

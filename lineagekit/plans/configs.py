@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineagekit.operators.jsondoc import key_lookup
-from lineagekit.sources.tables import job_configs
+from lineagekit.operators.jsondoc import key_lookup, string_values
+from lineagekit.sources.tables import job_configs, object_nodes
 
 
 def latest_configs(configs: DataFrame) -> DataFrame:
@@ -24,9 +24,21 @@ def config_owner_by_job(configs: DataFrame, key: str = "owner") -> DataFrame:
         "job_name", "config_id", key)
 
 
+def job_object_usage(configs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Catalog objects that the latest configuration of each job names: job_name, config_id, object, n_mentions."""
+    named = (string_values(latest_configs(configs), "doc").groupBy("job_name", "config_id", F.col("value").alias("object"))
+             .agg(F.count("*").alias("n_mentions")))
+    return named.join(nodes.select(F.col("id").alias("object")).distinct(), "object", "left_semi").select(
+        "job_name", "config_id", "object", "n_mentions")
+
+
 def json_key_lookup_job(spark: SparkSession, tables_dir: str, key: str = "owner") -> DataFrame:
     return key_lookup(job_configs(spark, tables_dir), "config_id", "doc", key)
 
 
 def config_owners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return config_owner_by_job(job_configs(spark, tables_dir))
+
+
+def job_object_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_object_usage(job_configs(spark, tables_dir), object_nodes(spark, tables_dir))

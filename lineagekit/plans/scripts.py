@@ -39,7 +39,7 @@ def _prepared(scripts: DataFrame, carry=()) -> DataFrame:
     return st.prepare(scripts, "script_id", "sql", carry)
 
 
-def _current_prepared(scripts: DataFrame, carry=()) -> DataFrame:
+def current_prepared(scripts: DataFrame, carry=()) -> DataFrame:
     """The prepared text of current scripts.
 
     They are picked from the small columns, so the text is shuffled once, by script.
@@ -138,7 +138,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def current_refs(scripts: DataFrame) -> DataFrame:
     """References of current scripts with path, committed_at and the qualified name."""
-    prepared = _current_prepared(scripts, carry=("path", "committed_at"))
+    prepared = current_prepared(scripts, carry=("path", "committed_at"))
     refs = st.table_refs(prepared).join(prepared.select(st.DOC, "path", "committed_at"), st.DOC)
     return _as_script(refs).withColumn("name", st.qualified_name())
 
@@ -270,7 +270,7 @@ def reference_drift_by_repo(scripts: DataFrame) -> DataFrame:
 
 
 def current_case_branches(scripts: DataFrame) -> DataFrame:
-    prepared = _current_prepared(scripts, carry=("path",))
+    prepared = current_prepared(scripts, carry=("path",))
     return (st.case_branches(prepared).join(prepared.select(st.DOC, "path"), st.DOC))
 
 
@@ -282,7 +282,7 @@ def distinct_case_rules(scripts: DataFrame) -> DataFrame:
 
 def case_column_search(scripts: DataFrame, name: str) -> DataFrame:
     """Definitions of a derived column, by name ignoring letter case, in current scripts."""
-    prepared = _current_prepared(scripts, carry=("path",))
+    prepared = current_prepared(scripts, carry=("path",))
     cols = st.case_columns(prepared).filter(F.lower(F.col("name")) == F.lit(name.lower()))
     return (cols.join(prepared.select(st.DOC, "path"), st.DOC)
             .select("path", F.col(st.DOC).alias("script_id"), "ordinal", "name", "statement"))
@@ -297,7 +297,7 @@ def script_complexity(scripts: DataFrame) -> DataFrame:
     instead of reading, de-duplicating and tokenizing the text four times.
     """
     require_checkpoint_dir(scripts.sparkSession)
-    prepared = _current_prepared(scripts, carry=("path",)).checkpoint()
+    prepared = current_prepared(scripts, carry=("path",)).checkpoint()
     t = st.shared_tokens(prepared).checkpoint()
     refs = (st.table_refs(prepared, t).withColumn("name", st.qualified_name())
             .groupBy(st.DOC).agg(F.count(F.lit(1)).alias("n_refs"),
