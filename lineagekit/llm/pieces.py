@@ -35,7 +35,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 1_000_000):
+                 limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self._forget()
 
@@ -72,7 +72,7 @@ class PieceEncoder:
         return self.store[at], np.diff(bounds)
 
 
-def in_blocks(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+def in_blocks(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about `chars` characters together, to bound memory."""
     block, size = [], 0
     for text in texts:

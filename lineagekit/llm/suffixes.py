@@ -3,7 +3,8 @@
 Every string of PASSAGE bytes that also starts earlier in the corpus is removed. Equal strings must meet
 in one suffix array, wherever they stand, so texts are cut into segments first: the smallest hash of the
 grams in a string names its shard, and neighbouring strings with the same name travel as one segment.
-Only shards that hold more than one segment are built.
+Of equal segments all but the first repeat whole, which their hashes tell; texts are sent to a suffix array only
+where different segments share a name.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from lineagekit.llm.shingles import mixed
 from lineagekit.llm.store import stored
@@ -25,6 +27,8 @@ GRAMS = PASSAGE - GRAM + 1   # grams in a string
 LONGEST = 4096               # most strings in one segment
 CROWDED = 2000               # segments with one name beyond which they are spread over several shards
 ARRAY = 2_000_000            # bytes of one suffix array, about
+START = 1 << 14              # a place packs a segment's first byte, its strings and whether its gram stands there repeatedly
+BASE = 0xE7037ED1A0B428DB    # odd, so that powers can be undone
 VALUES = mixed(np.arange(257, 513, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -45,8 +49,19 @@ def rolling(data: np.ndarray, width: int, base: int) -> np.ndarray:
     return mixed(out)
 
 
-def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Name, first string, number of strings, and whether the naming gram stands there repeatedly."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes between each start and stop, equal for equal bytes wherever they stand."""
+    def powers(base: int) -> np.ndarray:
+        steps = np.full(len(data) + 1, base, np.uint64)
+        steps[0] = 1
+        return np.multiply.accumulate(steps)
+
+    sums = np.append(np.uint64(0), np.cumsum(VALUES[data] * powers(BASE)[:-1]))
+    return mixed((sums[stops] - sums[starts]) * powers(pow(BASE, -1, 1 << 64))[starts] + (stops - starts).astype(np.uint64))
+
+
+def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name, place and hash of each segment; see START."""
     grams = rolling(data, GRAM, 0x2545F4914F6CDD1D)
     lowest, size = grams, 1
     while size * 2 <= GRAMS:
@@ -66,7 +81,7 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     ends = np.cumsum(reach)
     at = np.arange(ends[-1]) + np.repeat(starts - ends + reach, reach)
     times = np.add.reduceat(grams[at] == np.repeat(names, reach), ends - reach, dtype=np.int64)
-    return names.view(np.int64), starts, sizes, times > 1
+    return names.view(np.int64), starts * START + sizes * 2 + (times > 1), span_hashes(data, starts, starts + sizes + PASSAGE - 1).view(np.int64)
 
 
 def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -219,21 +234,15 @@ def _found(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, *hashes: np.nda
 
 
 def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings that another shard has earlier; rows are sorted by hashes, document and start.
-
-    The first row of each hash is found by binary search in the sorted column.
-    """
+    """Strings that another shard has earlier: all but the first of equal hashes, which rows are sorted by, then by place."""
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
         a, b = (batch.column(n).to_numpy() for n in ("hash", "hash2"))
         same = np.append((a[0], b[0]) == last, (a[1:] == a[:-1]) & (b[1:] == b[:-1]))
-        firsts = np.flatnonzero(~same)
-        first = firsts[np.maximum(np.searchsorted(firsts, np.arange(len(a)), side="right") - 1, 0)] if len(firsts) else np.full(len(a), -1)
-        later = same | (first < np.arange(len(a)))
         last = (a[-1], b[-1])
-        yield batch.select(["doc_id", "start", "stop"]).filter(pa.array(later))
+        yield batch.select(["doc_id", "start", "stop"]).filter(pa.array(same))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -247,14 +256,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     rows.append((doc, *segments(data)))
             if rows:
                 doc = np.repeat(np.array([r[0] for r in rows], np.int64), [len(r[1]) for r in rows])
-                columns = [doc, *(np.concatenate([r[k] for r in rows]) for k in range(1, 5))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "name", "start", "strings", "again"])
-
-    cut = stored(docs.select("doc_id", "text").mapInArrow(
-        name, "doc_id bigint, name bigint, start bigint, strings bigint, again boolean"), "segments")
-    shared = cut.groupBy("name").agg(F.count("*").alias("segments"), F.max("again").alias("again"))
-    shared = shared.filter("segments > 1 or again").select("name", F.ceil(F.col("segments") / CROWDED).alias("shards"))
-    needed = cut.join(shared, "name").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "strings", "shards", cut["again"])).alias("cuts"))
+                columns = [doc, *(np.concatenate([r[k] for r in rows]) for k in range(1, 4))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "name", "place", "hash"])
+
+    cut = docs.select("doc_id", "text").mapInArrow(name, "doc_id bigint, name bigint, place bigint, hash bigint")
+    # One exchange by name tells which segments are copies and which names hold different ones.
+    by_name = Window.partitionBy("name").orderBy("hash", "doc_id", "place")
+    whole = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    again = F.col("place").bitwiseAND(1) == 1
+    cut = cut.withColumn("copy", F.coalesce(F.lag("hash").over(by_name) == F.col("hash"), F.lit(False)))
+    cut = cut.withColumn("different", F.count_if(~F.col("copy")).over(whole)).withColumn("inner", F.max(again).over(whole))
+    start, strings = F.shiftright("place", 14), F.shiftright(F.col("place").bitwiseAND(START - 1), 1)
+    shared = stored(cut.filter("copy or different > 1 or inner").select(
+        "name", "doc_id", start.alias("start"), strings.alias("strings"), again.alias("again"), "copy",
+        F.ceil(F.col("different") / CROWDED).alias("shards")), "segments")
+    copies = shared.filter("copy").select("doc_id", "start", (F.col("start") + F.col("strings") + PASSAGE - 1).alias("stop"))
+    needed = shared.filter("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "strings", "shards", "again")).alias("cuts"))
     part = F.substring(F.col("bytes"), F.col("cut.start").cast("int") + 1, F.col("cut.strings").cast("int") + PASSAGE - 1)
     texts = docs.select("doc_id", F.encode(F.col("text"), "UTF-8").alias("bytes")).join(needed, "doc_id")
     texts = texts.select("doc_id", "bytes", F.explode("cuts").alias("cut")).select(
@@ -262,7 +279,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shards = texts.repartition("name", "shard").sortWithinPartitions("name", "shard", "doc_id", "start")
     found = stored(shards.mapInArrow(search_shards, FOUND), "repeats")
     across = found.filter("hash is not null").repartition("hash").sortWithinPartitions("hash", "hash2", "doc_id", "start")
-    return found.filter("hash is null").select("doc_id", "start", "stop").union(across.mapInArrow(merge_shards, SPANS))
+    return copies.union(found.filter("hash is null").select("doc_id", "start", "stop")).union(across.mapInArrow(merge_shards, SPANS))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ class ToxicityModel:
 
         Each different token is judged once for many texts.
         """
-        if len(self.known) > 500_000:
+        if len(self.known) > 200_000:
             self.known.clear()
         found: dict[str, float] = {}
         for token in set(text.split()):
@@ -230,10 +230,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, limit: float = 0.3, **o
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labelled, **options))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
-            scores = [shared.value.score(t or "") for t in batch.column("text").to_pylist()]
+            scores = [model.score(t.as_py() or "") for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "score"])
+        # Workers outlive their tasks and would keep the judged tokens.
+        model.known.clear()
 
     fields = StructType([*docs.schema.fields, StructField("score", DoubleType())])
     return docs.mapInArrow(judge, fields).withColumn("predicted", (F.col("score") >= limit).cast("int"))
