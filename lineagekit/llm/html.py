@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from lineagekit.llm.store import stored
+
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody "
              "td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("button datalist form head iframe noscript object option select svg template textarea title".split())
+HIDDEN = set("button datalist head iframe label legend noscript object option select svg template textarea title".split())
 RAW = ("script", "style", "textarea", "title", "iframe", "noscript")
 # An opening tag ends these open elements.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -39,9 +41,12 @@ PARTS = set("ad ads advert advertisement advertising banner breadcrumb breadcrum
             "cookies disqus footer header menu modal nav navbar navigation newsletter notice pagination popup promo "
             "promoted promotion related replies reply respond share sharing sidebar signup social sponsor sponsored "
             "subscribe toolbar widget".split())
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.S)
+CLOSED = re.compile(r"(?:^|[\s\"'])/$")  # after the attributes of a drawing without content
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+|(?<=[a-z])[A-Z][a-z]+")
+# Words of class names that tell what a page has or allows, not what an element is.
+STATES = set("closed enabled disabled has hide is no off on open show with without".split())
 
 
 @dataclass
@@ -52,6 +57,7 @@ class Page:
     tags: list[str] = field(default_factory=lambda: [""])
     names: list[list[str]] = field(default_factory=lambda: [[]])
     texts: list[tuple[int, int, str]] = field(default_factory=list)
+    apart: list[bool] = field(default_factory=lambda: [False])  # by tag or names a part beside the article
 
 
 def read_page(html: str) -> Page:
@@ -93,7 +99,7 @@ def read_page(html: str) -> Page:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if tag in VOID:
+        if tag in VOID or tag in ("svg", "math") and CLOSED.search(found[3]):
             if tag == "br" and not hidden:
                 page.texts.append((open_[-1], block, " "))
             continue
@@ -104,15 +110,39 @@ def read_page(html: str) -> Page:
                 break
             if page.tags[open_[k]] in WITHIN | HIDDEN or (ends == {"p"} and page.tags[open_[k]] in BLOCKS):
                 break
-        names = [w.lower() for m in NAMES.finditer(found[3]) for w in WORD.findall(m[1] or m[2] or m[3] or "")]
+        names = [part_name(name) for m in NAMES.finditer(found[3]) for name in (m[1] or m[2] or m[3] or "").split()]
+        names = [] if tag in ("html", "body") else [n for n in names if n and (tag not in MAIN or " " not in n)]
         page.parents.append(open_[-1])
         page.tags.append(tag)
         page.names.append(names)
+        page.apart.append(tag in OUTSIDE or any(PARTS & set(name.split()) for name in names))
         open_.append(len(page.tags) - 1)
         hidden += tag in HIDDEN
+    if "form" in page.tags:
+        mark_forms(page)
     return page
 
 
+def part_name(name: str) -> str:
+    """The first and last word of a class name, which say what an element is; nothing for the name of a state."""
+    words = [w.lower() for w in WORD.findall(name)]
+    return "" if STATES & set(words) else " ".join(dict.fromkeys([*words[:1], *words[-1:]]))
+
+
+def mark_forms(page: Page) -> None:
+    """Set forms apart, but not those that wrap the page: with its article or more than half of its text inside."""
+    inside = [tag in MAIN for tag in page.tags]
+    chars = [0] * len(page.tags)
+    for element, _, text in page.texts:
+        chars[element] += len(text.strip())
+    for k in range(len(page.tags) - 1, 0, -1):
+        chars[page.parents[k]] += chars[k]
+        inside[page.parents[k]] |= inside[k]
+    for k, tag in enumerate(page.tags):
+        if tag == "form":
+            page.apart[k] = not inside[k] and 2 * chars[k] <= chars[0]
+
+
 def features(page: Page) -> list[list[str]]:
     """What speaks for or against each element."""
     chars, linked = [0] * len(page.tags), [0] * len(page.tags)
@@ -127,12 +157,7 @@ def features(page: Page) -> list[list[str]]:
         chars[page.parents[k]] += chars[k]
         linked[page.parents[k]] += linked[k]
     sizes = [[f"length {(n.bit_length() + 1) // 2}", f"links {4 * m // n}"] if n else [] for n, m in zip(chars, linked)]
-    return [[f"tag {tag}", *sizes[k], *(f"name {n}" for n in set(page.names[k]))] for k, tag in enumerate(page.tags)]
-
-
-def set_apart(page: Page, element: int) -> bool:
-    """Whether an element is by its tag or names a part beside the article."""
-    return page.tags[element] in OUTSIDE or bool(PARTS & set(page.names[element]))
+    return [[f"tag {tag}", *sizes[k], *(f"name {n}" for n in {w for name in page.names[k] for w in name.split()})] for k, tag in enumerate(page.tags)]
 
 
 def within_parts(page: Page) -> list[bool]:
@@ -141,7 +166,7 @@ def within_parts(page: Page) -> list[bool]:
     labels = own_labels(page) or within
     for k in range(1, len(page.tags)):
         parent = page.parents[k]
-        within[k] = within[parent] or labels[parent] or set_apart(page, parent)
+        within[k] = within[parent] or labels[parent] or page.apart[parent]
     return within
 
 
@@ -151,7 +176,7 @@ def own_labels(page: Page) -> list[bool] | None:
         return None
     labels = [False] * len(page.tags)
     for k in range(1, len(page.tags)):
-        labels[k] = not set_apart(page, k) and (page.tags[k] in MAIN or labels[page.parents[k]])
+        labels[k] = not page.apart[k] and (page.tags[k] in MAIN or labels[page.parents[k]])
     return labels
 
 
@@ -190,8 +215,8 @@ class TreeModel:
                 said[name.startswith(("length", "links"))] += self.weights.get(name, 0.0)
             # Short texts are common in articles too, so only much text without links counts.
             texts.append(max(0.0, min(1.0, said[True])))
-            e00, e01, e10, e11 = self.edges[k > 0 and set_apart(page, page.parents[k])]
-            apart = 20.0 * set_apart(page, k)
+            e00, e01, e10, e11 = self.edges[k > 0 and page.apart[page.parents[k]]]
+            apart = 20.0 * page.apart[k]
             # Beside an article that is marked as such, other elements are hardly content.
             beside = 10.0 * (marked and page.tags[k] not in MAIN)
             e01, e11 = e01 + said[False] - apart - beside, e11 - apart
@@ -232,8 +257,11 @@ def _sum(a: float, b: float) -> float:
     return high + math.log1p(math.exp(low - high))
 
 
-def fit(pages: DataFrame, most: int = 5_000) -> TreeModel:
-    """A model counted over all pages that mark their article; the `most` frequent features stay."""
+def fit(pages: DataFrame, rarest: int = 100_000) -> TreeModel:
+    """A model counted over all pages that mark their article.
+
+    Features stay that at least one in `rarest` elements has, which bounds the model as well.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in batches:
@@ -248,15 +276,17 @@ def fit(pages: DataFrame, most: int = 5_000) -> TreeModel:
                     if not settled[k]:
                         seen.update((name, labels[k]) for name in [*names, "all"])
                     if k:
-                        kind = "apart" if set_apart(page, page.parents[k]) else "edge"
+                        kind = "apart" if page.apart[page.parents[k]] else "edge"
                         seen[f"{kind} {int(labels[page.parents[k]])}", labels[k]] += 1
         names = sorted({name for name, _ in seen})
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(
             pa.array([seen[n, state] for n in names], pa.int64()) for state in (False, True))], names=["name", "no", "yes"])
 
     counts = (pages.select("html").mapInArrow(count, "name string, no bigint, yes bigint").groupBy("name")
-              .agg(F.sum("no").alias("no"), F.sum("yes").alias("yes"))
-              .orderBy(F.desc(F.col("no") + F.col("yes")), "name").limit(most))
+              .agg(F.sum("no").alias("no"), F.sum("yes").alias("yes")))
+    counts = stored(counts, "page-features")
+    elements = counts.filter("name = 'all'").agg(F.coalesce(F.sum(F.col("no") + F.col("yes")), F.lit(0))).first()[0]
+    counts = counts.filter((F.col("no") + F.col("yes")) * rarest >= elements)
     return TreeModel({r["name"]: (r["no"], r["yes"]) for r in counts.collect()})
 
 

@@ -50,8 +50,12 @@ class ToxicityModel:
     offset: float = 0.0
     known: dict[str, dict[str, float]] = field(default_factory=dict, repr=False)
 
-    def restore(self, written: str, best: int = 12) -> list[str]:
-        """The likeliest spellings of a disguised word, by Viterbi search over its lattice."""
+    def restore(self, written: str, within: float = 10.0) -> list[str]:
+        """The likeliest spellings of a disguised word, by Viterbi search over its lattice.
+
+        The search keeps the best way to each pair of last letters. Of the spellings that are left, those
+        come back that cost at most `within` nats more than the best one, cheapest first.
+        """
         states = {(0, 0): (0.0, "")}
         for char in written:
             options = [(char, 0.0)] if char.isalpha() else [(c, SUBSTITUTED) for c in STANDS_FOR.get(char, "")]
@@ -70,9 +74,9 @@ class ToxicityModel:
                         to, total = (a, b), cost + price
                     if to not in found or total < found[to][0]:
                         found[to] = (total, text + letter)
-            states = dict(sorted(found.items(), key=lambda s: s[1][0])[:best])
+            states = found
         ends = sorted((cost - self.grams[a, b, 0], text) for (a, b), (cost, text) in states.items())
-        return [text for _, text in ends]
+        return [text for cost, text in ends if cost <= ends[0][0] + within]
 
     def weight(self, word: str) -> float:
         """The strongest mark among the starts of a word."""
@@ -158,12 +162,11 @@ def symbol_grams(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def fit(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_marks: int = 5_000,
-        least: int = 4) -> ToxicityModel:
+def fit(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, least: int = 4) -> ToxicityModel:
     """A model from all documents (spelling) and a bounded sample of labelled ones (marks).
 
     `labelled` has text and toxic (0 or 1). About `sample` different texts are used, chosen by hash,
-    or all if there are fewer. A mark must occur in `least` toxic texts; at most `most_marks` stay.
+    or all if there are fewer; that also bounds the marks, which must occur in `least` toxic texts.
     """
     grams = symbol_grams(docs)
     texts = labelled.filter("text is not null and toxic is not null").groupBy(F.xxhash64("text").alias("hash"))
@@ -190,7 +193,7 @@ def fit(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_marks:
     odds = (F.log((F.col("toxic") + 0.5) / F.lit(with_label + 1.0)) - F.log((F.col("clean") + 0.5) / F.lit(without + 1.0))
             - 2 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)))
     marks = (counts.filter((F.col("toxic") >= least) & (F.col("mark") != "")).withColumn("weight", odds)
-             .filter("weight > 1").orderBy(F.desc("weight"), "mark").limit(most_marks))
+             .filter("weight > 1"))
     model = ToxicityModel(grams, {r["mark"]: r["weight"] for r in marks.collect()})
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

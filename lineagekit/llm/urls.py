@@ -35,18 +35,17 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return F.coalesce(*reversed(tests))
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], many: int = 10, shared: float = 0.02,
+def judge_urls(pages: DataFrame, rules: Mapping[str, str], shared: float = 0.02,
                smoothing: float = 8.0, limit: float = 0.5) -> DataFrame:
     """Every page with its host, path, the rule that fits (or null) and a verdict, allow or block.
 
     `rules` maps a rule to its verdict. Urls that a rule decides also serve as labels for the rest:
 
-    * Different paths are counted by host and leading segments, and a tree is grown level by level to
-      the last segment. Where a node has `many` or more different next segments over all hosts, and two
-      paths of a host have the same one with a chance under `shared`, the segment is variable and becomes
-      `*` on every host. Neither copies nor the size of a host or table change that chance. Other
-      segments whose blocked share does not differ
-      significantly from that of all segments beside them merge into one branch, `~`.
+    * Different paths are counted by host and leading segments, and a tree is grown level by level. Where two
+      paths of a host go on with the same segment with a chance under `shared`, the segment is variable and
+      becomes `*` on every host. Neither copies nor the size of a host or table change that chance. Other
+      segments whose blocked share does not differ significantly from that of all segments beside them merge
+      into one branch, `~`. A branch ends with its last segment, or with `*` once it holds a single path.
     * A template is blocked if its smoothed blocked share exceeds `limit`. It is smoothed towards
       the share of the same template over all hosts, and that one towards the share of all labels.
 
@@ -77,18 +76,20 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], many: int = 10, share
         within = parents.groupBy("node").agg(F.try_divide(F.sum("same"), F.sum(pairs(F.col("all_n")))).alias("within"))
         # Where no host has two paths, those of different hosts are compared.
         across = children.groupBy("node", "next").agg(F.sum("n").alias("n")).groupBy("node").agg(
-            F.count("*").alias("branches"), F.try_divide(F.sum(pairs(F.col("n"))), pairs(F.sum("n"))).alias("across"))
+            F.sum("n").alias("paths"), F.try_divide(F.sum(pairs(F.col("n"))), pairs(F.sum("n"))).alias("across"))
         spread = within.join(across, "node").select(
-            "node", ((F.col("branches") >= many) & (F.coalesce("within", "across") < shared)).alias("variable"))
+            "node", (F.coalesce("within", "across", F.lit(0.0)) < shared).alias("variable"), (F.col("paths") == 1).alias("single"))
         # A branch differs if its share lies 1.96 standard errors or more from the common share.
         error = F.sqrt(F.greatest(F.col("share") * (1 - F.col("share")), F.lit(0.01))
                        / F.greatest("labelled", F.lit(1)))
         alike = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("share")) < 1.96 * error
         branch = F.when(F.col("variable"), "*").when((F.col("labelled") > 0) & alike, "~").otherwise(F.col("next"))
         named = children.join(parents, ["host", "node"]).join(spread.filter("variable"), "node", "left").select(
-            "host", "node", "next", branch.alias("branch"))
+            "host", "node", "next", branch.alias("branch"), F.coalesce("single", F.lit(False)).alias("single"))
         rest = stored(rest.join(named, ["host", "node", "next"]).select(
-            "host", "segments", "labelled", "blocked", F.concat("node", F.lit("/"), "branch").alias("node")), "url-level")
+            "host", "segments", "labelled", "blocked", F.concat("node", F.lit("/"), "branch").alias("node"), "single"), "url-level")
+        ended.append(rest.filter("single").drop("single"))
+        rest = rest.filter("not single").drop("single")
         level += 1
     tree = stored(reduce(DataFrame.union, ended), "url-templates")
     total = tree.agg(((F.sum("blocked") + 0.5) / (F.sum("labelled") + 1)).alias("base"))

@@ -27,6 +27,31 @@ def test_text_after_omitted_end_tags():
         assert "".join(t for _, _, t in html.read_page(page).texts).strip() == text, page
 
 
+def test_articles_of_common_layouts(spark):
+    """Whatever surrounds it, the article comes out whole."""
+    text = "A first text of many words, long enough to be one."
+    pages = [f'<body class="single post has-sidebar"><div class="entry"><p>{text}</p></div><div class="sidebar"><p>no</p></div></body>',
+             f'<article class="post has-sidebar comments-open"><p>{text}</p></article>',
+             f'<body><form action=x><div><p>{text}</p><input name=q><label>no</label></div></form></body>',
+             f'<form><article><p>{text}</p></article><footer>{text * 9}</footer></form>',
+             f'<article><p>{text}</p></article><form><p>Your name</p><input></form>',
+             '<article><p>one <svg class=i /> two<svg><text>no</text></svg></p></article>',
+             "<article><p>one<img alt=John's photo> two, it's</p></article>", '<article><p>one<a title="a > b" href=\'x>\'> two</a></p></article>']
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string")
+    assert [r.text for r in html.extract_text(df).orderBy("page_id").collect()] == [text] * 5 + ["one two", "one two, it's", "one two"]
+
+
+def test_number_of_pages_does_not_change_templates(spark):
+    for n in (2, 9, 10):
+        df = spark.createDataFrame([(k, f"http://a.com/en/{k}") for k in range(n)], "page_id bigint, url string")
+        assert {r.template for r in urls.judge_urls(df, {}).collect()} == {"/en/*"}
+
+
+def test_a_single_long_path_ends_early(spark):
+    df = spark.createDataFrame([(1, "http://a.com/x/1"), (2, "http://a.com/x/" + "/".join("abc" * 30))], "page_id bigint, url string")
+    assert {r.page_id: r.template for r in urls.judge_urls(df, {}).collect()} == {1: "/x/*", 2: "/x/*/*"}
+
+
 def test_rules_decide_first_and_templates_the_rest(spark):
     given = ["https://A.org/x?q", "http://sub.b.org/", "ftp://c.org", "nothing", None, "https://bad.net/ads/1", "http://x.com/ads/7"]
     given += [f"https://s{k}.bad.net/ads/{k}" for k in range(20)] + [f"https://s{k}.org/news/{k}" for k in range(20)]
