@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lineagekit.llm.components import component_roots
 from lineagekit.llm.pieces import in_blocks
 from lineagekit.llm.shingles import mixed, shingle_sets
-from lineagekit.llm.store import stored
+from lineagekit.llm.store import send_few_texts, stored
 
 REGISTERS = 128  # one 16-bit register for each of so many buckets of shingles
 MANTISSA = 10    # bits kept after the leading one of a bucket's smallest hash
@@ -298,6 +298,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.75) -> DataFrame:
     are linked and stand for each other in the search. Null, empty and blank texts have no shingles and
     link with nothing. An empty table gives no rows.
     """
+    send_few_texts(docs.sparkSession)
     found = stored(sketch_documents(docs), "sketches")
     sets = found.filter("n_shingles > 0").groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("first"))
     copies = stored(found.filter("n_shingles > 0").join(sets, ["n_shingles", "digest", "digest2"]).select("doc_id", "first"), "copies")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lineagekit.session import work_path
 
@@ -17,3 +17,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def send_few_texts(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let tasks exchange at most `rows` texts at a time with their Python workers, for this session.
+
+    Both sides hold a batch several times over, which Spark's default of 10,000 long texts makes the
+    largest part of an executor's memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))

@@ -19,14 +19,14 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from lineagekit.llm.shingles import mixed
-from lineagekit.llm.store import stored
+from lineagekit.llm.store import send_few_texts, stored
 
 PASSAGE = 100                # bytes of a string that counts as repeated
 GRAM = 24                    # bytes of a gram
 GRAMS = PASSAGE - GRAM + 1   # grams in a string
 LONGEST = 4096               # most strings in one segment
 CROWDED = 2000               # segments with one name beyond which they are spread over several shards
-ARRAY = 2_000_000            # bytes of one suffix array, about
+ARRAY = 150_000              # bytes of one suffix array, about: it stays in a processor's cache
 START = 1 << 14              # a place packs a segment's first byte, its strings and whether its gram stands there repeatedly
 BASE = 0xE7037ED1A0B428DB    # odd, so that powers can be undone
 VALUES = mixed(np.arange(257, 513, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -291,6 +291,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     results replaced. All rows stay.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "spans")
+    send_few_texts(docs.sparkSession)
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     names = docs.columns
 

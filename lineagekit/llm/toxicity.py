@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lineagekit.llm.pieces import in_blocks
-from lineagekit.llm.store import stored
+from lineagekit.llm.store import send_few_texts, stored
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = len(LETTERS) + 2  # 0: no letter; 1-26: a-z; 27: any other letter
@@ -230,6 +230,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, limit: float = 0.3, **o
     neither dropped nor merged. Columns named score or predicted are replaced. Options are those of `fit`.
     """
     docs = docs.drop("score", "predicted")
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labelled, **options))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
