@@ -10,8 +10,12 @@ never entered.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructType
 from pyspark.sql.window import Window
 
 STRICT_TOKEN = (r'(?s)\A(?:"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})[^"\\\x00-\x1F]*+)*+"|[{}\[\]:,]'
@@ -110,3 +114,53 @@ def string_values(docs: DataFrame, doc_col: str) -> DataFrame:
     valid = rows.filter(whole & (depth == 0) & F.forall("_tokens", lambda t: t.rlike(STRICT_TOKEN)))
     values = F.filter("_tokens", lambda t, i: t.startswith('"') & ~F.coalesce(F.get("_tokens", i + 1) == ":", F.lit(False)))
     return (valid.withColumn("value", F.explode(values)).withColumn("value", json_string_value(F.col("value"))).drop("_tokens"))
+
+
+def _number_value(text: str) -> str:
+    """The digits and exponent of a JSON number, equal for numbers of equal value."""
+    mantissa, _, exponent = text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    digits = (whole + fraction).lstrip("0")
+    if not digits:
+        return "0"
+    short = digits.rstrip("0")
+    return f"{'-' * mantissa.startswith('-')}{short}e{int(exponent or 0) - len(fraction) + len(digits) - len(short)}"
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _refuse(word: str):
+    raise ValueError(f"{word} is no JSON")
+
+
+def document_settings(doc: str | None) -> dict[str, tuple[str, str]] | None:
+    """The settings of a JSON document by JSON Pointer path: a text that is equal for equal values, and the value.
+
+    Settings are strings, numbers, booleans, nulls, empty objects and empty arrays; strings come unquoted, the others
+    as JSON text. Under a repeated key the last value counts. None for null and invalid documents and those
+    nested more deeply than Python's JSON reader can go.
+    """
+    try:
+        root = json.loads(doc, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    except (ValueError, TypeError, RecursionError):
+        return None
+    found, waiting = {}, [("", root)]
+    while waiting:
+        path, value = waiting.pop()
+        if value and isinstance(value, (dict, list)):
+            items = value.items() if isinstance(value, dict) else enumerate(value)
+            waiting += [(f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}", inner) for key, inner in items]
+            continue
+        text = value if isinstance(value, str) else json.dumps(value)
+        same = _number_value(text) if isinstance(value, _Number) else json.dumps(value)
+        # Half of a surrogate pair, which JSON can spell but UTF-8 cannot hold, becomes a question mark.
+        found[path.encode("utf-8", "replace").decode()] = same, text.encode("utf-8", "replace").decode()
+    return found
+
+
+@F.pandas_udf(MapType(StringType(), StructType().add("same", StringType()).add("value", StringType())))
+def settings(docs: pd.Series) -> pd.Series:
+    """`document_settings` of a column of documents."""
+    return docs.map(document_settings)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lineagekit.operators import filters, graph as g, profile, search, style, traverse
 from lineagekit.operators.graph import Graph
+from lineagekit.operators.importance import importance
 from lineagekit.session import require_checkpoint_dir, work_path
 from lineagekit.sources import files
 from lineagekit.sources.tables import dependency_edges, object_graph, object_nodes, read_table
@@ -275,3 +276,7 @@ def upstream_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_hop_search_job(spark: SparkSession, tables_dir: str, text: str = "_hist") -> DataFrame:
     return multi_hop_search(object_graph(spark, tables_dir), text)
+
+
+def object_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return importance(dependency_edges(spark, tables_dir))
