@@ -8,9 +8,9 @@ restart from the checkpoint neither loses nor repeats rows.
 * Append jobs drop repeated keys with streaming `dropDuplicates`, whose state
   store remembers every key across batches and restarts, then append the mined
   rows of the new keys.
-* Upsert jobs keep a versioned state table: batch N reads the table written by
-  batch N - 1, merges the batch into it with order-independent rules (highest
-  version wins, latest record wins, sets union) and writes version N.
+* Upsert jobs keep a `BucketedTable`: a batch reads the buckets that hold its
+  keys, merges its rows into them with order-independent rules (highest version
+  wins, latest record wins, sets union) and rewrites those buckets only.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lineagekit.operators import sqltext as st
 from lineagekit.plans import querylog, scripts as sp
 from lineagekit.session import work_path
+from lineagekit.streaming.buckets import BucketedTable
 
 REF_COLUMNS = ["ordinal", "clause", "join_type", "schema_name", "table_name", "alias", "depth"]
 _REF_TYPES = ["int", "string", "string", "string", "string", "string", "int"]
@@ -72,33 +72,6 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         raise
 
 
-def latest_version(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest version of an upsert table (the folder of the highest batch id)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return spark.createDataFrame([], schema)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                   if s.getPath().getName().startswith("batch="))
-    if not names:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{names[-1]}")
-
-
-def previous_version(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """The state written by the batch before `batch_id` (empty for the first batch)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    earlier = []
-    if fs.exists(jvm_path):
-        earlier = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                         if s.getPath().getName().startswith("batch=")
-                         and int(s.getPath().getName()[6:]) < batch_id)
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{earlier[-1]}")
-
-
 # --- append: table references of every logged run ------------------------------
 
 RUN_REF_SCHEMA = ("query_id bigint, run_by string, started_at timestamp, ordinal int, clause string, "
@@ -106,10 +79,10 @@ RUN_REF_SCHEMA = ("query_id bigint, run_by string, started_at timestamp, ordinal
 
 _ORDER_TYPE = "struct<logged_at:timestamp,run_by:string,status:string,started_at:timestamp,sql_hash:bigint>"
 
-# Stored rows also carry the batch that wrote them and the order key of the
-# record they were mined from; a marker row (null ordinal) per mined run records
-# that key even when the statement names no table.
-_RUN_REF_STORED = RUN_REF_SCHEMA + f", batch bigint, rkey {_ORDER_TYPE}"
+# Stored rows also carry the batch that wrote them. A table of its own holds, per
+# run, the last batch that mined it and the order key of the record it was mined from.
+_RUN_REF_STORED = RUN_REF_SCHEMA + ", batch bigint"
+_MINED_SCHEMA = f"query_id bigint, batch bigint, rkey {_ORDER_TYPE}"
 
 _RECORD_COLUMNS = ["query_id", "logged_at", "run_by", "status", "started_at", "sql"]
 
@@ -121,7 +94,7 @@ def _batch_winners(batch: DataFrame, previous_keys: DataFrame) -> DataFrame:
                           querylog.record_order()).alias("r"),
                  F.max(querylog.record_order()).alias("rkey"))
             .select("query_id", "r.*", "rkey"))
-    held = previous_keys.groupBy("query_id").agg(F.max("rkey").alias("_held"))
+    held = previous_keys.select("query_id", F.col("rkey").alias("_held"))
     return (best.join(held, "query_id", "left")
             .filter(F.col("_held").isNull() | (F.col("rkey") > F.col("_held"))).drop("_held"))
 
@@ -133,33 +106,28 @@ def query_log_refs_stream(spark: SparkSession, log_path: str, out_dir: str, chec
     A run is mined when it is first seen and again only when a later batch
     brings a record that beats the one it was mined from (a later `logged_at`;
     records may arrive late and out of order). Each batch appends its rows
-    under its own batch id, with a marker row per mined run; the runs already
-    mined and their record keys are read back from those markers. The returned
-    table keeps, per run, the rows of the latest batch that mined it.
+    to `out_dir`/refs under its own batch id and notes in `out_dir`/mined which
+    runs it mined. The returned table keeps, per run, the rows of the last
+    batch that mined it.
     """
     schema = spark.read.parquet(log_path).schema
     records = file_stream(spark, log_path, schema, files_per_batch).select(*_RECORD_COLUMNS)
+    mined, refs_dir = BucketedTable(spark, f"{out_dir}/mined", _MINED_SCHEMA, "query_id"), f"{out_dir}/refs"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, out_dir, _RUN_REF_STORED).filter(
-            (F.col("batch") < batch_id) & F.col("ordinal").isNull())
-        winners = _batch_winners(batch, earlier.select("query_id", "rkey"))
-        prepared = st.prepare(winners, "query_id", "sql", carry=("run_by", "started_at", "rkey"),
-                              unique=True)
-        carried = prepared.select(st.DOC, "run_by", "started_at", "rkey")
-        refs = st.table_refs(prepared).join(carried, st.DOC)
-        markers = carried.select(st.DOC, "run_by", "started_at", "rkey",
-                                 *[F.lit(None).cast(t).alias(c) for c, t in zip(REF_COLUMNS, _REF_TYPES)])
-        rows = refs.unionByName(markers).select(
-            F.col(st.DOC).alias("query_id"), "run_by", "started_at", *REF_COLUMNS,
-            F.lit(batch_id).cast("bigint").alias("batch"), "rkey")
-        rows.write.mode("overwrite").parquet(batch_dir(out_dir, batch_id))
+        held = mined.held(batch, batch_id)
+        winners = _batch_winners(batch, held)
+        prepared = st.prepare(winners, "query_id", "sql", carry=("run_by", "started_at"), unique=True)
+        refs = st.table_refs(prepared).join(prepared.select(st.DOC, "run_by", "started_at"), st.DOC)
+        refs.select(F.col(st.DOC).alias("query_id"), "run_by", "started_at", *REF_COLUMNS,
+                    F.lit(batch_id).cast("bigint").alias("batch")
+                    ).write.mode("overwrite").parquet(batch_dir(refs_dir, batch_id))
+        fresh = winners.select("query_id", F.lit(batch_id).cast("bigint").alias("batch"), "rkey")
+        mined.replace(held.join(fresh, "query_id", "left_anti").unionByName(fresh), batch_id)
 
     run_to_end(records, handle, checkpoint)
-    stored = read_batches(spark, out_dir, _RUN_REF_STORED)
-    latest = F.max("batch").over(Window.partitionBy("query_id"))
-    return (stored.withColumn("_latest", latest)
-            .filter((F.col("batch") == F.col("_latest")) & F.col("ordinal").isNotNull())
+    return (read_batches(spark, refs_dir, _RUN_REF_STORED)
+            .join(mined.current().select("query_id", "batch"), ["query_id", "batch"], "left_semi")
             .select("query_id", "run_by", "started_at", *REF_COLUMNS))
 
 
@@ -211,16 +179,15 @@ def script_catalog_upsert(spark: SparkSession, scripts_path: str, table_dir: str
     """Keep one current row per path, merging each batch of loads into the catalog."""
     schema = spark.read.parquet(scripts_path).schema
     loads = file_stream(spark, scripts_path, schema, files_per_batch)
+    catalog = BucketedTable(spark, table_dir, CATALOG_SCHEMA, "path")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_version(spark, table_dir, batch_id, CATALOG_SCHEMA)
-        merged = merge_catalog(prev, batch.select(*sp.SCRIPT_COLUMNS))
-        merged.write.mode("overwrite").parquet(batch_dir(table_dir, batch_id))
+        merged = merge_catalog(catalog.held(batch, batch_id), batch.select(*sp.SCRIPT_COLUMNS))
+        catalog.replace(merged, batch_id)
 
     run_to_end(loads, handle, checkpoint)
-    cat = latest_version(spark, table_dir, CATALOG_SCHEMA)
-    return cat.select("path", "repo", "script_id", "version", "sql", "committed_at", "loaded_at",
-                      F.size("versions").cast("bigint").alias("n_versions"))
+    return catalog.current().select("path", "repo", "script_id", "version", "sql", "committed_at", "loaded_at",
+                                    F.size("versions").cast("bigint").alias("n_versions"))
 
 
 # --- upsert: table references of the current version of every path -----------------
@@ -257,14 +224,15 @@ def current_refs_upsert_stream(spark: SparkSession, scripts_path: str, table_dir
                                files_per_batch: int | None = None) -> DataFrame:
     schema = spark.read.parquet(scripts_path).schema
     loads = file_stream(spark, scripts_path, schema, files_per_batch)
+    current = BucketedTable(spark, table_dir, CURRENT_REFS_SCHEMA, "path")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_version(spark, table_dir, batch_id, CURRENT_REFS_SCHEMA)
-        merged = merge_current_refs(prev, batch.select("path", "script_id", "version", "sql"))
-        merged.write.mode("overwrite").parquet(batch_dir(table_dir, batch_id))
+        merged = merge_current_refs(current.held(batch, batch_id),
+                                    batch.select("path", "script_id", "version", "sql"))
+        current.replace(merged, batch_id)
 
     run_to_end(loads, handle, checkpoint)
-    return latest_version(spark, table_dir, CURRENT_REFS_SCHEMA).filter(F.col("ordinal").isNotNull())
+    return current.current().filter(F.col("ordinal").isNotNull())
 
 
 # --- update: per-table usage from the log ----------------------------------------
@@ -307,20 +275,22 @@ USAGE_SCHEMA = ("name string, n_queries bigint, n_users bigint, n_failed bigint,
 
 def table_usage_stream(spark: SparkSession, log_path: str, table_dir: str, checkpoint: str,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Running per-table usage; late and re-delivered records update their run once."""
+    """Running per-table usage; late and re-delivered records update their run once.
+
+    Batches update the runs that they bring records of. The usage table is written once, after the
+    last batch.
+    """
     schema = spark.read.parquet(log_path).schema
     log = file_stream(spark, log_path, schema, files_per_batch)
-    state_dir, usage_dir = f"{table_dir}/runs", f"{table_dir}/usage"
+    runs = BucketedTable(spark, f"{table_dir}/runs", RUN_STATE_SCHEMA, "query_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_version(spark, state_dir, batch_id, RUN_STATE_SCHEMA)
-        merged = merge_run_state(prev, batch.select(*_RECORD_COLUMNS))
-        merged.write.mode("overwrite").parquet(batch_dir(state_dir, batch_id))
-        written = spark.read.schema(RUN_STATE_SCHEMA).parquet(batch_dir(state_dir, batch_id))
-        usage_from_run_state(written).write.mode("overwrite").parquet(batch_dir(usage_dir, batch_id))
+        runs.replace(merge_run_state(runs.held(batch, batch_id), batch.select(*_RECORD_COLUMNS)), batch_id)
 
     run_to_end(log, handle, checkpoint)
-    return latest_version(spark, usage_dir, USAGE_SCHEMA)
+    usage_dir = batch_dir(f"{table_dir}/usage", runs.last_batch())
+    usage_from_run_state(runs.current()).write.mode("overwrite").parquet(usage_dir)
+    return spark.read.schema(USAGE_SCHEMA).parquet(usage_dir)
 
 
 # --- named jobs: (spark, tables_dir) -> DataFrame ----------------------------------
