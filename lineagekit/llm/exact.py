@@ -1,56 +1,30 @@
-"""Exact deduplication with an extendible-hash index kept in the shared folder."""
+"""Exact deduplication by hash and text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineagekit.llm.store import stored
-
 
 def collapsed(text: Column) -> Column:
     """Text with each run of ASCII white space as one space; null as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def directory_depth(index: DataFrame, capacity: int, deepest: int = 24) -> int:
-    """Hash bits that address the buckets: the directory doubles while a bucket is overfull.
-
-    `index` has the column hash. Equal hashes cannot be split, so they count once.
-    """
-    fill, depth = index.select("hash").distinct(), 0
-    total = fill.count()
-    while depth < deepest and total > capacity:
-        depth += 1
-        if total >> depth > capacity:
-            continue
-        top = fill.groupBy(F.shiftrightunsigned("hash", 64 - depth)).count().agg(F.max("count")).first()[0]
-        if top <= capacity:
-            break
-    return depth
-
-
-def mark_copies(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
+def mark_copies(docs: DataFrame) -> DataFrame:
     """Every row with the row that stays of all rows with an equal text.
 
     Texts are equal if identical once white space is collapsed; a null text counts as empty. Of equal
     texts the smallest doc_id stays. Returns doc_id, keep_id, group_size, kept and text_sha256.
     A repeated doc_id gives a row for each of its rows, each kept if it is the smallest.
 
-    The index entry of a text is its hash; buckets are addressed by the hash's leading bits. Owner
-    tasks group the entries of their buckets by hash and then by the bytes of the text, so texts
-    whose hashes collide form separate chains. Copies are merged before texts are shuffled.
+    Rows are grouped by the hash of their text and then by the text itself, so texts whose hashes
+    collide stay apart. Copies are merged before texts are shuffled, whatever share of the rows they are.
     """
-    text = collapsed(F.col("text"))
-    entries = stored(docs.select("doc_id", text.alias("text")).select(
-        "doc_id", F.xxhash64("text").alias("hash"), F.unhex(F.sha2("text", 256)).alias("digest")),
-        "exact-entries")
-    depth = directory_depth(entries, capacity)
-    bucket = (F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0)).alias("bucket")
-    chains = (docs.select("doc_id", text.alias("text")).select("*", F.xxhash64("text").alias("hash"))
-              .groupBy(bucket, "hash", "text")
-              .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .select("bucket", "hash", F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size"))
-    return (entries.select("*", bucket).join(chains, ["bucket", "hash", "digest"])
+    texts = docs.select("doc_id", collapsed(F.col("text")).alias("text")).select("*", F.xxhash64("text").alias("hash"))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    groups = (texts.groupBy("hash", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+              .select("hash", digest, "keep_id", "group_size"))
+    return (texts.select("doc_id", "hash", digest).join(groups, ["hash", "digest"])
             .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

@@ -49,7 +49,7 @@ def test_copies_are_equal_once_white_space_is_collapsed(docs):
     for k, text in enumerate(TEXTS):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(k)
     expected = {k: (g[0], len(g)) for g in groups.values() for k in g}
-    assert {r.doc_id: (r.keep_id, r.group_size) for r in exact.mark_copies(docs, capacity=2).collect()} == expected
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in exact.mark_copies(docs).collect()} == expected
 
 
 def shingles(text):
