@@ -58,6 +58,12 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return query
 
 
+def complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has ended."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
@@ -278,7 +284,7 @@ def table_usage_stream(spark: SparkSession, log_path: str, table_dir: str, check
     """Running per-table usage; late and re-delivered records update their run once.
 
     Batches update the runs that they bring records of. The usage table is written once, after the
-    last batch.
+    last batch, and stays as it is if no records came.
     """
     schema = spark.read.parquet(log_path).schema
     log = file_stream(spark, log_path, schema, files_per_batch)
@@ -289,7 +295,8 @@ def table_usage_stream(spark: SparkSession, log_path: str, table_dir: str, check
 
     run_to_end(log, handle, checkpoint)
     usage_dir = batch_dir(f"{table_dir}/usage", runs.last_batch())
-    usage_from_run_state(runs.current()).write.mode("overwrite").parquet(usage_dir)
+    if not complete(spark, usage_dir):
+        usage_from_run_state(runs.current()).write.mode("overwrite").parquet(usage_dir)
     return spark.read.schema(USAGE_SCHEMA).parquet(usage_dir)
 
 

@@ -42,24 +42,35 @@ def test_batch_rewrites_only_touched_buckets_and_replays(spark, scratch):
         forget_commit(chk)
 
 
-def test_replayed_log_batch_mines_its_runs_again(spark, scratch):
-    source, out, chk = f"{scratch}/source", f"{scratch}/out", f"{scratch}/chk"
-    schema = "query_id bigint, logged_at timestamp, run_by string, status string, started_at timestamp, sql string"
+def log(spark, source, *rows):
+    df = spark.createDataFrame(rows, "query_id bigint, day int, sql string")
+    (df.selectExpr("query_id", "timestamp_seconds(day * 86400) logged_at", "'u' run_by", "'OK' status",
+                   "cast(null as timestamp) started_at", "sql")
+     .coalesce(1).write.mode("append").parquet(source))
 
-    def log(*rows):
-        df = spark.createDataFrame([(i, None, "u", "OK", None, sql, day) for i, day, sql in rows], schema + ", day int")
-        (df.selectExpr("query_id", "timestamp_seconds(day * 86400) logged_at", "run_by", "status", "started_at", "sql")
-         .coalesce(1).write.mode("append").parquet(source))
 
-    log((1, 5, "select a from t1"), (2, 5, "select a from t2"))
+def test_replayed_log_batch_mines_its_runs_again(spark, scratch):
+    source, out, chk = f"{scratch}/source", f"{scratch}/out", f"{scratch}/chk"
+    log(spark, source, (1, 5, "select a from t1"), (2, 5, "select a from t2"))
     jobs.query_log_refs_stream(spark, source, out, chk)
-    log((1, 6, "select a from t3"), (2, 4, "select a from t4"))
+    log(spark, source, (1, 6, "select a from t3"), (2, 4, "select a from t4"))
     for _ in range(2):
         rows = jobs.query_log_refs_stream(spark, source, out, chk).collect()
         assert sorted((r.query_id, r.table_name) for r in rows) == [(1, "t3"), (2, "t2")]
         forget_commit(chk)
 
 
+def test_usage_returned_earlier_stays_readable(spark, scratch):
+    source, table, chk = f"{scratch}/source", f"{scratch}/table", f"{scratch}/chk"
+    log(spark, source, (1, 5, "select a from t1"), (2, 5, "select a from t1"))
+    first = jobs.table_usage_stream(spark, source, table, chk)
+    jobs.table_usage_stream(spark, source, table, chk)
+    log(spark, source, (1, 6, "select a from t3"))
+    last = jobs.table_usage_stream(spark, source, table, chk)
+    assert [(r.name, r.n_queries) for r in first.collect()] == [("t1", 2)]
+    assert sorted((r.name, r.n_queries) for r in last.collect()) == [("t1", 1), ("t3", 1)]
+
+
 def test_superseded_folders_of_the_same_run_go(spark, scratch):
     table = BucketedTable(spark, f"{scratch}/table", "k int, v int", "k", buckets=4)
     for n in range(4):
