@@ -41,8 +41,10 @@ def query_runs(log: DataFrame) -> DataFrame:
             .select("query_id", "r.*"))
 
 
-def _prepared(log: DataFrame, carry=()) -> DataFrame:
-    return st.prepare(query_runs(log), "query_id", "sql", carry, unique=True)
+def prepared_runs(log: DataFrame, carry=(), runs: DataFrame | None = None) -> DataFrame:
+    """The prepared statements of all runs of the log, or of those in `runs`."""
+    runs = query_runs(log) if runs is None else runs
+    return st.prepare(runs, "query_id", "sql", carry, partitions=st.partitions_for(log, "sql"), unique=True)
 
 
 def _as_run(df: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def _as_run(df: DataFrame) -> DataFrame:
 
 def run_table_refs(log: DataFrame, carry=()) -> DataFrame:
     """Table references of every run, with the run's columns named in `carry`."""
-    prepared = _prepared(log, carry)
+    prepared = prepared_runs(log, carry)
     refs = st.table_refs(prepared)
     if carry:
         refs = refs.join(prepared.select(st.DOC, *carry), st.DOC)
@@ -129,16 +131,16 @@ def approx_table_popularity(log: DataFrame) -> DataFrame:
 
 
 def run_case_columns(log: DataFrame) -> DataFrame:
-    return _as_run(st.case_columns(_prepared(log)))
+    return _as_run(st.case_columns(prepared_runs(log)))
 
 
 def run_case_branches(log: DataFrame) -> DataFrame:
-    return _as_run(st.case_branches(_prepared(log)))
+    return _as_run(st.case_branches(prepared_runs(log)))
 
 
 def run_comments(log: DataFrame) -> DataFrame:
     """Comments of every run, with the run's user for ownership attribution."""
-    prepared = _prepared(log, carry=("run_by",))
+    prepared = prepared_runs(log, carry=("run_by",))
     found = st.comments(prepared).join(prepared.select(st.DOC, "run_by"), st.DOC)
     return _as_run(found).select("query_id", "run_by", "ordinal", "comment")
 
