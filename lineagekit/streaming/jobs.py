@@ -123,7 +123,8 @@ def query_log_refs_stream(spark: SparkSession, log_path: str, out_dir: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         held = mined.held(batch, batch_id)
         winners = _batch_winners(batch, held)
-        prepared = st.prepare(winners, "query_id", "sql", carry=("run_by", "started_at"), unique=True)
+        prepared = st.prepare(winners, "query_id", "sql", carry=("run_by", "started_at"),
+                              partitions=st.partitions_for(batch, "sql"), unique=True)
         refs = st.table_refs(prepared).join(prepared.select(st.DOC, "run_by", "started_at"), st.DOC)
         refs.select(F.col(st.DOC).alias("query_id"), "run_by", "started_at", *REF_COLUMNS,
                     F.lit(batch_id).cast("bigint").alias("batch")
@@ -215,7 +216,8 @@ def merge_current_refs(previous: DataFrame, batch: DataFrame) -> DataFrame:
     held = previous.filter(F.col("ordinal").isNull()).select("path", F.col("version").alias("_held"))
     winners = (best.join(held, "path", "left")
                .filter(F.col("_held").isNull() | (F.col("version") > F.col("_held"))).drop("_held"))
-    prepared = st.prepare(winners, "script_id", "sql", carry=("path", "version"), unique=True)
+    prepared = st.prepare(winners, "script_id", "sql", carry=("path", "version"),
+                          partitions=st.partitions_for(batch, "sql"), unique=True)
     refs = (st.table_refs(prepared).join(prepared.select(st.DOC, "path", "version"), st.DOC)
             .select("path", "version", F.col(st.DOC).alias("script_id"), *REF_COLUMNS))
     markers = winners.select("path", "version", "script_id",
@@ -254,7 +256,7 @@ def merge_run_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
     late record that changes the statement also changes the run's names.
     """
     winners = _batch_winners(batch, previous.select("query_id", "rkey"))
-    prepared = st.prepare(winners, "query_id", "sql", unique=True)
+    prepared = st.prepare(winners, "query_id", "sql", partitions=st.partitions_for(batch, "sql"), unique=True)
     names = (st.table_refs(prepared).groupBy(st.DOC)
              .agg(F.collect_set(st.qualified_name()).alias("names")))
     fresh = (winners.join(names.withColumnRenamed(st.DOC, "query_id"), "query_id", "left")
