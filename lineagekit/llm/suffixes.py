@@ -95,7 +95,7 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     words = padded[:n + depth]
     for k in range(1, 8):
         words = (words << np.uint64(8)) | padded[k:n + depth + k]
-    order = np.argsort(words[:n], kind="stable")
+    order = np.argsort(words[:n])
 
     def first_of_group(new: np.ndarray) -> np.ndarray:
         return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
@@ -112,7 +112,7 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         step = min(sorted_to, depth - sorted_to)
         suffixes = order[open_]
         key = rank[suffixes] * (n + 1) + rank[suffixes + step] + 1
-        turn = np.argsort(key, kind="stable")
+        turn = np.argsort(key)
         order[open_], key = suffixes[turn], key[turn]
         new[open_] = np.append(True, key[1:] != key[:-1])
         rank[order] = first_of_group(new)
@@ -120,48 +120,67 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return order, words
 
 
-def common_prefixes(order: np.ndarray, words: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
+def common_prefixes(order: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     """Bytes that each suffix in the array shares with the one before it, `depth` at most.
 
-    Kasai's scan: the next suffix of a text shares at least one byte less than the last one did. That
-    needs a strict order, so after a suffix equal in all `depth` bytes the count starts anew. All
-    segments, whose `lengths` add up to the text, are scanned side by side.
+    All neighbours are compared side by side, a word at a time, as long as they are equal.
     """
-    before = np.full(len(order), -1)
-    before[order[1:]] = order[:-1]
-    shared, common = np.zeros(len(order), np.int64), np.zeros(len(lengths), np.int64)
-    at, left = np.cumsum(lengths) - lengths, lengths.copy()
-    while len(at):
-        other = before[at]
-        common = np.where((other < 0) | (common == depth), 0, np.maximum(common - 1, 0))
-        grow = np.flatnonzero((other >= 0) & (common < depth))
-        while len(grow):
-            differ = words[at[grow] + common[grow]] ^ words[other[grow] + common[grow]]
-            equal = sum((differ >> np.uint64(shift) == 0).astype(np.int64) for shift in range(0, 64, 8))
-            common[grow] += equal
-            grow = grow[(equal == 8) & (common[grow] < depth)]
-        common = np.minimum(common, depth)
-        shared[at] = common
-        left = left - 1
-        stay = left > 0
-        at, left, common = at[stay] + 1, left[stay], common[stay]
-    return shared[order]
+    shared, open_ = np.zeros(len(order), np.int64), np.arange(1, len(order))
+    for at in range(0, depth, 8):
+        differ = words[order[open_] + at] ^ words[order[open_ - 1] + at]
+        equal = differ == 0
+        ended = differ[~equal]
+        shared[open_[~equal]] += sum((ended >> np.uint64(shift) == 0).astype(np.int64) for shift in range(8, 64, 8))
+        open_ = open_[equal]
+        shared[open_] += 8
+    return np.minimum(shared, depth)
 
 
-def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of all strings within the texts: whether one starts earlier, its text, and its place there."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+def whole_strings(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place there of each string of PASSAGE bytes within texts of these lengths."""
+    strings = np.maximum(lengths - PASSAGE + 1, 0)
+    return np.repeat(np.arange(len(lengths)), strings), np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+
+
+def start_earlier(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Of all strings within the texts that make up `data`: whether an equal one starts earlier."""
     order, words = suffix_array(data, PASSAGE)
-    shared = common_prefixes(order, words, lengths, PASSAGE)
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    whole = place + PASSAGE <= lengths[owner]
+    shared = common_prefixes(order, words, PASSAGE)
+    owner, place = whole_strings(lengths)
+    at = (np.cumsum(lengths) - lengths)[owner] + place
+    whole = np.zeros(len(data), bool)
+    whole[at] = True
     groups = np.flatnonzero(np.append(True, shared[1:] < PASSAGE))
     first = np.minimum.reduceat(np.where(whole[order], order, len(data)), groups)
     earlier = np.empty(len(data), bool)
     earlier[order] = np.repeat(first, np.diff(groups, append=len(data))) < order
-    return earlier[whole], owner[whole], place[whole]
+    return earlier[at]
+
+
+def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all strings within the texts: whether one starts earlier, its text, and its place there.
+
+    A string whose hash stands alone has no equal, so the suffix array holds only the parts of the texts around the others.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    owner, place = whole_strings(lengths)
+    at = (np.cumsum(lengths) - lengths)[owner] + place
+    earlier = np.zeros(len(at), bool)
+    hashes = rolling(data, PASSAGE, 0xD6E8FEB86659FD93)[at]
+    in_order = np.sort(hashes)
+    again = in_order[1:][in_order[1:] == in_order[:-1]]
+    if len(again):
+        found = np.flatnonzero(again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes)
+        # Strings that overlap form one part; those of different texts never do.
+        new = np.append(True, np.diff(at[found]) >= PASSAGE)
+        begin, end = found[new], found[np.append(new[1:], True)] + 1
+        sizes = end - begin
+        reach = sizes + PASSAGE - 1
+        parts = np.repeat(at[begin] - np.cumsum(reach) + reach, reach) + np.arange(reach.sum())
+        strings = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        earlier[strings] = start_earlier(data[parts], reach)
+    return earlier, owner, place
 
 
 def runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
