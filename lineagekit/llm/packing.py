@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +61,22 @@ def word_encoder(path: str) -> PieceEncoder:
 
     part_ids = PieceEncoder(encode_parts)
 
+    letters = "".join(map(chr, range(33, 127)))
+    lowers = normalize(letters) == letters.lower()
+
+    def normalized(words: list[str]) -> list[str]:
+        found = normalize(" ".join(words)).split(" ") if words else []
+        # Other white space inside words changes their number.
+        return found if len(found) == len(words) else list(map(normalize, words))
+
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        whole = [k for k, w in enumerate(words) if any(s in w for s in special)]
-        plain_words = normalize(" ".join(words)).split(" ")
-        if len(plain_words) != len(words):  # other white space inside words
-            plain_words = map(normalize, words)
+        joined = " ".join(words)
+        whole = [k for k, w in enumerate(words) if any(s in w for s in special)] if any(s in joined for s in special) else []
+        if lowers:  # ASCII words need no more than lower case
+            others = iter(normalized([w for w in words if not w.isascii()]))
+            plain_words = [w.lower() if w.isascii() else next(others) for w in words]
+        else:
+            plain_words = normalized(words)
         parts = [[w] if w.isalpha() else PARTS.findall(w) for w in plain_words]
         if not whole:
             return part_ids.flat_ids(parts)
@@ -91,13 +103,13 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096, end_id: int
         raise ValueError("longest must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_path)
+        encode = word_encoder(tokenizer_path).split_texts
         for batch in batches:
             doc_ids = batch.column(0)
             at = 0
             for block in in_blocks([t or "" for t in batch.column(1).to_pylist()]):
                 rows, starts, lengths, totals, tokens = [], [], [], [], []
-                for k, ids in enumerate(encode([t.replace("\n", " ").split(" ") for t in block])):
+                for k, ids in enumerate(encode(pc.split_pattern(pa.array([t.replace("\n", " ") for t in block], pa.string()), " "))):
                     data, n, start = np.append(ids, end_id).astype("<u4").tobytes(), len(ids) + 1, 0
                     for length in piece_lengths(n, longest):
                         rows.append(at + k)

@@ -7,9 +7,11 @@ flat array with numpy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 # White_Space characters, the \s of tokenizers' split patterns.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -31,7 +33,8 @@ class _Codes(dict):
 class PieceEncoder:
     """Encodes lists of pieces; `encode` maps distinct pieces to (flat ids, count for each piece).
 
-    At most about `limit` pieces are remembered; the memory is then emptied, which only costs time.
+    About `limit` pieces are remembered. Beyond that, those met only once since the last time are
+    forgotten, or all if too many were met again; this only costs time.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
@@ -44,32 +47,65 @@ class PieceEncoder:
         self.store = np.empty(0, np.int32)
         self.counts = np.empty(0, np.int64)
         self.starts = np.empty(0, np.int64)
+        self.met = np.empty(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        kept = np.flatnonzero(self.met > 1)
+        if len(kept) > self.limit // 2:
+            return self._forget()
+        pieces, ids, counts = list(self.codes), self._ids(kept), self.counts[kept]
+        self.codes = _Codes()
+        self.codes.update((pieces[k], n) for n, k in enumerate(kept.tolist()))
+        self._remember(ids, counts, fresh=True)
+
+    def _remember(self, ids: np.ndarray, counts: np.ndarray, fresh: bool = False) -> None:
+        self.store = ids if fresh else np.concatenate([self.store, ids.astype(np.int32)])
+        self.counts = counts if fresh else np.concatenate([self.counts, counts])
+        self.starts = np.cumsum(self.counts) - self.counts
+        # Pieces that were kept must be met again to be kept once more.
+        self.met = np.ones(len(counts), np.int64) if fresh else np.append(self.met, np.zeros(len(counts), np.int64))
+
+    def _ids(self, code: np.ndarray) -> np.ndarray:
+        counts = self.counts[code]
+        at = np.repeat(self.starts[code] - np.cumsum(counts) + counts, counts)
+        at += np.arange(len(at))
+        return self.store[at]
+
+    def _codes_of(self, pieces: Iterable[str], n: int) -> np.ndarray:
+        """Numbers of `n` pieces, which are encoded if they are new."""
+        if len(self.codes) > self.limit:
+            self._forget_rare()
+        code = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, n)
+        if self.codes.fresh:
+            self._remember(*self.encode(self.codes.fresh))
+            self.codes.fresh = []
+        self.met += np.bincount(code, minlength=len(self.met))
+        return code
 
     def __call__(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text, given as its pieces in order."""
-        ids, counts = self.flat_ids(texts)
-        ends = np.cumsum(counts)
-        return [ids[a:b] for a, b in zip(ends - counts, ends)]
+        return self._cut(*self.flat_ids(texts))
+
+    def split_texts(self, texts: pa.ListArray) -> list[np.ndarray]:
+        """The ids of each text, given as its pieces in order; each distinct piece is looked up once."""
+        pieces = texts.flatten().dictionary_encode()
+        code = self._codes_of(pieces.dictionary.to_numpy(zero_copy_only=False), len(pieces.dictionary))
+        return self._cut(*self._gather(code[pieces.indices.to_numpy()], texts.value_lengths().to_numpy()))
 
     def flat_ids(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text."""
-        if len(self.codes) > self.limit:
-            self._forget()
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        look = self.codes.__getitem__
-        code = np.fromiter((look(p) for text in texts for p in text), np.int64, int(sizes.sum()))
-        if self.codes.fresh:
-            ids, counts = self.encode(self.codes.fresh)
-            self.codes.fresh = []
-            self.store = np.concatenate([self.store, ids.astype(np.int32)])
-            self.counts = np.concatenate([self.counts, counts])
-            self.starts = np.cumsum(self.counts) - self.counts
-        counts = self.counts[code]
-        ends = np.cumsum(counts)
-        at = np.repeat(self.starts[code] - ends + counts, counts)
-        at += np.arange(len(at))
+        return self._gather(self._codes_of(chain.from_iterable(texts), int(sizes.sum())), sizes)
+
+    def _gather(self, code: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends = np.cumsum(self.counts[code])
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
-        return self.store[at], np.diff(bounds)
+        return self._ids(code), np.diff(bounds)
+
+    @staticmethod
+    def _cut(ids: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum(counts)
+        return [ids[a:b] for a, b in zip(ends - counts, ends)]
 
 
 def in_blocks(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
