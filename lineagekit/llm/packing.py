@@ -85,7 +85,7 @@ def word_encoder(path: str) -> PieceEncoder:
             ids[k] = np.array(tokenizer.encode(words[k], add_special_tokens=False).ids, np.int32)
         return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, within=part_ids)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096, end_id: int = 2) -> DataFrame:
@@ -103,13 +103,13 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096, end_id: int
         raise ValueError("longest must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_path).split_texts
+        encoder = word_encoder(tokenizer_path)
         for batch in batches:
             doc_ids = batch.column(0)
             at = 0
             for block in in_blocks([t or "" for t in batch.column(1).to_pylist()]):
                 rows, starts, lengths, totals, tokens = [], [], [], [], []
-                for k, ids in enumerate(encode(pc.split_pattern(pa.array([t.replace("\n", " ") for t in block], pa.string()), " "))):
+                for k, ids in enumerate(encoder.split_texts(pc.split_pattern(pa.array([t.replace("\n", " ") for t in block], pa.string()), " "))):
                     data, n, start = np.append(ids, end_id).astype("<u4").tobytes(), len(ids) + 1, 0
                     for length in piece_lengths(n, longest):
                         rows.append(at + k)
@@ -124,6 +124,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096, end_id: int
                      pa.array(lengths, pa.int64()), pa.array(tokens, pa.binary()),
                      pa.array(totals, pa.int64())],
                     names=["doc_id", "start", "length", "tokens", "doc_tokens"])
+        encoder.rest()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = docs.select("doc_id", "text").mapInArrow(

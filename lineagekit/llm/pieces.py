@@ -34,12 +34,13 @@ class PieceEncoder:
     """Encodes lists of pieces; `encode` maps distinct pieces to (flat ids, count for each piece).
 
     About `limit` pieces are remembered. Beyond that, those met only once since the last time are
-    forgotten, or all if too many were met again; this only costs time.
+    forgotten, or all if too many were met again; this only costs time. `within` is an encoder that
+    `encode` itself uses.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 400_000):
-        self.encode, self.limit = encode, limit
+                 limit: int = 400_000, within: PieceEncoder | None = None):
+        self.encode, self.limit, self.within = encode, limit, within
         self._forget()
 
     def _forget(self) -> None:
@@ -58,6 +59,16 @@ class PieceEncoder:
         self.codes.update((pieces[k], n) for n, k in enumerate(kept.tolist()))
         self._remember(ids, counts, fresh=True)
 
+    def rest(self) -> None:
+        """Keep only pieces met again, as at the limit, and give unused memory back.
+
+        Worker processes outlive their tasks, so call this at the end of each: other work follows there.
+        """
+        self._forget_rare()
+        if self.within:
+            self.within.rest()
+        pa.default_memory_pool().release_unused()
+
     def _remember(self, ids: np.ndarray, counts: np.ndarray, fresh: bool = False) -> None:
         self.store = ids if fresh else np.concatenate([self.store, ids.astype(np.int32)])
         self.counts = counts if fresh else np.concatenate([self.counts, counts])

@@ -25,6 +25,20 @@ def test_common_pieces_are_remembered_when_rare_ones_are_forgotten():
     assert len(encoder.codes) <= 14
 
 
+def test_only_common_pieces_stay_between_tasks():
+    seen, seen_within = [], []
+    within = PieceEncoder(spelling(seen_within))
+    encoder = PieceEncoder(lambda pieces: (seen.extend(pieces), within.flat_ids([[p] for p in pieces]))[1], within=within)
+    for task in range(3):
+        for k in range(5):
+            words = ["the", f"rare{task}-{k}", "of"]
+            ids, = encoder.split_texts(pa.array([words]))
+            assert "".join(map(chr, ids)) == "".join(words)
+        encoder.rest()
+        assert set(encoder.codes) == {"the", "of"} and len(within.codes) <= 2
+    assert seen.count("the") == seen.count("of") == 1
+
+
 def test_split_texts_gives_the_ids_of_each_text():
     texts = [["a", "bc", "a"], [""], [], ["é", "bc"]]
     encoder = PieceEncoder(spelling([]), limit=2)
